@@ -1,0 +1,79 @@
+"""Folders on the file system that all executors share.
+
+Paths are strings that Hadoop understands, so `hdfs://`, `s3a://` and local paths all work.
+"""
+
+import functools
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+from topicweave.session import runs_locally
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """Name an unused folder under `spark.checkpoint.dir`."""
+    return f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def work_folder(spark: SparkSession, work_dir: str | None, label: str) -> str:
+    """Return the folder for a job's outputs and saved progress: `work_dir`, or else a new one."""
+    return work_dir.rstrip("/") if work_dir else new_folder(spark, label)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether a file or folder is there."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether the path names one file rather than a folder."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.isFile(hadoop_path)
+
+
+def is_on_local_disk(spark: SparkSession, path: str) -> bool:
+    """Tell whether the path is reached through the machine's own file system."""
+    file_system, _ = _locate(spark, path)
+    return file_system.getUri().getScheme() == "file"
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """Return the size of a file, or of everything in a folder."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """List the paths that match a glob pattern, in order of name."""
+    file_system, hadoop_path = _locate(spark, pattern)
+    found = file_system.globStatus(hadoop_path) or []
+    return sorted(status.getPath().toString() for status in found)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.createNewFile(hadoop_path)
+
+
+def _locate(spark: SparkSession, path: str):
+    """Return Hadoop's file system and path objects, for which PySpark has no wrappers."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _shared_root(spark: SparkSession) -> str:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not runs_locally(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return _local_root()
+
+
+@functools.cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="topicweave-")

@@ -1,0 +1,67 @@
+"""Replacing an output without deleting it.
+
+Every write goes to a new numbered subfolder, which is marked once it is whole. Readers take the
+highest marked one, so they never see a write that failed half-way, and a retry replaces the
+attempt before it. Nothing here depends on atomic renames, which object stores lack.
+"""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from topicweave import folders
+
+_MARKER = "_COMPLETE"
+
+
+@contextmanager
+def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a path to write to. It becomes the current version if the block raises nothing."""
+    earlier = folders.matching(spark, f"{folder}/version-*")
+    path = f"{folder}/version-{number_of(earlier[-1]) + 1 if earlier else 1:08d}"
+    yield path
+    folders.touch(spark, f"{path}/{_MARKER}")
+
+
+def complete_versions(spark: SparkSession, pattern: str) -> list[str]:
+    """List the whole versions of every folder that matches a glob pattern, oldest first."""
+    markers = folders.matching(spark, f"{pattern}/version-*/{_MARKER}")
+    return [marker.removesuffix(f"/{_MARKER}") for marker in markers]
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """Return the path of the newest whole version, if there is one."""
+    return max(complete_versions(spark, folder), default=None)
+
+
+def number_of(path: str) -> int:
+    """Return the number that ends the name of a numbered folder."""
+    return int(path.rpartition("-")[2])
+
+
+def write_version(rows: DataFrame, folder: str) -> DataFrame:
+    """Store rows as the folder's new version, and return them as read from there."""
+    spark = rows.sparkSession
+    with new_version(spark, folder) as path:
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def write_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Return the table stored in a folder, building it first if no earlier run has."""
+    if path := current_version(spark, folder):
+        return spark.read.parquet(path)
+    return write_version(build(), folder)
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result under `spark.checkpoint.dir` and read it back.
+
+    That cuts its lineage in a way that survives lost executors. It also shows Spark the result's
+    true size, by which Spark chooses between a broadcast and a shuffle.
+    """
+    spark = rows.sparkSession
+    path = folders.new_folder(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -46,6 +46,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """Return the number of files in a folder, at any depth."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getFileCount()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a glob pattern, in order of name."""
     file_system, hadoop_path = _locate(spark, pattern)

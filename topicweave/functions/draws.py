@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 def draw_int(label: str, highest: int, identity: Sequence[str]) -> Column:
     """Draw an integer uniformly from 1..`highest` by hashing the columns that identify a row.
 
-    Draws with different labels are independent of each other.
+    `label` is a name, such as that of the field. Draws with different labels are independent.
     """
-    if highest < 1:
-        raise ValueError(f"cannot draw {label} from 1..{highest}")
-    return (F.pmod(F.xxhash64(F.lit(label), *identity), F.lit(highest)) + 1).cast("int")
+    if highest < 1 or not label.isidentifier():
+        raise ValueError(f"cannot draw {label!r} from 1..{highest}")
+    columns = ", ".join(f"`{name}`" for name in identity)
+    return F.expr(f"int(pmod(xxhash64('{label}', {columns}), {highest}) + 1)")

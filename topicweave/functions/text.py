@@ -10,7 +10,7 @@ _PLACEHOLDER = re.compile(r"<(\w+)>")
 
 def decode_utf8(column: str) -> Column:
     """Read bytes as UTF-8. Each malformed sequence becomes U+FFFD, and null stays null."""
-    return F.make_valid_utf8(F.col(column).cast("string"))
+    return F.expr(f"make_valid_utf8(string(`{column}`))")
 
 
 def render(template: str, **values: Column) -> Column:

@@ -3,12 +3,16 @@
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
+from importlib.resources.abc import Traversable
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# A path, or a resource of a package that may be zipped.
+SchemaFile = str | Traversable
+
 # For each Avro primitive: its Spark type, and the narrower types that convert to it without loss.
 _AVRO_TYPES = {
     "boolean": (T.BooleanType(), ()),
@@ -46,9 +50,9 @@ class DeclaredSchema:
     fields: tuple[DeclaredField, ...]
 
     @classmethod
-    def load(cls, path: str | Path) -> "DeclaredSchema":
+    def load(cls, file: SchemaFile) -> "DeclaredSchema":
         """Read an Avro schema file."""
-        text = Path(path).read_text(encoding="utf-8")
+        text = (Path(file) if isinstance(file, str) else file).read_text(encoding="utf-8")
         return cls(text, tuple(map(_declared_field, json.loads(text)["fields"])))
 
     @property
@@ -100,7 +104,8 @@ def conform(
         if field.required:
             refusal = F.raise_error(f"null in required field '{field.name}'")
             # The constant is never reached. It tells Spark that the column holds no nulls.
-            value = F.coalesce(value, refusal, F.lit("0").cast(field.spark_type))
+            constant = F.lit("" if field.avro_type == "bytes" else 0).cast(field.spark_type)
+            value = F.coalesce(value, refusal, constant)
         columns.append(value.alias(field.name))
     return rows.select(*columns)
 

@@ -4,8 +4,6 @@ A table of ranges has the columns of `OffsetRange`. Ranges may repeat, overlap,
 inverted, and reach far outside the log.
 """
 
-import functools
-import operator
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -61,7 +59,7 @@ def merge_ranges(ranges: DataFrame, count_as: str) -> DataFrame:
 
 def keep_covered(log: DataFrame, ranges: DataFrame) -> DataFrame:
     """Keep, once each, the messages that any of the ranges covers."""
-    ranges = non_empty(ranges).select(*OffsetRange._fields)
+    ranges = non_empty(ranges).select(*OffsetRange._fields).dropna()
     first_ranges = ranges.take(_MAX_FILTER_RANGES + 1)
     if len(first_ranges) <= _MAX_FILTER_RANGES:
         return log.where(_any_covers(first_ranges))
@@ -86,15 +84,13 @@ def _with_reach(starts: DataFrame) -> DataFrame:
 
 
 def _any_covers(ranges: Iterable[OffsetRange]) -> Column:
-    topic, partition_id, offset = map(F.col, MESSAGE_ID)
-    tests = (
-        (topic == span.topic)
-        & (partition_id == span.partition_id)
-        & (offset >= span.from_offset)
-        & (offset < span.until_offset)
-        for span in ranges
-    )
-    return functools.reduce(operator.or_, tests, F.lit(False))
+    # A topic is written as its bytes, so no character in it needs escaping.
+    tests = [
+        f"topic = string(X'{topic.encode().hex()}') AND partition_id = {partition_id}"
+        f" AND msg_offset >= {from_offset} AND msg_offset < {until_offset}"
+        for topic, partition_id, from_offset, until_offset in ranges
+    ]
+    return F.expr(" OR ".join(tests) or "false")
 
 
 def _pieces(log: DataFrame, ranges: DataFrame) -> DataFrame:

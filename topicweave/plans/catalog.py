@@ -11,9 +11,7 @@ from topicweave import plans
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Collect the public functions of this package that take only `(spark, data_dir)` by position
-    and return a DataFrame.
-    """
+    """Collect this package's public functions of `(spark, data_dir)` that return a DataFrame."""
     jobs = {}
     for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
         members = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)

@@ -1,21 +1,21 @@
 """Exporting persons, and the persons of joined pairs, to the warehouse."""
 
-from pathlib import Path
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicweave.folders import work_folder
-from topicweave.operators.conform import DeclaredSchema, conformance_report, split_unfit
+from topicweave.operators.conform import DeclaredSchema, SchemaFile, conformance_report, split_unfit
 from topicweave.plans.pairing.streams import record_pairs
-from topicweave.sinks.exports import AVRO, PARQUET, Export
+from topicweave.sinks.exports import AVRO, PARQUET, Export, compact_export
 from topicweave.sinks.versions import new_version
 from topicweave.sources.tables import read_table
 from topicweave.sources.topics import open_topics
 from topicweave.streaming.outputs import append_to_export
 
-EXPORT_SCHEMA = Path(__file__).with_name("person_export.avsc")
-EXPORT_SCHEMA_V2 = Path(__file__).with_name("person_export_v2.avsc")
+EXPORT_SCHEMA = files(__package__) / "person_export.avsc"
+EXPORT_SCHEMA_V2 = files(__package__) / "person_export_v2.avsc"
 
 
 def stream_join_avro_export(
@@ -23,7 +23,7 @@ def stream_join_avro_export(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    schema_file: Path = EXPORT_SCHEMA,
+    schema_file: SchemaFile = EXPORT_SCHEMA,
 ) -> DataFrame:
     """Append the salary and person stream join to an Avro folder under a declared schema."""
     return _export_pairs(spark, data_dir, work_dir, Export(AVRO, DeclaredSchema.load(schema_file)))
@@ -34,7 +34,7 @@ def stream_join_parquet_export(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    schema_file: Path = EXPORT_SCHEMA,
+    schema_file: SchemaFile = EXPORT_SCHEMA,
 ) -> DataFrame:
     """Append the salary and person stream join to a Parquet folder under a declared schema."""
     export = Export(PARQUET, DeclaredSchema.load(schema_file))
@@ -46,7 +46,7 @@ def persons_avro_export(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    schema_file: Path = EXPORT_SCHEMA,
+    schema_file: SchemaFile = EXPORT_SCHEMA,
 ) -> DataFrame:
     """Write the person records as Avro, setting aside those with a null in a required field.
 
@@ -79,8 +79,19 @@ def export_schema_evolution(
     return new.read(spark, path)
 
 
+def warehouse_compaction(
+    spark: SparkSession, data_dir: str, *, work_dir: str, schema_file: SchemaFile = EXPORT_SCHEMA
+) -> DataFrame:
+    """Rewrite the streamed Avro export in `data_dir` as few Parquet files in `work_dir`.
+
+    `data_dir` is the work folder of the job that wrote the export. Each compaction replaces the
+    one before it.
+    """
+    return compact_export(spark, f"{data_dir}/rows", work_dir, DeclaredSchema.load(schema_file))
+
+
 def export_conformance_report(
-    spark: SparkSession, data_dir: str, *, schema_file: Path = EXPORT_SCHEMA
+    spark: SparkSession, data_dir: str, *, schema_file: SchemaFile = EXPORT_SCHEMA
 ) -> DataFrame:
     """Check the join of salaries and persons against a declared schema, before writing it.
 

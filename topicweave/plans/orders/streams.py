@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicweave.folders import work_folder
-from topicweave.operators.joins import lookup
+from topicweave.operators.joins import keep_listed, lookup
 from topicweave.plans.orders.lookups import (
     ORDER_KEY,
     OWNER_COLUMNS,
@@ -49,7 +49,8 @@ def owner_vehicle_lookup_upsert(
     """Keep a table of distinct owners and their vehicles current while both stream in.
 
     Each micro-batch inserts its owners with the vehicles known so far, and updates the stored
-    owners for whom it brings a first vehicle or one with a lesser name.
+    owners for whom it brings a first vehicle or one with a lesser name. Both stored tables are
+    first narrowed to the batch's keys, so a small batch shuffles little of them.
     """
     folder = work_folder(spark, work_dir, "owner-vehicles")
     vehicles = MergeTable(spark, f"{folder}/vehicles", SCHEMAS["vehicles"], one_vehicle_per_key)
@@ -60,11 +61,12 @@ def owner_vehicle_lookup_upsert(
         return rows.select(F.struct("*").alias(table))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        vehicles.merge(batch.where("vehicles IS NOT NULL").select("vehicles.*"), batch_id)
-        known = vehicles.read(before=batch_id + 1)
+        offers = vehicles.merge(batch.where("vehicles IS NOT NULL").select("vehicles.*"), batch_id)
         arrived = batch.where("owners IS NOT NULL").selectExpr("owners.*", "1L AS n_copies")
-        updates = _with_better_vehicle(owners.read(before=batch_id), known)
-        owners.merge(with_vehicle(arrived, known).union(updates), batch_id)
+        wanted = arrived.withColumnsRenamed(ORDER_KEY).select(*VEHICLE_KEY).distinct()
+        inserts = with_vehicle(arrived, keep_listed(vehicles.read(before=batch_id + 1), wanted))
+        updates = _with_better_vehicle(owners.read(before=batch_id), offers)
+        owners.merge(inserts.union(updates), batch_id)
 
     both = tagged("owners").unionByName(tagged("vehicles"), allowMissingColumns=True)
     for_each_batch(both, folder, upsert)
@@ -79,12 +81,12 @@ def _combine_owners(rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_better_vehicle(stored: DataFrame, vehicles: DataFrame) -> DataFrame:
+def _with_better_vehicle(stored: DataFrame, offers: DataFrame) -> DataFrame:
     """Return updates, which add no copies, for the stored owners whose vehicle changes."""
-    offers = vehicles.withColumnRenamed("vehicle_name", "offered_name")
+    offers = offers.selectExpr("order_id", "car_version order_version", "vehicle_name offered_name")
+    affected = keep_listed(stored, offers.select(*ORDER_KEY))
     return (
-        lookup(stored, offers, ORDER_KEY, flag="has_offer")
-        .where("has_offer")
+        lookup(affected, offers, list(ORDER_KEY))
         .where("NOT is_matched OR least(offered_name, vehicle_name) IS DISTINCT FROM vehicle_name")
         .selectExpr(*OWNER_COLUMNS, "0L", "true", "offered_name")
     )

@@ -50,12 +50,15 @@ def salary_person_stream_join(
     return store_and_show({folder: record_pairs(open_topics(spark, data_dir), folder)})
 
 
-def append_new_pairs(source: TopicSource, folder: str, run_no: int) -> DataFrame:
+def scheduled_stream_join(
+    spark: SparkSession, data_dir: str, *, work_dir: str, run_no: int
+) -> DataFrame:
     """Run the stream join until it has caught up, as one of a series of scheduled runs.
 
-    Runs that share a folder go on where the last one stopped, and still match the messages that it
-    saw. Each pair is appended once, marked with the `run_no` that found it. Returns all pairs.
+    Runs that share `work_dir` go on where the last one stopped, and still match the messages that
+    it saw. Each pair is appended once, marked with the `run_no` that found it. Returns all pairs.
     """
+    folder, source = work_folder(spark, work_dir, "pairs"), open_topics(spark, data_dir)
     pairs = join_streams(salary_input(source), person_input(source), NAMES, folder)
     return append_to_table(pairs.select(*PAIR_ID, "name", F.lit(run_no).alias("run_no")), folder)
 

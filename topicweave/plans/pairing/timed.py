@@ -62,8 +62,14 @@ def stream_join_with_timeouts(
     Pass `input_ends=False` while more messages are expected. The newest salaries then keep waiting
     for a later run with the same `work_dir`.
     """
-    join = _timed_join(open_topics(spark, data_dir), bound, lateness)
-    rows = join.store_pairs_and_timeouts(work_folder(spark, work_dir, "timeouts"), input_ends)
+    folder, source = work_folder(spark, work_dir, "timeouts"), open_topics(spark, data_dir)
+    join = _timed_join(source, bound, lateness)
+    if input_ends:
+        if source.limits_batches():
+            # The backlog takes several micro-batches, and the end must not overtake it.
+            join.store_pairs_and_timeouts(folder)
+        join.end_input(folder)
+    rows = join.store_pairs_and_timeouts(folder)
     return rows.select(*PAIR_ID, "name", F.isnotnull("person_offset").alias("is_matched"))
 
 

@@ -21,6 +21,8 @@ from topicweave.sources.tables import SCHEMAS, read_table
 from topicweave.sources.topics import open_topics
 from topicweave.streaming.outputs import for_each_batch
 
+_MAX_LISTED_TOPICS = 200
+
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how far each group is behind in every partition, and whether retention overtook it."""
@@ -48,7 +50,8 @@ def consumer_resume_read(
         f"{folder}/starts",
         lambda: saved_offsets(read_table(spark, data_dir, "consumer_batches")),
     )
-    unread = unread_messages(open_topics(spark, data_dir).stream(), saved).select(
+    messages = open_topics(spark, data_dir).stream(_followed_topics(saved))
+    unread = unread_messages(messages, saved).select(
         "consumer_group", *MESSAGE_ID, decode_utf8("msg_value").alias("value_text")
     )
     delivered = BatchTable(spark, f"{folder}/rows", unread.schema)
@@ -64,6 +67,12 @@ def consumer_resume_read(
     return delivered.read()
 
 
+def _followed_topics(saved: DataFrame) -> list[str] | None:
+    """List the topics to subscribe to, or if they are too many to list, ask for all."""
+    topics = saved.select("topic").distinct().take(_MAX_LISTED_TOPICS + 1)
+    return [row.topic for row in topics] if 0 < len(topics) <= _MAX_LISTED_TOPICS else None
+
+
 def _new_positions(ranges: DataFrame, saved: DataFrame) -> DataFrame:
     """Sum up deliveries as one batch per group and partition, dated so that it is the latest."""
     spans = ranges.groupBy(*GROUP_PARTITION).agg(

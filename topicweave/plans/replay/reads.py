@@ -105,8 +105,14 @@ def replay_preview(spark: SparkSession, data_dir: str, *, size: int = 20) -> Dat
     return numbered.select("row_no", *MESSAGE_ID, "value_text")
 
 
+def archive_repair(spark: SparkSession, data_dir: str, *, archive_path: str) -> DataFrame:
+    """Merge the requested ranges into an incomplete archive. Repeating that changes nothing."""
+    ranges = read_table(spark, data_dir, "offset_ranges")
+    return replay_into_archive(open_topics(spark, data_dir), ranges, archive_path, "replay")
+
+
 def replay_into_archive(
-    source: TopicSource, ranges: DataFrame, archive_path: str, origin: str = "replay"
+    source: TopicSource, ranges: DataFrame, archive_path: str, origin: str
 ) -> DataFrame:
     """Replay ranges into an archive, adding only the messages it lacks, marked with `origin`."""
     replayed = text_records(source.read_ranges(ranges)).drop("key_text")

@@ -38,12 +38,16 @@ def topic_archive_ingest(
     interval: str = "10 seconds",
     follow_seconds: float = 0.0,
 ) -> DataFrame:
-    """Land every message unchanged and exactly once in a table laid out by topic and UTC day."""
+    """Land every message unchanged and exactly once in a table laid out by topic and UTC day.
+
+    Each micro-batch is rebalanced, so a quiet topic's day gets one file and a busy one's is split.
+    """
+    layout = ["topic", "msg_date"]
     messages = open_topics(spark, data_dir).stream().withColumn("msg_date", utc_day("msg_ts"))
     archive = append_to_table(
-        messages,
+        messages.hint("rebalance", *layout),
         work_folder(spark, work_dir, "archive"),
-        partition_by=["topic", "msg_date"],
+        partition_by=layout,
         pace=Pace(interval, follow_seconds),
     )
     # Spark reads an empty partition value back as null.
@@ -59,7 +63,7 @@ def payload_quarantine(
     """
     folder = work_folder(spark, work_dir, "quarantine")
     messages = with_name(open_topics(spark, data_dir).stream(JOINED_TOPICS))
-    judged = messages.withColumns(
+    checked = messages.withColumns(
         {"verdict": payload_verdict("msg_value"), "n_bytes": F.octet_length("msg_value")}
     )
     columns = [*MESSAGE_ID, "verdict", "n_bytes", "name"]
@@ -70,14 +74,14 @@ def payload_quarantine(
     def reject(rows: DataFrame) -> DataFrame:
         return rows.where("verdict != 'ok'").drop("name")
 
-    accepted = BatchTable(spark, f"{folder}/accepted", accept(judged).schema)
-    quarantined = BatchTable(spark, f"{folder}/quarantined", reject(judged).schema)
+    accepted = BatchTable(spark, f"{folder}/accepted", accept(checked).schema)
+    quarantined = BatchTable(spark, f"{folder}/quarantined", reject(checked).schema)
 
     def route(rows: DataFrame, batch_id: int) -> None:
         accepted.write(accept(rows), batch_id)
         quarantined.write(reject(rows), batch_id)
 
-    for_each_batch(judged, folder, route)
+    for_each_batch(checked, folder, route)
     both = accepted.read().unionByName(quarantined.read(), allowMissingColumns=True)
     return both.select(*columns)
 

@@ -62,11 +62,11 @@ class MergeTable:
         # Snapshot n holds the batches before n, which Spark will not deliver again.
         self._snapshots = BatchTable(spark, f"{folder}/snapshots", schema)
 
-    def merge(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert the batch's new keys and update those that the table has."""
+    def merge(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Insert the batch's new keys and update the others. Returns the batch's combined rows."""
         if batch_id > 0 and batch_id % self._compact_every == 0:
             self._snapshots.write(self.read(before=batch_id), batch_id)
-        self._changes.write(self._combine(rows), batch_id)
+        return self._changes.write(self._combine(rows), batch_id)
 
     def read(self, before: float = math.inf) -> DataFrame:
         """Return the table as it is, or as it was before a given batch."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from topicweave.operators.ranges import PARTITION, OffsetRange, keep_covered, non_empty
 
+FORMAT = "kafka"
 MAX_MESSAGES_SETTING = "spark.topicweave.maxMessagesPerBatch"
 
 _BACKLOG_BATCH_MESSAGES = "100000000"
@@ -48,6 +49,9 @@ class KafkaTopics:
         limit = self.spark.conf.get(MAX_MESSAGES_SETTING, _BACKLOG_BATCH_MESSAGES)
         return self._stream(None, limit)
 
+    def limits_batches(self) -> bool:
+        return self.spark.conf.get(MAX_MESSAGES_SETTING, None) is not None
+
     def _stream(self, topics: Sequence[str] | None, limit: str | None) -> DataFrame:
         rate = {"maxOffsetsPerTrigger": limit} if limit else {}
         return self._load(self.spark.readStream, _subscription(topics) | rate)
@@ -55,7 +59,7 @@ class KafkaTopics:
     def _load(self, reader, options: dict[str, str]) -> DataFrame:
         # Without `minPartitions`, one task would read all of a busy topic partition.
         spread = {"minPartitions": str(self.spark.sparkContext.defaultParallelism)}
-        records = reader.format("kafka").load(**(source_options(self.settings) | spread | options))
+        records = reader.format(FORMAT).load(**(source_options(self.settings) | spread | options))
         return records.select(
             "topic",
             F.col("partition").cast("bigint").alias("partition_id"),

@@ -60,8 +60,8 @@ def stream_table_in_batches(
     path = _table_path(data_dir, name)
     if folders.is_file(spark, path):
         path = _slice_file(spark, path, SCHEMAS[name], f"{folder}/{name}_slices", batches)
-    n_files = len(spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
-    return _stream_files(spark, path, SCHEMAS[name], max(1, math.ceil(n_files / batches)))
+    files_per_batch = max(1, folders.count_files(spark, path) // batches)
+    return _stream_files(spark, path, SCHEMAS[name], files_per_batch)
 
 
 def records_table(

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from topicweave.operators.ranges import keep_covered
 from topicweave.sources.kafka import KafkaTopics
-from topicweave.sources.tables import read_table, stream_table, stream_table_in_batches
+from topicweave.sources.tables import (
+    MAX_FILES_SETTING,
+    read_table,
+    stream_table,
+    stream_table_in_batches,
+)
 
 CONSUMER_SETTING = "spark.topicweave.consumer"
 
@@ -30,6 +35,9 @@ class TopicSource(Protocol):
     def stream_in_batches(self, folder: str) -> DataFrame:
         """Stream all topics, taking the backlog in several micro-batches."""
 
+    def limits_batches(self) -> bool:
+        """Tell whether a micro-batch of `stream` may hold less than all available messages."""
+
 
 @dataclass(frozen=True)
 class ArchivedTopics:
@@ -50,6 +58,9 @@ class ArchivedTopics:
     def stream_in_batches(self, folder: str) -> DataFrame:
         return stream_table_in_batches(self.spark, self.data_dir, "topic_log", folder)
 
+    def limits_batches(self) -> bool:
+        return self.spark.conf.get(MAX_FILES_SETTING, None) is not None
+
 
 def open_topics(
     spark: SparkSession, data_dir: str, consumer_settings: Mapping[str, str] | None = None

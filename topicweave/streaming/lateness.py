@@ -21,26 +21,26 @@ class LatenessGate:
 
     def __init__(self, messages: DataFrame, folder: str, lateness: timedelta):
         spark = messages.sparkSession
-        judged = messages.withColumn("is_late", F.lit(False))
+        marked = messages.withColumn("is_late", F.lit(False))
         self._lateness = lateness
-        self._judged = BatchTable(spark, f"{folder}/judged", judged.schema)
+        self._marked = BatchTable(spark, f"{folder}/marked", marked.schema)
         self._late = BatchTable(spark, f"{folder}/late", messages.schema)
         self._tallies = MergeTable(spark, f"{folder}/tallies", _TALLY, _add_tallies)
 
     def admit(self, batch: DataFrame, batch_id: int, reach: timedelta) -> DataFrame:
-        """Judge a micro-batch, and return its timely messages with `is_new` true.
+        """Sort a micro-batch, and return its timely messages with `is_new` true.
 
         With them come, with `is_new` false, the timely messages of earlier micro-batches that may
         lie within `reach` of one of them. Older ones are not read.
         """
         tallies = self._tallies.read(before=batch_id)
         newest = tallies.agg(F.max("newest_micros")).first()[0]
-        timely = _timely(self._judge(batch, batch_id, newest), is_new=True)
+        timely = _timely(self._mark_late(batch, batch_id, newest), is_new=True)
         if newest is None:
             return timely
         horizon = newest - in_micros(self._lateness + reach)
         since = tallies.where(F.col("newest_micros") >= horizon).agg(F.min("batch_id")).first()[0]
-        recent = self._judged.read(since, batch_id).where(F.unix_micros("msg_ts") >= horizon)
+        recent = self._marked.read(since, batch_id).where(F.unix_micros("msg_ts") >= horizon)
         return timely.union(_timely(recent, is_new=False))
 
     def late_messages(self) -> DataFrame:
@@ -52,14 +52,14 @@ class LatenessGate:
         by_topic = self._tallies.read().groupBy("topic")
         return by_topic.agg(*(F.sum(name).alias(name) for name in ("n_messages", "n_late")))
 
-    def _judge(self, batch: DataFrame, batch_id: int, newest: int | None) -> DataFrame:
+    def _mark_late(self, batch: DataFrame, batch_id: int, newest: int | None) -> DataFrame:
         micros = F.unix_micros("msg_ts")
         newest_seen = F.greatest(micros, F.unix_micros("newest_ts"), F.lit(newest))
         is_late = newest_seen - micros > in_micros(self._lateness)
-        judged = with_newest_before(batch, "newest_ts").withColumn("is_late", is_late)
-        judged = self._judged.write(judged.drop("newest_ts"), batch_id)
-        self._late.write(judged.where("is_late").drop("is_late"), batch_id)
-        tallies = judged.selectExpr(
+        marked = with_newest_before(batch, "newest_ts").withColumn("is_late", is_late)
+        marked = self._marked.write(marked.drop("newest_ts"), batch_id)
+        self._late.write(marked.where("is_late").drop("is_late"), batch_id)
+        tallies = marked.selectExpr(
             f"{batch_id}L AS batch_id",
             "topic",
             "1L AS n_messages",
@@ -67,11 +67,11 @@ class LatenessGate:
             "unix_micros(msg_ts) AS newest_micros",
         )
         self._tallies.merge(tallies, batch_id)
-        return judged
+        return marked
 
 
-def _timely(judged: DataFrame, is_new: bool) -> DataFrame:
-    return judged.where("NOT is_late").drop("is_late").withColumn("is_new", F.lit(is_new))
+def _timely(marked: DataFrame, is_new: bool) -> DataFrame:
+    return marked.where("NOT is_late").drop("is_late").withColumn("is_new", F.lit(is_new))
 
 
 def _add_tallies(tallies: DataFrame) -> DataFrame:

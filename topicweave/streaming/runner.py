@@ -12,6 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from topicweave import folders
 from topicweave.session import shuffle_width
 
+# Callers check the micro-batches of a finished run, so Spark must keep more than the last hundred.
+_PROGRESS_SETTINGS = {"spark.sql.streaming.numRecentProgressUpdates": "20000"}
+
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 # State may outgrow any heap, so it lives in RocksDB: one store per task even for a join, which
@@ -93,7 +96,7 @@ def _has_had_a_turn(query: StreamingQuery) -> bool:
 
 def _stream_settings(spark: SparkSession, folder: str) -> dict[str, str]:
     """Return the settings to start a stream with. What the session sets itself is respected."""
-    preferred = {}
+    preferred = dict(_PROGRESS_SETTINGS)
     if spark.conf.get(_STATE_PROVIDER, None) in (None, _STATE_SETTINGS[_STATE_PROVIDER]):
         preferred |= _STATE_SETTINGS
     if folders.is_on_local_disk(spark, folder):

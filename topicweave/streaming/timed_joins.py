@@ -1,12 +1,13 @@
 """Stream joins that pair only rows close in time, and so can forget old rows."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from topicweave import folders
 from topicweave.functions.times import in_micros
 from topicweave.operators.joins import join_within
 from topicweave.sinks.tables import BatchTable
@@ -45,18 +46,14 @@ class TimedJoin:
         """Add the new pairs to a table in `folder`, and return the table."""
         pairs = self._join(folder, "inner").drop(*SHARD_COLUMNS)
         table = BatchTable(pairs.sparkSession, f"{folder}/rows", pairs.schema)
-        _refuse_late_rows(for_each_batch(pairs, folder, table.write))
+        _run_without_loss(pairs, folder, table.write)
         return table.read()
 
-    def store_pairs_and_timeouts(self, folder: str, input_ends: bool) -> DataFrame:
-        """Store the pairs, and once its wait is over each left row that found no partner.
-
-        With `input_ends`, all rows that still wait are released. That is final: whatever reaches
-        this folder's join afterwards is late.
-        """
+    def store_pairs_and_timeouts(self, folder: str) -> DataFrame:
+        """Store the pairs, and once its wait is over each left row that found no partner."""
         joined = self._join(folder, "left")
-        spark = joined.sparkSession
-        table = BatchTable(spark, f"{folder}/rows", joined.drop(*SHARD_COLUMNS).schema)
+        schema = joined.drop(*SHARD_COLUMNS).schema
+        table = BatchTable(joined.sparkSession, f"{folder}/rows", schema)
 
         def store(rows: DataFrame, batch_id: int) -> None:
             rows.persist()
@@ -65,12 +62,17 @@ class TimedJoin:
             finally:
                 rows.unpersist()
 
-        _refuse_late_rows(for_each_batch(joined, folder, store))
-        if input_ends:
-            write_once(spark, f"{folder}/input_end", lambda: spark.range(1, numPartitions=1))
-            _refuse_late_rows(for_each_batch(joined, folder, store))
+        _run_without_loss(joined, folder, store)
         return table.read()
 
+    def end_input(self, folder: str) -> None:
+        """Declare the next micro-batch the last, so that all rows still waiting are released.
+
+        That is final: whatever reaches this folder's join after that micro-batch is late.
+        """
+        spark = self.left.stream.sparkSession
+        write_once(spark, f"{folder}/input_end", lambda: spark.range(1, numPartitions=1))
+
     def _join(self, folder: str, how: str) -> DataFrame:
         left, right, paired = spread_over_shards(self.left, self.right, self.keys, folder)
         left = self._with_clock(left, 0, "_left", folder)
@@ -127,10 +129,13 @@ def _settle_timeouts(rows: DataFrame) -> DataFrame:
     return rows.where(~is_copy).select(*columns).union(in_all_shards.select(*columns))
 
 
-def _refuse_late_rows(query: StreamingQuery) -> None:
-    if any(
-        operator.numRowsDroppedByWatermark
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    ):
-        raise LateRowsDropped("rows came too late; allow more lateness and start in a new folder")
+def _run_without_loss(
+    joined: DataFrame, folder: str, store: Callable[[DataFrame, int], object]
+) -> None:
+    """Run the join, and fail if its watermark dropped a row in this run or in an earlier one."""
+    spark, marker = joined.sparkSession, f"{folder}/_ROWS_WERE_DROPPED"
+    batches = for_each_batch(joined, folder, store).recentProgress
+    if any(join.numRowsDroppedByWatermark for batch in batches for join in batch.stateOperators):
+        folders.touch(spark, marker)
+    if folders.exists(spark, marker):
+        raise LateRowsDropped(f"rows reached {folder} too late; start anew with more lateness")

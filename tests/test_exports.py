@@ -15,9 +15,9 @@ from topicweave.operators.conform import DeclaredSchema, SchemaMismatch, conform
 from topicweave.plans.exports import persons as exports
 from topicweave.plans.records import person_records
 from topicweave.sinks.exports import AVRO, Export
-from topicweave.sinks.versions import current_version
 from topicweave.sources.tables import stream_table_in_batches
 from topicweave.sources.topics import ArchivedTopics
+from topicweave.storage.versions import current_version
 from topicweave.streaming.outputs import append_to_export
 
 SCHEMA = DeclaredSchema.load(exports.EXPORT_SCHEMA)

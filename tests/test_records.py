@@ -17,8 +17,8 @@ from topicweave.functions.text import decode_utf8
 from topicweave.plans.orders.lookups import owner_vehicle_lookup
 from topicweave.plans.records import person_records, salary_records
 from topicweave.plans.topics import ingest, tails, typed_records
-from topicweave.sinks.versions import current_version
 from topicweave.sources.tables import read_table
+from topicweave.storage.versions import current_version
 
 
 def test_each_malformed_sequence_becomes_one_replacement_character(spark, data_dir):

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.tables import NOON, message, odd_tables, write_tables
-from topicweave import folders
 from topicweave.plans.people.versions import person_upsert
 from topicweave.plans.replay.consumers import consumer_resume_read
 from topicweave.plans.replay.reads import archive_repair
 from topicweave.plans.topics.ingest import payload_quarantine, topic_archive_ingest
 from topicweave.plans.topics.typed_records import record_text_dump
 from topicweave.sinks.tables import BatchTable, MergeTable
-from topicweave.sinks.versions import current_version, new_version, write_version
 from topicweave.sources.tables import SCHEMAS, records_table
+from topicweave.storage import folders
+from topicweave.storage.versions import current_version, new_version, write_version
 
 TOTALS = "name STRING, total BIGINT"
 

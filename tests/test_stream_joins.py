@@ -11,7 +11,7 @@ from tests.tables import message, write_tables
 from topicweave.plans.pairing import streams
 from topicweave.plans.pairing.sides import PAIR_ID
 from topicweave.plans.topics.typed_records import person_record_stream, salary_record_stream
-from topicweave.sinks.versions import current_version
+from topicweave.storage.versions import current_version
 
 ALL_PAIRS = f"SELECT {', '.join(PAIR_ID)}, name FROM salary_messages NATURAL JOIN person_messages"
 

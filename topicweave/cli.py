@@ -8,10 +8,12 @@ from datetime import timedelta
 
 import pandas as pd
 
+from topicweave.operators.callbacks import RecordOutput
 from topicweave.operators.conform import SchemaFile
 from topicweave.operators.ranges import OffsetRange
 from topicweave.plans.catalog import find_jobs
 from topicweave.session import build_session
+from topicweave.sinks.lines import log_line, print_line
 from topicweave.sources.topics import CONSUMER_SETTING
 from topicweave.streaming.outputs import show_rows
 
@@ -35,6 +37,13 @@ def offset_range(text: str) -> OffsetRange:
     return OffsetRange(topic, *map(int, numbers))
 
 
+def line_output(text: str) -> RecordOutput:
+    """Parse `log` or `print`."""
+    if text not in ("log", "print"):
+        raise ValueError(text)
+    return print_line if text == "print" else log_line
+
+
 # How to read a job argument of each type. Arguments of other types are for callers in Python.
 _OPTION_KINDS = {
     str: {},
@@ -46,6 +55,7 @@ _OPTION_KINDS = {
     timedelta: {"type": duration},
     Sequence[str]: {"nargs": "+"},
     Sequence[OffsetRange]: {"nargs": "+", "type": offset_range},
+    RecordOutput: {"type": line_output, "metavar": "{log,print}", "help": "default: log"},
 }
 
 
@@ -93,4 +103,4 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             presence = {"required": True}
         else:
             presence = {"default": parameter.default, "help": "default: %(default)s"}
-        command.add_argument(f"--{name.replace('_', '-')}", **kind, **presence)
+        command.add_argument(f"--{name.replace('_', '-')}", **(presence | kind))

@@ -5,18 +5,24 @@ from pyspark.sql import functions as F
 
 from topicweave.operators.joins import lookup
 from topicweave.operators.running import with_preceding
-from topicweave.operators.skew import find_hot_keys
+from topicweave.operators.skew import find_hot_keys, with_left_shards, with_right_shards
+from topicweave.storage.versions import materialize
 
-# A hot key's timeline is cut into blocks of 2^26 microseconds, about a minute.
+# A crowded timeline is cut into blocks of 2^26 microseconds, about a minute.
 _TIME_BLOCK_BITS = 26
 
 
-def asof_join(left: DataFrame, right: DataFrame, key: str, times: tuple[str, str]) -> DataFrame:
+def asof_join(
+    left: DataFrame, right: DataFrame, key: str, times: tuple[str, str], position: str
+) -> DataFrame:
     """Give every left row the latest right row of its key that is not later than itself.
 
     `times` names the time column of each side. Ties go to the right row whose other columns are
-    highest, in their order. A null key matches nothing. No pairs are formed: both sides are sorted
-    into one timeline per key, and the timelines of hot keys are cut up by time.
+    highest, in their order. A null key matches nothing.
+
+    No pairs are formed: both sides are sorted into one timeline per key. A key with many left rows
+    gets several timelines, among which they are dealt by their `position`, such as an offset. A key
+    with too many right rows to copy has its timeline cut up by time instead.
     """
     left_time, right_time = times
     others = [name for name in right.columns if name not in (key, right_time)]
@@ -24,22 +30,32 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, times: tuple[str, str
     versions = right.dropna(subset=[key, right_time]).select(
         key, F.col(right_time).alias("_time"), F.struct(right_time, *others).alias("_version")
     )
-    hot_keys = find_hot_keys(left.select(key), right.select(key)).collect()
-    is_hot = F.xxhash64(key).isin([row.key_hash for row in hot_keys])
+    hot_keys = materialize(find_hot_keys(left.select(key), right.select(key)), "hot-keys")
+    crowded = [row.key_hash for row in hot_keys.where("right_ways > 1").collect()]
+    is_crowded = F.xxhash64(key).isin(crowded)
 
-    found = _along_whole_timelines(wanted.where(~is_hot), versions.where(~is_hot), key)
-    if hot_keys:
-        hot = _along_cut_timelines(wanted.where(is_hot), versions.where(is_hot), key)
-        found = found.unionByName(hot)
+    found = _along_whole_timelines(
+        with_left_shards(wanted.where(~is_crowded), key, position, hot_keys),
+        with_right_shards(versions.where(~is_crowded), key, "_time", hot_keys),
+        key,
+    )
+    if crowded:
+        rest = _along_cut_timelines(wanted.where(is_crowded), versions.where(is_crowded), key)
+        found = found.unionByName(rest)
     return found.select(*left.columns, "_current.*")
 
 
 def _along_whole_timelines(wanted: DataFrame, versions: DataFrame, key: str) -> DataFrame:
-    timeline = wanted.unionByName(versions, allowMissingColumns=True)
+    timelines = wanted.unionByName(versions, allowMissingColumns=True)
     is_wanted = F.isnull("_version")
-    order = ["_time", is_wanted]
-    found = with_preceding(timeline, [key], order, None, maxima={"_current": "_version"})
-    return found.where(is_wanted).drop("_version")
+    found = with_preceding(
+        timelines.withColumn("shards", F.explode("shards")),
+        [key, "shards"],
+        ["_time", is_wanted],
+        block=None,
+        maxima={"_current": "_version"},
+    )
+    return found.where(is_wanted).drop("_version", "shards")
 
 
 def _along_cut_timelines(wanted: DataFrame, versions: DataFrame, key: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicweave.operators.joins import lookup
-from topicweave.sinks.versions import materialize
+from topicweave.storage.versions import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from topicweave.operators.joins import lookup
 from topicweave.operators.offsets import count_below, extents
 from topicweave.operators.ranges import PARTITION, OffsetRange, non_empty
 from topicweave.operators.running import block_of, with_preceding
-from topicweave.sinks.versions import materialize
+from topicweave.storage.versions import materialize
 
 GROUP_PARTITION = ("consumer_group", *PARTITION)
 
@@ -54,34 +54,22 @@ def measure_lag(log: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def audit_deliveries(log: DataFrame, batches: DataFrame) -> DataFrame:
-    """Count the messages that each group skipped, received once or received repeatedly.
-
-    The number of deliveries changes only where a range starts or ends. So those points are swept
-    in order, with a count of the messages between them, and no message is joined to a range.
-    """
-    starts = non_empty(batches).selectExpr(*GROUP_PARTITION, "from_offset AS offset", "1 AS change")
-    # An empty or inverted range delivers nothing, but its end still shows how far the group got.
-    ends = batches.selectExpr(*GROUP_PARTITION, "until_offset", "-int(from_offset < until_offset)")
-    points = starts.union(ends).groupBy(*GROUP_PARTITION, "offset")
-    points = points.agg(F.sum("change").alias("change"))
-    counted = _with_count(points, count_below(log, points), "offset", "n_below")
-    swept = with_preceding(
-        materialize(counted, "delivery-points"),
-        GROUP_PARTITION,
-        ["offset"],
-        block_of("offset"),
-        sums={"deliveries": "change"},
-        maxima={"n_swept": "n_below"},
-    )
-    stretches = swept.selectExpr("*", "n_below - coalesce(n_swept, 0) AS n")
-    return stretches.groupBy(*GROUP_PARTITION).agg(
-        F.expr("sum(IF(deliveries = 0, n, 0)) AS n_skipped"),
-        F.expr("sum(IF(deliveries = 1, n, 0)) AS n_once"),
-        F.expr("sum(IF(deliveries > 1, n, 0)) AS n_repeated"),
-        F.expr("sum(greatest(deliveries - 1, 0) * n) AS n_extra"),
+    """Count the messages that each group skipped, received once or received repeatedly."""
+    by_partition = _delivery_stretches(log, batches).groupBy(*GROUP_PARTITION)
+    return by_partition.agg(
+        F.expr("sum(IF(deliveries = 0, n_messages, 0)) AS n_skipped"),
+        F.expr("sum(IF(deliveries = 1, n_messages, 0)) AS n_once"),
+        F.expr("sum(IF(deliveries > 1, n_messages, 0)) AS n_repeated"),
+        F.expr("sum(greatest(deliveries - 1, 0) * n_messages) AS n_extra"),
     )
 
 
+def find_skipped_ranges(log: DataFrame, batches: DataFrame) -> DataFrame:
+    """Return the ranges between a group's recorded offsets whose messages it never received."""
+    skipped = _delivery_stretches(log, batches).where("deliveries = 0 AND n_messages > 0")
+    return skipped.drop("deliveries")
+
+
 def check_requests(log: DataFrame, ranges: DataFrame) -> DataFrame:
     """Give each distinct range its number of copies, its number of messages and a verdict."""
     requests = ranges.groupBy(*OffsetRange._fields).agg(F.count("*").alias("n_requests"))
@@ -102,6 +90,35 @@ def check_requests(log: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
+def _delivery_stretches(log: DataFrame, batches: DataFrame) -> DataFrame:
+    """Cut each group's partitions where its ranges start or end, from offset 0 on.
+
+    All `n_messages` of such a stretch had the same number of `deliveries`. Both come from one sweep
+    over the cuts, so no message is joined to a range.
+    """
+    starts = non_empty(batches).selectExpr(*GROUP_PARTITION, "from_offset AS offset", "1 AS change")
+    # An empty or inverted range delivers nothing, but its end still shows how far the group got.
+    ends = batches.selectExpr(*GROUP_PARTITION, "until_offset", "-int(from_offset < until_offset)")
+    changes = starts.union(ends)
+    cuts = changes.groupBy(*GROUP_PARTITION, "offset").agg(F.sum("change").alias("change"))
+    counted = _with_count(cuts, count_below(log, changes), "offset", "n_below")
+    swept = with_preceding(
+        materialize(counted, "delivery-cuts"),
+        GROUP_PARTITION,
+        ["offset"],
+        block_of("offset"),
+        sums={"deliveries": "change"},
+        maxima={"last_cut": "offset", "n_below_last_cut": "n_below"},
+    )
+    return swept.selectExpr(
+        *GROUP_PARTITION,
+        "coalesce(last_cut, 0) AS from_offset",
+        "offset AS until_offset",
+        "n_below - coalesce(n_below_last_cut, 0) AS n_messages",
+        "deliveries",
+    )
+
+
 def _subscriptions(saved: DataFrame) -> DataFrame:
     return saved.select("consumer_group", "topic").distinct()
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicweave.functions.times import HOUR
-from topicweave.sinks.versions import materialize
+from topicweave.storage.versions import materialize
 
 
 def forecast_last_day(events: DataFrame, key: str, time: str) -> DataFrame:

@@ -11,15 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicweave.operators.running import block_of, with_preceding
-from topicweave.sinks.versions import materialize
+from topicweave.storage.versions import materialize
 
 PARTITION = ("topic", "partition_id")
 MESSAGE_ID = (*PARTITION, "msg_offset")
 
-# Up to this many ranges are written out as a filter, which lets Parquet skip data.
+# Up to this many ranges or topics are written out as a filter, which lets Parquet skip data.
 _MAX_FILTER_RANGES = 64
+_MAX_FILTER_TOPICS = 200
 
-# More are cut at multiples of 1,024 offsets; a message is compared only with the pieces beside it.
+# More ranges are cut into stretches of 1,024 offsets; a message is compared only within its own.
 _STRETCH_BITS = 10
 
 
@@ -37,6 +38,12 @@ def non_empty(ranges: DataFrame) -> DataFrame:
     return ranges.where("from_offset < until_offset")
 
 
+def few_topics(rows: DataFrame) -> list[str] | None:
+    """List the topics that rows name, to read only those. None stands for too many, or none."""
+    topics = rows.select("topic").distinct().take(_MAX_FILTER_TOPICS + 1)
+    return [row.topic for row in topics] if 0 < len(topics) <= _MAX_FILTER_TOPICS else None
+
+
 def merge_ranges(ranges: DataFrame, count_as: str) -> DataFrame:
     """Merge ranges that overlap or touch, and count the members of each merged range."""
     starts = (
@@ -63,6 +70,8 @@ def keep_covered(log: DataFrame, ranges: DataFrame) -> DataFrame:
     first_ranges = ranges.take(_MAX_FILTER_RANGES + 1)
     if len(first_ranges) <= _MAX_FILTER_RANGES:
         return log.where(_any_covers(first_ranges))
+    if topics := few_topics(ranges):
+        log = log.where(F.col("topic").isin(topics))
     return log.join(_pieces(log, ranges), _piece_covers(), "left_semi")
 
 

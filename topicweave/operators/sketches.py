@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicweave.operators.joins import count_by_side
-from topicweave.sinks.versions import materialize
+from topicweave.storage.versions import materialize
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_BITS = 14

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweave.folders import work_folder
 from topicweave.functions.times import utc_day
 from topicweave.operators import sketches
 from topicweave.plans.records import JOINED_TOPICS, PERSON_TOPIC, SALARY_TOPIC, with_name
 from topicweave.sinks.tables import BatchTable
 from topicweave.sources.topics import open_topics
+from topicweave.storage.folders import work_folder
 from topicweave.streaming.outputs import for_each_batch
 
 

@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweave.folders import work_folder
 from topicweave.functions.times import interval_start
 from topicweave.operators.forecast import forecast_last_day
 from topicweave.sources.topics import open_topics
+from topicweave.storage.folders import work_folder
 from topicweave.streaming.outputs import merge_into_table
 
 

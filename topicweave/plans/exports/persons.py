@@ -5,13 +5,13 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweave.folders import work_folder
 from topicweave.operators.conform import DeclaredSchema, SchemaFile, conformance_report, split_unfit
 from topicweave.plans.pairing.streams import record_pairs
-from topicweave.sinks.exports import AVRO, PARQUET, Export, compact_export
-from topicweave.sinks.versions import new_version
+from topicweave.sinks.exports import AVRO, PARQUET, Export, compact_export, export_table
 from topicweave.sources.tables import read_table
 from topicweave.sources.topics import open_topics
+from topicweave.storage.folders import work_folder
+from topicweave.storage.versions import new_version
 from topicweave.streaming.outputs import append_to_export
 
 EXPORT_SCHEMA = files(__package__) / "person_export.avsc"
@@ -48,17 +48,27 @@ def persons_avro_export(
     work_dir: str | None = None,
     schema_file: SchemaFile = EXPORT_SCHEMA,
 ) -> DataFrame:
-    """Write the person records as Avro, setting aside those with a null in a required field.
+    """Write the person records as Avro, quarantining those with a null in a required field."""
+    export = Export(AVRO, DeclaredSchema.load(schema_file))
+    persons = read_table(spark, data_dir, "persons")
+    return export_table(persons, work_folder(spark, work_dir, "person-export"), export)
+
 
-    Each run makes a new version of the work folder, with the export in `rows`, and in
-    `quarantined` the other records with the names of their null fields.
+def paid_persons_parquet_export(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    work_dir: str | None = None,
+    schema_file: SchemaFile = EXPORT_SCHEMA,
+) -> DataFrame:
+    """Join the salary and person tables, and write the pairs as Parquet under a declared schema.
+
+    The pairs that `export_conformance_report` counts as breaking the schema are quarantined.
     """
-    export = Export(AVRO, DeclaredSchema.load(schema_file))
-    fit, unfit = split_unfit(read_table(spark, data_dir, "persons"), export.schema)
-    with new_version(spark, work_folder(spark, work_dir, "person-export")) as path:
-        export.write(fit, f"{path}/rows")
-        unfit.write.parquet(f"{path}/quarantined")
-    return export.read(spark, f"{path}/rows")
+    export = Export(PARQUET, DeclaredSchema.load(schema_file))
+    salaries, persons = (read_table(spark, data_dir, name) for name in ("salaries", "persons"))
+    pairs = salaries.join(persons, F.expr("payee_name = name_person"))
+    return export_table(pairs, work_folder(spark, work_dir, "paid-persons"), export)
 
 
 def export_schema_evolution(

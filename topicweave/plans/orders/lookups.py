@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweave.folders import work_folder
 from topicweave.functions.text import render
+from topicweave.operators.callbacks import RecordOutput, emit_records
 from topicweave.operators.dedup import keep_lowest
 from topicweave.operators.joins import left_join, lookup
 from topicweave.plans import formats
-from topicweave.sinks.versions import new_version, write_version
+from topicweave.sinks.lines import log_line
 from topicweave.sources.tables import read_table
+from topicweave.storage.folders import work_folder
+from topicweave.storage.versions import new_version, write_version
 
 # An owner's key columns, and the vehicle columns that they match.
 ORDER_KEY = {"order_id": "order_id", "order_version": "car_version"}
@@ -38,19 +40,26 @@ def owner_vehicle_lookup(
     folder = work_folder(spark, work_dir, "vehicle-report")
     owners, vehicles = read_orders(spark, data_dir)
     found = write_version(with_vehicle(owners, one_vehicle_per_key(vehicles)), f"{folder}/rows")
-    vehicle_text = render(formats.VEHICLE_TEXT, car_version=F.col("order_version"))
-    described = found.withColumns(
-        {
-            "header_text": render(formats.REPORT_HEADER),
-            "owner_text": render(formats.OWNER_TEXT),
-            "vehicle_text": F.when(F.col("is_matched"), vehicle_text).otherwise("null"),
-        }
-    )
+    described = _with_texts(found)
     with new_version(spark, f"{folder}/report") as path:
         described.select(render(formats.REPORT_ENTRY)).write.text(path)
     return described
 
 
+def owner_vehicle_entries(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    work_dir: str | None = None,
+    output: RecordOutput = log_line,
+) -> DataFrame:
+    """Hand each owner's entry of the vehicle report to `output`, and return what was handed."""
+    owners, vehicles = read_orders(spark, data_dir)
+    described = _with_texts(with_vehicle(owners, one_vehicle_per_key(vehicles)))
+    entries = described.select(*ORDER_KEY, render(formats.REPORT_ENTRY).alias("line"))
+    return write_version(emit_records(entries, output), work_folder(spark, work_dir, "entries"))
+
+
 def owner_vehicle_lookup_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up one vehicle for every owner, where a null order or version matches nothing."""
     owners, vehicles = read_orders(spark, data_dir)
@@ -102,3 +111,13 @@ def vehicles_keep_one(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_orders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Return the owners and the vehicles."""
     return read_table(spark, data_dir, "owners"), read_table(spark, data_dir, "vehicles")
+
+
+def _with_texts(found: DataFrame) -> DataFrame:
+    vehicle_text = render(formats.VEHICLE_TEXT, car_version=F.col("order_version"))
+    return found.select(
+        "*",
+        render(formats.REPORT_HEADER).alias("header_text"),
+        render(formats.OWNER_TEXT).alias("owner_text"),
+        F.when(F.col("is_matched"), vehicle_text).otherwise("null").alias("vehicle_text"),
+    )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweave.folders import work_folder
 from topicweave.operators.joins import keep_listed, lookup
 from topicweave.plans.orders.lookups import (
     ORDER_KEY,
@@ -13,8 +12,9 @@ from topicweave.plans.orders.lookups import (
     with_vehicle,
 )
 from topicweave.sinks.tables import MergeTable
-from topicweave.sinks.versions import write_once
 from topicweave.sources.tables import SCHEMAS, read_table, stream_table, stream_table_in_batches
+from topicweave.storage.folders import work_folder
+from topicweave.storage.versions import write_once
 from topicweave.streaming.dedup import append_first_per_key
 from topicweave.streaming.outputs import append_to_table, for_each_batch
 

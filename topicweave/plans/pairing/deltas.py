@@ -10,9 +10,9 @@ from topicweave.operators.joins import lookup
 from topicweave.operators.ranges import PARTITION, mark_covered
 from topicweave.plans.pairing.sides import PAIR_ID, as_persons, as_salaries
 from topicweave.plans.records import JOINED_TOPICS, PERSON_TOPIC, SALARY_TOPIC
-from topicweave.sinks.versions import materialize
 from topicweave.sources.tables import read_table
 from topicweave.sources.topics import open_topics
+from topicweave.storage.versions import materialize
 
 
 def join_by_name(salaries: DataFrame, persons: DataFrame) -> DataFrame:

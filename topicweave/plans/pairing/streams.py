@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweave.folders import work_folder
 from topicweave.plans.pairing.sides import (
     NAMES,
     PAIR_ID,
@@ -14,8 +13,10 @@ from topicweave.plans.pairing.sides import (
 )
 from topicweave.plans.records import SALARY_TOPIC, text_records
 from topicweave.sources.topics import TopicSource, open_topics
+from topicweave.storage.folders import work_folder
 from topicweave.streaming.joins import JoinInput, join_streams, join_streams_where, with_shards
 from topicweave.streaming.outputs import append_to_table, store_and_show
+from topicweave.streaming.runner import Pace
 
 JOIN_BY_NAME = """
 SELECT s.amount, s.payee_name, p.age, p.id, p.name_person, p.version_number
@@ -39,15 +40,17 @@ def record_pairs(source: TopicSource, folder: str) -> DataFrame:
 
 
 def salary_person_stream_join(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, follow_seconds: float = 0.0
 ) -> DataFrame:
     """Stream the salary and person topics as typed records, and pair them by name.
 
     Either message of a pair may come first, by any length of time. Each micro-batch of new pairs
-    is shown, and the result holds all pairs so far.
+    is shown. The job returns all pairs so far, once it has caught up and `follow_seconds` are over.
     """
     folder = work_folder(spark, work_dir, "pairs")
-    return store_and_show({folder: record_pairs(open_topics(spark, data_dir), folder)})
+    pairs = record_pairs(open_topics(spark, data_dir), folder)
+    pace = Pace("0 seconds", follow_seconds) if follow_seconds else None
+    return store_and_show({folder: pairs}, pace=pace)
 
 
 def scheduled_stream_join(

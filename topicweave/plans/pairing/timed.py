@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweave.folders import work_folder
 from topicweave.functions.times import DAY, HOUR
 from topicweave.operators.asof import asof_join
 from topicweave.operators.joins import join_within
@@ -22,6 +21,7 @@ from topicweave.plans.pairing.sides import (
 from topicweave.plans.records import JOINED_TOPICS, PERSON_TOPIC, SALARY_TOPIC
 from topicweave.sinks.tables import BatchTable
 from topicweave.sources.topics import TopicSource, open_topics
+from topicweave.storage.folders import work_folder
 from topicweave.streaming.lateness import LatenessGate
 from topicweave.streaming.outputs import for_each_batch, show_rows
 from topicweave.streaming.timed_joins import TimedJoin
@@ -112,7 +112,8 @@ def salary_person_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
     source = open_topics(spark, data_dir)
     salaries = as_salaries(source.read([SALARY_TOPIC]), "salary_ts")
     persons = as_persons(source.read([PERSON_TOPIC]), "person_ts")
-    found = asof_join(salaries, persons.withColumnRenamed("name_person", "name"), "name", TIMES)
+    persons = persons.withColumnRenamed("name_person", "name")
+    found = asof_join(salaries, persons, "name", TIMES, position="salary_offset")
     return found.select(*PAIR_ID, "name", *TIMES)
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweave.folders import work_folder
 from topicweave.operators.joins import lookup
 from topicweave.plans.people.versions import latest_person_per_name
 from topicweave.sources.tables import read_table, stream_table_in_batches
+from topicweave.storage.folders import work_folder
 from topicweave.streaming.outputs import merge_into_table
 
 

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweave.folders import work_folder
 from topicweave.operators.components import connected_components
 from topicweave.operators.dedup import keep_highest
 from topicweave.operators.history import version_history
 from topicweave.operators.joins import lookup
 from topicweave.sinks.tables import BatchTable, MergeTable
-from topicweave.sinks.versions import materialize
 from topicweave.sources.tables import read_table, stream_table_in_batches
+from topicweave.storage.folders import work_folder
+from topicweave.storage.versions import materialize
 from topicweave.streaming.outputs import for_each_batch
 
 

@@ -3,26 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweave.folders import work_folder
 from topicweave.functions.text import decode_utf8
 from topicweave.operators.consumers import (
     GROUP_PARTITION,
     audit_deliveries,
+    find_skipped_ranges,
     measure_lag,
     saved_offsets,
     unread_messages,
 )
 from topicweave.operators.joins import lookup
 from topicweave.operators.offsets import extents
-from topicweave.operators.ranges import MESSAGE_ID, OffsetRange
+from topicweave.operators.ranges import MESSAGE_ID, OffsetRange, few_topics
 from topicweave.sinks.tables import BatchTable
-from topicweave.sinks.versions import write_once, write_version
 from topicweave.sources.tables import SCHEMAS, read_table
 from topicweave.sources.topics import open_topics
+from topicweave.storage.folders import work_folder
+from topicweave.storage.versions import write_once, write_version
 from topicweave.streaming.outputs import for_each_batch
 
-_MAX_LISTED_TOPICS = 200
-
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how far each group is behind in every partition, and whether retention overtook it."""
@@ -36,6 +35,12 @@ def consumer_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_deliveries(log, read_table(spark, data_dir, "consumer_batches"))
 
 
+def consumer_skipped_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ranges to replay so that each group gets the messages that it skipped."""
+    log = open_topics(spark, data_dir).read()
+    return find_skipped_ranges(log, read_table(spark, data_dir, "consumer_batches"))
+
+
 def consumer_resume_read(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:
@@ -50,7 +55,7 @@ def consumer_resume_read(
         f"{folder}/starts",
         lambda: saved_offsets(read_table(spark, data_dir, "consumer_batches")),
     )
-    messages = open_topics(spark, data_dir).stream(_followed_topics(saved))
+    messages = open_topics(spark, data_dir).stream(few_topics(saved))
     unread = unread_messages(messages, saved).select(
         "consumer_group", *MESSAGE_ID, decode_utf8("msg_value").alias("value_text")
     )
@@ -67,12 +72,6 @@ def consumer_resume_read(
     return delivered.read()
 
 
-def _followed_topics(saved: DataFrame) -> list[str] | None:
-    """List the topics to subscribe to, or if they are too many to list, ask for all."""
-    topics = saved.select("topic").distinct().take(_MAX_LISTED_TOPICS + 1)
-    return [row.topic for row in topics] if 0 < len(topics) <= _MAX_LISTED_TOPICS else None
-
-
 def _new_positions(ranges: DataFrame, saved: DataFrame) -> DataFrame:
     """Sum up deliveries as one batch per group and partition, dated so that it is the latest."""
     spans = ranges.groupBy(*GROUP_PARTITION).agg(

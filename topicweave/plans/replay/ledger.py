@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweave.folders import work_folder
 from topicweave.operators.offsets import extents
 from topicweave.operators.ranges import MESSAGE_ID, PARTITION
 from topicweave.sinks.tables import BatchTable
 from topicweave.sources.tables import SCHEMAS
 from topicweave.sources.topics import open_topics
+from topicweave.storage.folders import work_folder
 from topicweave.streaming.outputs import for_each_batch
 
 

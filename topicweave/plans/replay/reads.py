@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweave.folders import work_folder
 from topicweave.functions.text import render
 from topicweave.operators.offsets import extents
 from topicweave.operators.ranges import MESSAGE_ID, PARTITION, OffsetRange
@@ -22,6 +21,7 @@ from topicweave.sinks.archive import add_missing_messages
 from topicweave.sinks.tables import BatchTable
 from topicweave.sources.tables import SCHEMAS, read_table, records_table
 from topicweave.sources.topics import TopicSource, open_topics
+from topicweave.storage.folders import work_folder
 from topicweave.streaming.outputs import for_each_batch, show_rows
 
 # The first hundred offsets of one partition of each joined topic.

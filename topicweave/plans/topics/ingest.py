@@ -7,7 +7,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweave.folders import work_folder
 from topicweave.functions.text import decode_utf8, payload_verdict
 from topicweave.functions.times import utc_day
 from topicweave.operators.callbacks import (
@@ -21,6 +20,7 @@ from topicweave.operators.ranges import MESSAGE_ID, PARTITION
 from topicweave.plans.records import JOINED_TOPICS, text_records, with_name
 from topicweave.sinks.tables import BatchTable
 from topicweave.sources.topics import open_topics
+from topicweave.storage.folders import work_folder
 from topicweave.streaming.outputs import append_to_table, for_each_batch, merge_into_table
 from topicweave.streaming.runner import Pace
 

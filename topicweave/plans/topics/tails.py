@@ -1,14 +1,12 @@
 """Following topics as text."""
 
-import logging
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicweave.folders import work_folder
 from topicweave.functions.times import interval_start
-from topicweave.operators.callbacks import RecordOutput, emit_records, runs_on_executors
+from topicweave.operators.callbacks import RecordOutput, emit_records
 from topicweave.operators.dedup import keep_first_n
 from topicweave.operators.ranges import MESSAGE_ID
 from topicweave.plans.formats import TAGGED_LINE, TAIL_LINE
@@ -19,7 +17,9 @@ from topicweave.plans.records import (
     message_line,
     text_records,
 )
+from topicweave.sinks.lines import log_line
 from topicweave.sources.topics import open_topics
+from topicweave.storage.folders import work_folder
 from topicweave.streaming.outputs import (
     append_to_table,
     merge_into_table,
@@ -32,12 +32,6 @@ FOLLOWED_TOPICS = (NOTES_TOPIC, PERSON_TOPIC)
 HEAD_SIZE = 10
 
 
-@runs_on_executors
-def log_line(record: dict) -> None:
-    """Write a record's line to the executor's log."""
-    logging.getLogger("topicweave.tail").info(record["line"])
-
-
 def topic_tail(
     spark: SparkSession,
     data_dir: str,

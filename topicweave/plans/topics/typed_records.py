@@ -5,7 +5,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicweave.folders import work_folder
 from topicweave.functions.text import render
 from topicweave.operators.callbacks import Columns, RecordMapping, map_records, runs_on_executors
 from topicweave.plans.formats import (
@@ -24,9 +23,10 @@ from topicweave.plans.records import (
     salary_records,
     text_records,
 )
-from topicweave.sinks.versions import new_version
 from topicweave.sources.tables import read_table, records_table, stream_table
 from topicweave.sources.topics import open_topics
+from topicweave.storage.folders import work_folder
+from topicweave.storage.versions import new_version
 from topicweave.streaming.outputs import append_to_table, store_and_show
 
 GREETING_SCHEMA = (

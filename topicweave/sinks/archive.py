@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from topicweave import folders
 from topicweave.operators.ranges import MESSAGE_ID
+from topicweave.storage import folders
 
 
 def add_missing_messages(messages: DataFrame, path: str) -> DataFrame:

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicweave import folders
-from topicweave.operators.conform import DeclaredSchema, conform
-from topicweave.sinks.versions import new_version
+from topicweave.operators.conform import DeclaredSchema, conform, split_unfit
+from topicweave.storage import folders
+from topicweave.storage.versions import new_version
 
 # Spark ships the Avro format itself; only the short name "avro" needs the spark-avro package.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -37,6 +37,20 @@ class Export:
         return reader.format(self.file_format).options(**self.options).load(path)
 
 
+def export_table(rows: DataFrame, folder: str, export: Export) -> DataFrame:
+    """Export a table as the folder's new version, and return the export as read from there.
+
+    The version holds the export in `rows`. Rows with a null in a required field go unchanged to
+    `quarantined`, with the names of those fields.
+    """
+    spark = rows.sparkSession
+    fit, unfit = split_unfit(rows, export.schema)
+    with new_version(spark, folder) as path:
+        export.write(fit, f"{path}/rows")
+        unfit.write.parquet(f"{path}/quarantined")
+    return export.read(spark, f"{path}/rows")
+
+
 def compact_export(
     spark: SparkSession,
     avro_path: str,

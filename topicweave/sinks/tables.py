@@ -11,7 +11,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from topicweave.sinks.versions import complete_versions, number_of, write_version
+from topicweave.storage.versions import complete_versions, number_of, write_version
 
 
 class BatchTable:

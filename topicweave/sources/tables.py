@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from topicweave import folders
 from topicweave.session import shuffle_width
-from topicweave.sinks.versions import current_version, new_version
+from topicweave.storage import folders
+from topicweave.storage.versions import current_version, new_version
 
 SCHEMAS = {
     "topic_log": (
@@ -100,6 +100,7 @@ def _slice_file(spark: SparkSession, path: str, schema: str, folder: str, batche
     batch_bytes = folders.size_in_bytes(spark, path) / batches
     files_per_batch = min(math.ceil(batch_bytes / _SLICE_BYTES), shuffle_width(spark))
     rows = spark.read.schema(schema).parquet(path)
+    rows_per_file = math.ceil(rows.count() / (batches * files_per_batch))
     with new_version(spark, folder) as sliced:
-        rows.repartition(batches * files_per_batch).write.parquet(sliced)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(sliced)
     return sliced

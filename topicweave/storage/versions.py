@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicweave import folders
+from topicweave.storage import folders
 
 _MARKER = "_COMPLETE"
 

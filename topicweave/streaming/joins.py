@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicweave.operators.skew import find_hot_keys, with_left_shards, with_right_shards
-from topicweave.sinks.versions import write_once
+from topicweave.storage.versions import write_once
 
 SHARD_COLUMNS = ("_left_shard", "_left_copies", "_right_shard", "_right_copies")
 

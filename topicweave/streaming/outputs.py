@@ -4,6 +4,7 @@ Each function keeps the output and the stream's progress in `folder`. Called aga
 folder, it processes only what is new, and loses and doubles nothing.
 """
 
+import functools
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -86,7 +87,4 @@ def store_and_show(
         return streams[folder].writeStream.foreachBatch(handle)
 
     run_streams(spark, {folder: writer(folder) for folder in streams}, pace)
-    first, *others = (table.read() for table in tables.values())
-    for rows in others:
-        first = first.union(rows)
-    return first
+    return functools.reduce(DataFrame.union, (table.read() for table in tables.values()))

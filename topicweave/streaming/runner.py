@@ -9,20 +9,19 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from topicweave import folders
 from topicweave.session import shuffle_width
+from topicweave.storage import folders
 
 # Callers check the micro-batches of a finished run, so Spark must keep more than the last hundred.
 _PROGRESS_SETTINGS = {"spark.sql.streaming.numRecentProgressUpdates": "20000"}
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
-# State may outgrow any heap, so it lives in RocksDB: one store per task even for a join, which
-# uploads only its changes and does not read before each write in order to count its rows.
+# State may outgrow any heap, so it lives in RocksDB. A join uses one store per task instead of
+# four, and rows are not counted, which would take a read before every write.
 _STATE_SETTINGS = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.join.stateFormatVersion": "3",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 

@@ -7,11 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweave import folders
 from topicweave.functions.times import in_micros
 from topicweave.operators.joins import join_within
 from topicweave.sinks.tables import BatchTable
-from topicweave.sinks.versions import write_once
+from topicweave.storage import folders
+from topicweave.storage.versions import write_once
 from topicweave.streaming.joins import SHARD_COLUMNS, JoinInput, spread_over_shards
 from topicweave.streaming.outputs import for_each_batch
 

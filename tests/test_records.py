@@ -132,16 +132,24 @@ def test_tail_hands_every_record_to_the_output(spark, small_dir, tmp_path):
     assert_same_rows(handed, rows_of(lines))
 
 
-def test_handler_is_called_once_per_partition_of_a_batch(spark, tmp_path):
+def test_callers_code_runs_once_per_batch_and_once_per_partition(spark, tmp_path):
     for offset in range(4):
         data_dir = write_tables(tmp_path, {"topic_log": [message("test", offset, "ann")]})
+    opened = []
 
-    def count_calls(partition_no, batches):
-        n_messages = sum(batch.num_rows for batch in batches)
-        place = {"partition_no": [partition_no], "topic": ["call"], "partition_id": [partition_no]}
-        yield place | {"n_messages": [n_messages], "n_null": [0], "n_bytes": [1]}
+    def open_batch(batch_id):
+        opened.append(batch_id)
 
-    calls = ingest.stream_partition_sink(spark, data_dir, handler=count_calls).collect()
+        def report_call(partition_no, chunks):
+            n_messages = sum(chunk.num_rows for chunk in chunks)
+            call = {"batch_id": batch_id, "partition_no": partition_no, "topic": "call"}
+            call |= {"partition_id": partition_no, "n_messages": n_messages, "n_null": 0}
+            yield {name: [value] for name, value in call.items()} | {"n_bytes": [1]}
+
+        return report_call
+
+    calls = ingest.stream_partition_sink(spark, data_dir, open_batch=open_batch).collect()
+    assert opened == [0]
     assert sorted(call.partition_id for call in calls) == list(range(len(calls)))
     assert {call.n_bytes for call in calls} == {1}
     assert sum(call.n_messages for call in calls) == 4

@@ -105,14 +105,20 @@ def export_conformance_report(
 ) -> DataFrame:
     """Check the join of salaries and persons against a declared schema, before writing it.
 
-    Equal rows are counted on each side first, so the pairs of a hot name are never spelled out.
+    On each side, one row stands in for all that have its name and the same columns null. So a name
+    gives a few weighted pairs, however many rows carry it.
     """
 
-    def counted(table: str) -> DataFrame:
+    def stand_ins(table: str, name: str) -> DataFrame:
         rows = read_table(spark, data_dir, table)
-        return rows.groupBy(*rows.columns).agg(F.count("*").alias(f"n_{table}"))
+        others = rows.drop(name).columns
+        samples = [F.first(column).alias(column) for column in others]
+        alike = rows.groupBy(name, *map(F.isnull, others))
+        count = f"n_{table}"
+        return alike.agg(*samples, F.count("*").alias(count)).select(*rows.columns, count)
 
-    pairs = counted("salaries").join(counted("persons"), F.expr("payee_name = name_person"))
+    salaries, persons = stand_ins("salaries", "payee_name"), stand_ins("persons", "name_person")
+    pairs = salaries.join(persons, F.expr("payee_name = name_person"))
     pairs = pairs.withColumn("n_pairs", F.expr("n_salaries * n_persons"))
     schema = DeclaredSchema.load(schema_file)
     return conformance_report(pairs.drop("n_salaries", "n_persons"), schema, copies="n_pairs")

@@ -1,6 +1,6 @@
 """Landing the log in lasting tables: whole, validated, deduplicated or reduced to its state."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,7 +25,7 @@ from topicweave.streaming.outputs import append_to_table, for_each_batch, merge_
 from topicweave.streaming.runner import Pace
 
 RECEIPT_SCHEMA = (
-    "partition_no INT, topic STRING, partition_id BIGINT,"
+    "batch_id BIGINT, partition_no INT, topic STRING, partition_id BIGINT,"
     " n_messages BIGINT, n_null BIGINT, n_bytes BIGINT"
 )
 
@@ -126,21 +126,26 @@ def topic_state_upsert(
 
 
 @runs_on_executors
-def tally_payloads(partition_no: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Acknowledge messages with receipts of `RECEIPT_SCHEMA`."""
-    for batch in batches:
-        sized = pa.table(batch).append_column("size", pc.binary_length(batch["msg_value"]))
-        totals = sized.group_by(["topic", "partition_id"], use_threads=False).aggregate(
-            [([], "count_all"), ("size", "count"), ("size", "sum")]
-        )
-        yield {
-            "partition_no": [partition_no] * totals.num_rows,
-            "topic": totals["topic"],
-            "partition_id": totals["partition_id"],
-            "n_messages": totals["count_all"],
-            "n_null": pc.subtract(totals["count_all"], totals["size_count"]),
-            "n_bytes": totals["size_sum"].fill_null(0),
-        }
+def tally_payloads(batch_id: int) -> PartitionHandler:
+    """Return a handler that acknowledges a micro-batch's messages by counting them."""
+
+    def handler(partition_no: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for chunk in chunks:
+            sized = pa.table(chunk).append_column("size", pc.binary_length(chunk["msg_value"]))
+            totals = sized.group_by(["topic", "partition_id"], use_threads=False).aggregate(
+                [([], "count_all"), ("size", "count"), ("size", "sum")]
+            )
+            yield {
+                "batch_id": [batch_id] * totals.num_rows,
+                "partition_no": [partition_no] * totals.num_rows,
+                "topic": totals["topic"],
+                "partition_id": totals["partition_id"],
+                "n_messages": totals["count_all"],
+                "n_null": pc.subtract(totals["count_all"], totals["size_count"]),
+                "n_bytes": totals["size_sum"].fill_null(0),
+            }
+
+    return handler
 
 
 def stream_partition_sink(
@@ -148,18 +153,19 @@ def stream_partition_sink(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    handler: PartitionHandler = tally_payloads,
+    open_batch: Callable[[int], PartitionHandler] = tally_payloads,
 ) -> DataFrame:
-    """Hand each partition of each micro-batch to `handler`, and sum up the receipts it returns.
+    """Hand each partition of each micro-batch to the caller's code, and sum up its receipts.
 
-    Receipts follow `RECEIPT_SCHEMA`. They are stored per micro-batch, so a batch that is handed
-    over again after a failure counts once.
+    `open_batch(batch_id)` is called once per micro-batch. The handler that it returns runs on the
+    executors once per partition, and yields receipts of `RECEIPT_SCHEMA`. Those are stored per
+    micro-batch, so a batch that is handed over again after a failure counts once.
     """
     folder = work_folder(spark, work_dir, "receipts")
     receipts = BatchTable(spark, f"{folder}/rows", RECEIPT_SCHEMA)
 
     def deliver(messages: DataFrame, batch_id: int) -> None:
-        receipts.write(map_partitions(messages, handler, RECEIPT_SCHEMA), batch_id)
+        receipts.write(map_partitions(messages, open_batch(batch_id), RECEIPT_SCHEMA), batch_id)
 
     for_each_batch(open_topics(spark, data_dir).stream(), folder, deliver)
     totals = [F.sum(name).alias(name) for name in ("n_messages", "n_null", "n_bytes")]

@@ -2,11 +2,12 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, rows_of
 from tests.tables import message, write_tables
 from topicweave.operators.skew import find_hot_keys, with_left_shards, with_right_shards
 from topicweave.plans.catalog import find_jobs
@@ -78,7 +79,6 @@ def test_batch_jobs_stay_in_the_jvm_and_join_on_keys(spark, small_dir, capsys, n
         ("owner_vehicle_left_join", 3),
         ("owner_vehicle_order_join", 2),
         ("salary_latest_person_lookup", 1),
-        ("salary_person_asof_join", 1),
         ("unmatched_messages", 1),
     ],
 )
@@ -92,6 +92,20 @@ def test_spark_can_split_the_hot_key_of_a_join(
     assert_matches_sql(result, definition_sql(JOBS[name]), skewed_dir)
 
 
+@pytest.mark.parametrize("n_persons", [1, 300])
+def test_asof_join_spreads_a_hot_name_over_tasks(spark, configure, tmp_path, n_persons):
+    for part in range(4):
+        log = [message("example", offset, "hot", partition_id=part) for offset in range(1000)]
+        log += [message("test", offset, "hot", partition_id=part) for offset in range(n_persons)]
+        data_dir = write_tables(tmp_path, {"topic_log": log})
+    configure(AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    job = JOBS["salary_person_asof_join"]
+    result = job(spark, data_dir)
+    rows_per_task = Counter(row[0] for row in rows_of(result.select(F.spark_partition_id(), "*")))
+    assert max(rows_per_task.values()) <= 4000 / 4
+    assert_matches_sql(result, definition_sql(job), data_dir)
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.restarts import committed_batches, forget_last_commit
-from tests.tables import message, write_tables
+from tests.tables import message, odd_tables, write_tables
 from topicweave.plans.pairing import streams
 from topicweave.plans.pairing.sides import PAIR_ID
 from topicweave.plans.topics.typed_records import person_record_stream, salary_record_stream
@@ -56,20 +56,29 @@ def test_later_runs_match_messages_of_earlier_ones(spark, data_dir, work_dir):
     assert committed_batches(work_dir) == [0, 1]
 
 
+def test_scheduled_runs_lose_and_double_no_pair_after_a_crash(spark, data_dir, work_dir):
+    log = odd_tables()["topic_log"]
+    for run_no in range(3):
+        write_tables(data_dir, {"topic_log": log[run_no::3]})
+        pairs = streams.scheduled_stream_join(spark, data_dir, work_dir=work_dir, run_no=run_no)
+        forget_last_commit(work_dir)
+    assert_same_rows(rows_of(pairs.drop("run_no")), sql_rows(ALL_PAIRS, data_dir))
+
+
 def test_shards_of_hot_names_hold_while_traffic_shifts(spark, data_dir, work_dir):
     early = messages("example", 0, ["both"] * 210 + ["rising"])
     early += messages("test", 0, ["both"] * 210 + ["rising"])
     write_tables(data_dir, {"topic_log": early})
-    streams.scheduled_stream_join(spark, data_dir, work_dir=work_dir, run_no=1)
+    streams.salary_person_stream_join(spark, data_dir, work_dir=work_dir)
 
     forget_last_commit(work_dir)
     later = messages("example", 300, ["rising"] * 500 + ["both"]) + messages("test", 300, ["both"])
     write_tables(data_dir, {"topic_log": later})
-    pairs = streams.scheduled_stream_join(spark, data_dir, work_dir=work_dir, run_no=2)
+    pairs = streams.salary_person_stream_join(spark, data_dir, work_dir=work_dir, follow_seconds=1)
 
     layout = spark.read.parquet(current_version(spark, f"{work_dir}/hot_keys"))
     assert rows_of(layout.select("left_ways", "right_ways")) == {(2, 2): 1}
-    assert_same_rows(rows_of(pairs.drop("run_no")), sql_rows(ALL_PAIRS, data_dir))
+    assert_same_rows(rows_of(pairs.select(*PAIR_ID, "name")), sql_rows(ALL_PAIRS, data_dir))
 
 
 def test_a_plain_statement_in_any_case_joins_the_views(spark, odd_dir):

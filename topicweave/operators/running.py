@@ -5,11 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_BITS = 16
+BLOCK_BITS = 14
 
 
 def block_of(position: Column | str) -> Column:
-    """Cut an integer position, such as an offset, into blocks of 65,536 consecutive values."""
+    """Cut an integer position, such as an offset, into blocks of 16,384 consecutive values."""
     return F.shiftright(position, BLOCK_BITS)
 
 

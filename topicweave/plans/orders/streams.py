@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweave.operators.joins import keep_listed, lookup
+from topicweave.operators.joins import lookup
 from topicweave.plans.orders.lookups import (
     ORDER_KEY,
     OWNER_COLUMNS,
@@ -16,7 +16,7 @@ from topicweave.sources.tables import SCHEMAS, read_table, stream_table, stream_
 from topicweave.storage.folders import work_folder
 from topicweave.storage.versions import write_once
 from topicweave.streaming.dedup import append_first_per_key
-from topicweave.streaming.outputs import append_to_table, for_each_batch
+from topicweave.streaming.outputs import append_to_table, for_each_batch_of_both
 
 _LOOKUP_SCHEMA = f"{SCHEMAS['owners']}, n_copies BIGINT, is_matched BOOLEAN, vehicle_name STRING"
 
@@ -56,20 +56,21 @@ def owner_vehicle_lookup_upsert(
     vehicles = MergeTable(spark, f"{folder}/vehicles", SCHEMAS["vehicles"], one_vehicle_per_key)
     owners = MergeTable(spark, f"{folder}/rows", _LOOKUP_SCHEMA, _combine_owners)
 
-    def tagged(table: str) -> DataFrame:
-        rows = stream_table_in_batches(spark, data_dir, table, folder)
-        return rows.select(F.struct("*").alias(table))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        offers = vehicles.merge(batch.where("vehicles IS NOT NULL").select("vehicles.*"), batch_id)
-        arrived = batch.where("owners IS NOT NULL").selectExpr("owners.*", "1L AS n_copies")
-        wanted = arrived.withColumnsRenamed(ORDER_KEY).select(*VEHICLE_KEY).distinct()
-        inserts = with_vehicle(arrived, keep_listed(vehicles.read(before=batch_id + 1), wanted))
-        updates = _with_better_vehicle(owners.read(before=batch_id), offers)
-        owners.merge(inserts.union(updates), batch_id)
-
-    both = tagged("owners").unionByName(tagged("vehicles"), allowMissingColumns=True)
-    for_each_batch(both, folder, upsert)
+    def upsert(new_owners: DataFrame, new_vehicles: DataFrame, batch_id: int) -> None:
+        offers = vehicles.merge(new_vehicles, batch_id)
+        wanted = new_owners.select(*ORDER_KEY).toDF(*VEHICLE_KEY).distinct()
+        inserts = with_vehicle(
+            new_owners.selectExpr("*", "1L AS n_copies"), vehicles.read(batch_id + 1, keys=wanted)
+        )
+        affected = owners.read(batch_id, keys=offers.select(*VEHICLE_KEY).toDF(*ORDER_KEY))
+        owners.merge(inserts.union(_with_better_vehicle(affected, offers)), batch_id)
+
+    for_each_batch_of_both(
+        stream_table_in_batches(spark, data_dir, "owners", folder),
+        stream_table_in_batches(spark, data_dir, "vehicles", folder),
+        folder,
+        upsert,
+    )
     return owners.read()
 
 
@@ -83,10 +84,8 @@ def _combine_owners(rows: DataFrame) -> DataFrame:
 
 def _with_better_vehicle(stored: DataFrame, offers: DataFrame) -> DataFrame:
     """Return updates, which add no copies, for the stored owners whose vehicle changes."""
-    offers = offers.selectExpr("order_id", "car_version order_version", "vehicle_name offered_name")
-    affected = keep_listed(stored, offers.select(*ORDER_KEY))
     return (
-        lookup(affected, offers, list(ORDER_KEY))
+        lookup(stored, offers.withColumnRenamed("vehicle_name", "offered_name"), ORDER_KEY)
         .where("NOT is_matched OR least(offered_name, vehicle_name) IS DISTINCT FROM vehicle_name")
-        .selectExpr(*OWNER_COLUMNS, "0L", "true", "offered_name")
+        .selectExpr(*OWNER_COLUMNS, "0L AS n_copies", "true AS is_matched", "offered_name")
     )

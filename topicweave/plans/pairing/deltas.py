@@ -8,18 +8,13 @@ from pyspark.sql import functions as F
 from topicweave.operators.consumers import saved_offsets
 from topicweave.operators.joins import lookup
 from topicweave.operators.ranges import PARTITION, mark_covered
-from topicweave.plans.pairing.sides import PAIR_ID, as_persons, as_salaries
+from topicweave.plans.pairing.sides import PAIR_ID, as_persons, as_salaries, join_by_name
 from topicweave.plans.records import JOINED_TOPICS, PERSON_TOPIC, SALARY_TOPIC
 from topicweave.sources.tables import read_table
 from topicweave.sources.topics import open_topics
 from topicweave.storage.versions import materialize
 
 
-def join_by_name(salaries: DataFrame, persons: DataFrame) -> DataFrame:
-    """Pair salaries and persons of equal names."""
-    return salaries.join(persons, F.expr("name = name_person"))
-
-
 def pairs_with_a_new_side(
     messages: DataFrame, join: Callable[[DataFrame, DataFrame], DataFrame] = join_by_name
 ) -> DataFrame:

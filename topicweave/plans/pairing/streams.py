@@ -6,17 +6,21 @@ from pyspark.sql import functions as F
 from topicweave.plans.pairing.sides import (
     NAMES,
     PAIR_ID,
+    as_persons,
+    as_salaries,
+    join_by_name,
     person_input,
     salary_input,
     table_input,
     topic_input,
 )
-from topicweave.plans.records import SALARY_TOPIC, text_records
+from topicweave.plans.records import PERSON_TOPIC, SALARY_TOPIC, text_records
 from topicweave.sources.topics import TopicSource, open_topics
 from topicweave.storage.folders import work_folder
 from topicweave.streaming.joins import JoinInput, join_streams, join_streams_where, with_shards
 from topicweave.streaming.outputs import append_to_table, store_and_show
 from topicweave.streaming.runner import Pace
+from topicweave.streaming.table_joins import append_pairs
 
 JOIN_BY_NAME = """
 SELECT s.amount, s.payee_name, p.age, p.id, p.name_person, p.version_number
@@ -61,9 +65,15 @@ def scheduled_stream_join(
     Runs that share `work_dir` go on where the last one stopped, and still match the messages that
     it saw. Each pair is appended once, marked with the `run_no` that found it. Returns all pairs.
     """
-    folder, source = work_folder(spark, work_dir, "pairs"), open_topics(spark, data_dir)
-    pairs = join_streams(salary_input(source), person_input(source), NAMES, folder)
-    return append_to_table(pairs.select(*PAIR_ID, "name", F.lit(run_no).alias("run_no")), folder)
+    source = open_topics(spark, data_dir)
+    salaries = as_salaries(source.stream([SALARY_TOPIC]))
+    persons = as_persons(source.stream([PERSON_TOPIC]))
+
+    def join(some_salaries: DataFrame, some_persons: DataFrame) -> DataFrame:
+        pairs = join_by_name(some_salaries, some_persons)
+        return pairs.select(*PAIR_ID, "name", F.lit(run_no).alias("run_no"))
+
+    return append_pairs(salaries, persons, join, work_dir)
 
 
 def sql_view_stream_join(

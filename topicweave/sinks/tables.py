@@ -11,6 +11,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from topicweave.operators.joins import keep_listed
 from topicweave.storage.versions import complete_versions, number_of, write_version
 
 
@@ -68,14 +69,19 @@ class MergeTable:
             self._snapshots.write(self.read(before=batch_id), batch_id)
         return self._changes.write(self._combine(rows), batch_id)
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """Return the table as it is, or as it was before a given batch."""
+    def read(self, before: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
+        """Return the table as it is, or as it was before a given batch.
+
+        `keys` holds distinct values of key columns. Other rows are dropped before any are combined.
+        """
         snapshots = self._snapshots.paths(before=before + 1)
         base = max(snapshots, default=0)
         paths = list(self._changes.paths(since=base, before=before).values())
         if snapshots:
             paths.append(snapshots[base])
         rows = _read(self._spark, self._schema, paths)
+        if keys is not None:
+            rows = keep_listed(rows, keys)
         return self._combine(rows) if len(paths) > 1 else rows
 
     def superseded_paths(self) -> list[str]:

@@ -1,0 +1,40 @@
+"""Joining two streams over all of their history, with that history kept in Parquet tables.
+
+This suits scheduled runs with large micro-batches. Each is an ordinary join, so it is several times
+faster per row than a state store, and adaptive execution splits whichever keys are hot at the time.
+In return every micro-batch scans the history, much as a new run would have to fetch a state store.
+For frequent small micro-batches, use `streaming.joins`.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from topicweave.sinks.tables import BatchTable
+from topicweave.streaming.outputs import for_each_batch_of_both
+
+
+def append_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    inner_join: Callable[[DataFrame, DataFrame], DataFrame],
+    folder: str,
+) -> DataFrame:
+    """Append each micro-batch's new pairs to a table in `folder`, and return the table.
+
+    New rows are stored before they are joined, so Spark knows their size. While they are few it
+    broadcasts them, and the history is not shuffled.
+    """
+    spark = left.sparkSession
+    lefts = BatchTable(spark, f"{folder}/left", left.schema)
+    rights = BatchTable(spark, f"{folder}/right", right.schema)
+    pairs = BatchTable(spark, f"{folder}/rows", inner_join(left, right).schema)
+
+    def handle(left_rows: DataFrame, right_rows: DataFrame, batch_id: int) -> None:
+        new_lefts, new_rights = lefts.write(left_rows, batch_id), rights.write(right_rows, batch_id)
+        of_new_lefts = inner_join(new_lefts, rights.read(before=batch_id + 1))
+        of_old_lefts = inner_join(lefts.read(before=batch_id), new_rights)
+        pairs.write(of_new_lefts.union(of_old_lefts), batch_id)
+
+    for_each_batch_of_both(left, right, folder, handle)
+    return pairs.read()

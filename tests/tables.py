@@ -1,6 +1,7 @@
 """Building small input tables. Every name and every corrupted payload here is made up for tests."""
 
 import itertools
+import os
 import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -91,7 +92,10 @@ def write_tables(folder, tables) -> str:
             path.mkdir(parents=True, exist_ok=True)
             rows = [dict(zip(columns, row, strict=True)) for row in tables.get(name, [])]
             table = pa.Table.from_pylist(rows, pa.schema(columns))
-            pq.write_table(table, path / f"part-{next(_file_numbers)}.parquet")
+            number = next(_file_numbers)
+            pq.write_table(table, path / f"part-{number}.parquet")
+            # A stream takes files in the order of their times, which must therefore differ.
+            os.utime(path / f"part-{number}.parquet", (NOON.timestamp() + number,) * 2)
     return str(folder)
 
 

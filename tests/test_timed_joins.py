@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_matches_sql, rows_of
 from tests.restarts import forget_last_commit
-from tests.tables import NOON, message, write_tables
+from tests.tables import NOON, message, odd_tables, write_tables
 from topicweave.functions.times import HOUR
 from topicweave.plans.definitions import definition_sql
 from topicweave.plans.pairing import timed
@@ -69,11 +69,14 @@ def test_salaries_wait_until_no_person_can_come_or_the_input_ends(spark, data_di
     assert final.count() == 4
 
 
-def test_the_end_of_input_waits_for_a_backlog_of_many_batches(spark, configure, tmp_path):
+@pytest.mark.parametrize("job", [timed.time_bounded_stream_join, timed.stream_join_with_timeouts])
+def test_a_disordered_backlog_may_take_many_batches(spark, configure, tmp_path, job):
+    rng = random.Random(2)
+    log = sorted(odd_tables()["topic_log"], key=lambda row: row[5] + rng.randrange(72) * HOUR)
+    for start in range(0, len(log), 650):
+        deliver(tmp_path, *log[start : start + 650])
     configure({MAX_FILES_SETTING: "1"})
-    deliver(tmp_path, salary(0, "ann", 0), salary(1, "cy", 0))
-    deliver(tmp_path, person(0, "ann", 1))
-    assert offsets(timed.stream_join_with_timeouts(spark, str(tmp_path))) == {(0, 0), (1, None)}
+    assert_matches_sql(job(spark, str(tmp_path)), definition_sql(job), str(tmp_path))
 
 
 def test_late_messages_are_set_aside_and_counted_across_batches(spark, data_dir, work_dir):

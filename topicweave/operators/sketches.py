@@ -1,7 +1,7 @@
 """Compact summaries that tasks build apart and then merge."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,6 +62,25 @@ def frequent_values(rows: DataFrame, keys: Sequence[str], value: str, share: flo
     )
 
 
+def size_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]
+) -> DataFrame:
+    """Return per key `n_values`, its non-null values, and the named quantiles of their byte sizes.
+
+    The summary is a histogram, which is exact and cheaper to build than a quantile sketch. It stays
+    small, as it has no more entries than the largest value has bytes.
+    """
+    sized = rows.where(F.isnotnull(value)).select(*keys, F.octet_length(value).alias("size"))
+    of_key = Window.partitionBy(*keys)
+    reached = F.sum("count").over(of_key.orderBy("size")) / F.sum("count").over(of_key)
+    histogram = sized.groupBy(*keys, "size").count().withColumn("reached", reached)
+    quantiles = [
+        F.min(F.when(F.col("reached") >= share, F.col("size"))).alias(name)
+        for name, share in shares.items()
+    ]
+    return histogram.groupBy(*keys).agg(F.sum("count").alias("n_values"), *quantiles)
+
+
 def estimate_join_size(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Return `n_left` and `n_right`, the rows with a non-null key, and `est_pairs` of their join.
 

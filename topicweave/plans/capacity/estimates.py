@@ -1,7 +1,6 @@
 """Sizing the join and its inputs from compact summaries."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topicweave.functions.times import utc_day
 from topicweave.operators import sketches
@@ -48,22 +47,11 @@ def approx_match_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_payload_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each topic's typical and extreme payload sizes, to set batch and fetch limits."""
-    messages = open_topics(spark, data_dir).read().where("msg_value IS NOT NULL")
-    size = F.octet_length("msg_value")
-    summary = messages.groupBy("topic").agg(
-        F.count("*").alias("n_payloads"),
-        F.percentile_approx(size, [0.5, 0.9, 0.99]).alias("quantiles"),
-        F.max(size).alias("max_bytes"),
-    )
-    return summary.selectExpr(
-        "topic",
-        "n_payloads",
-        "quantiles[0] AS p50_bytes",
-        "quantiles[1] AS p90_bytes",
-        "quantiles[2] AS p99_bytes",
-        "max_bytes",
-    )
+    """Report each topic's typical and extreme payload sizes, to set batch and fetch limits."""
+    shares = {"p50_bytes": 0.5, "p90_bytes": 0.9, "p99_bytes": 0.99, "max_bytes": 1.0}
+    messages = open_topics(spark, data_dir).read()
+    sizes = sketches.size_quantiles(messages, ["topic"], "msg_value", shares)
+    return sizes.withColumnRenamed("n_values", "n_payloads")
 
 
 def _named_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

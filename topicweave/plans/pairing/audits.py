@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicweave.functions.text import plain_form
-from topicweave.operators.joins import count_by_side, keep_listed
+from topicweave.operators.joins import keep_listed
 from topicweave.operators.ranges import MESSAGE_ID
 from topicweave.plans.records import JOINED_TOPICS, PERSON_TOPIC, SALARY_TOPIC, with_name
 from topicweave.sources.tables import read_table
@@ -33,15 +33,19 @@ def near_miss_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only distinct spellings are normalized and joined, however many rows carry them.
     """
-    names = count_by_side(
-        ["name"],
-        n_salaries=read_table(spark, data_dir, "salaries").selectExpr("payee_name AS name"),
-        n_persons=read_table(spark, data_dir, "persons").selectExpr("name_person AS name"),
+    salaries = read_table(spark, data_dir, "salaries")
+    persons = read_table(spark, data_dir, "persons").where("name_person IS NOT NULL")
+    known = persons.select("name_person").distinct()
+    unknown = (
+        salaries.groupBy("payee_name")
+        .agg(F.count("*").alias("n_salaries"))
+        .join(known, F.expr("payee_name = name_person"), "left_anti")
+    )
+    near_misses = (
+        unknown.withColumn("plain_name", plain_form("payee_name"))
+        .where("plain_name != ''")
+        .join(known.withColumn("plain_name", plain_form("name_person")), "plain_name")
     )
-    names = names.withColumn("plain_name", plain_form("name")).where("plain_name != ''")
-    payees = names.where("n_persons = 0").withColumnRenamed("name", "payee_name")
-    persons = names.where("n_persons > 0").selectExpr("name AS name_person", "plain_name")
-    near_misses = payees.join(persons, "plain_name")
     return near_misses.select("payee_name", "name_person", "plain_name", "n_salaries")
 
 

@@ -97,11 +97,17 @@ def declared_range_read(
 
 
 def replay_preview(spark: SparkSession, data_dir: str, *, size: int = 20) -> DataFrame:
-    """Show the requested messages with the lowest offsets, before replaying all of them."""
-    order = ["msg_offset", "topic", "partition_id"]
-    first = offset_range_read(spark, data_dir).drop("key_text").orderBy(*order).limit(size)
-    listed = first.agg(F.sort_array(F.collect_list(F.struct(*order, "value_text"))).alias("first"))
-    numbered = listed.selectExpr("posexplode(first)").selectExpr("pos + 1 AS row_no", "col.*")
+    """Show the requested messages with the lowest offsets, before replaying all of them.
+
+    They are picked by their offsets alone, and only then are their payloads fetched.
+    """
+    source, order = open_topics(spark, data_dir), ["msg_offset", "topic", "partition_id"]
+    requested = source.read_ranges(read_table(spark, data_dir, "offset_ranges"))
+    first = requested.select(*order).orderBy(*order).limit(size)
+    picked = first.selectExpr(*PARTITION, "msg_offset from_offset", "msg_offset + 1 until_offset")
+    fetched = text_records(source.read_ranges(picked))
+    listed = fetched.agg(F.sort_array(F.collect_list(F.struct(*order, "value_text"))).alias("head"))
+    numbered = listed.selectExpr("posexplode(head)").selectExpr("pos + 1 AS row_no", "col.*")
     return numbered.select("row_no", *MESSAGE_ID, "value_text")
 
 

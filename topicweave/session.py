@@ -34,9 +34,11 @@ def runs_locally(spark: SparkSession) -> bool:
 def shuffle_width(spark: SparkSession) -> int:
     """Return how many tasks a shuffle is worth spreading over.
 
-    That is the session's shuffle partition count, but on one machine no more than its cores.
+    That is the session's shuffle partition count, but on one machine no more than its cores. A
+    cluster that leaves the count at Spark's default gets at least two tasks per core.
     """
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    partitions = int(spark.conf.get(setting))
     if runs_locally(spark):
-        return min(partitions, spark.sparkContext.defaultParallelism)
-    return partitions
+        return min(partitions, cores)
+    return partitions if spark.conf.get(setting, None) else max(partitions, 2 * cores)

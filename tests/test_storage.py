@@ -47,20 +47,22 @@ def test_a_failed_write_leaves_the_earlier_version_current(spark, work_dir):
     assert spark.read.parquet(current_version(spark, work_dir)).count() == 3
 
 
-def test_merge_table_counts_retried_batches_once_across_snapshots(spark, work_dir):
+def test_merge_table_counts_retried_batches_once_across_folds(spark, work_dir):
     def add_up(rows):
         return rows.groupBy("name").agg(F.sum("total").alias("total"))
 
-    table = MergeTable(spark, work_dir, TOTALS, add_up, compact_every=2)
+    table = MergeTable(spark, work_dir, TOTALS, add_up, fan_in=2)
     assert table.read().isEmpty()
-    for batch_id in (0, 1, 1, 2, 2, 3, 4):
+    for batch_id in (0, 1, 1, 2, 3, 4, 4, 5, 6):
         table.merge(records_table(spark, [("ann", 10**batch_id), (None, 1)], TOTALS), batch_id)
 
-    assert rows_of(table.read()) == {("ann", 11111): 1, (None, 5): 1}
+    assert rows_of(table.read()) == {("ann", 1111111): 1, (None, 7): 1}
     assert rows_of(table.read(before=3)) == {("ann", 111): 1, (None, 3): 1}
+    nameless = records_table(spark, [(None,)], "name STRING")
+    assert rows_of(table.read(keys=nameless)) == {(None, 7): 1}
     in_use = {Path(file).parent for file in table.read().inputFiles()}
-    superseded = set(map(Path, table.superseded_paths()))
-    assert (len(in_use), len(superseded), len(in_use | superseded)) == (2, 5, 7)
+    superseded = {Path(f"file:{path}") for path in table.superseded_paths()}
+    assert (len(in_use), len(superseded), len(in_use | superseded)) == (3, 7, 10)
 
 
 def test_archive_is_laid_out_by_topic_and_utc_day(spark, data_dir, work_dir):

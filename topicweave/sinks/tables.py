@@ -39,12 +39,14 @@ class BatchTable:
 
 
 class MergeTable:
-    """A keyed table that takes inserts and updates at a cost that follows their size, not its own.
+    """A keyed table that takes inserts and updates without being rewritten for each batch.
 
     `combine` reduces rows to what the table keeps for each key. It must return the columns it is
     given, and give the same result however its input is ordered or reduced in parts, as sums and
-    maxima do. A batch stores only its own combined rows, and reading combines those with the last
-    snapshot. Every `compact_every` batches they are folded into a new snapshot.
+    maxima do. A batch stores only its own combined rows, and reading combines what is stored.
+
+    To keep reads short, every `fan_in` batches are folded into one, every `fan_in` such folds into
+    one again, and so on. A row is thus rewritten once per level, however large the table is.
     """
 
     def __init__(
@@ -53,20 +55,23 @@ class MergeTable:
         folder: str,
         schema: StructType | str,
         combine: Callable[[DataFrame], DataFrame],
-        compact_every: int = 32,
+        fan_in: int = 16,
     ):
+        if fan_in < 2:
+            raise ValueError(f"a fold must take at least two parts, not {fan_in}")
         self._spark = spark
         self._schema = schema
         self._combine = combine
-        self._compact_every = compact_every
+        self._fan_in = fan_in
         self._changes = BatchTable(spark, f"{folder}/changes", schema)
-        # Snapshot n holds the batches before n, which Spark will not deliver again.
-        self._snapshots = BatchTable(spark, f"{folder}/snapshots", schema)
+        # Fold n holds the batches just before n, which Spark will not deliver again.
+        self._folds = BatchTable(spark, f"{folder}/folds", schema)
 
     def merge(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Insert the batch's new keys and update the others. Returns the batch's combined rows."""
-        if batch_id > 0 and batch_id % self._compact_every == 0:
-            self._snapshots.write(self.read(before=batch_id), batch_id)
+        if (span := self._fold_span(batch_id)) > 1:
+            parts = self._paths_in_use(since=batch_id - span, before=batch_id)
+            self._folds.write(self._combine(_read(self._spark, self._schema, parts)), batch_id)
         return self._changes.write(self._combine(rows), batch_id)
 
     def read(self, before: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
@@ -74,21 +79,36 @@ class MergeTable:
 
         `keys` holds distinct values of key columns. Other rows are dropped before any are combined.
         """
-        snapshots = self._snapshots.paths(before=before + 1)
-        base = max(snapshots, default=0)
-        paths = list(self._changes.paths(since=base, before=before).values())
-        if snapshots:
-            paths.append(snapshots[base])
-        rows = _read(self._spark, self._schema, paths)
+        parts = self._paths_in_use(before=before)
+        rows = _read(self._spark, self._schema, parts)
         if keys is not None:
             rows = keep_listed(rows, keys)
-        return self._combine(rows) if len(paths) > 1 else rows
+        return self._combine(rows) if len(parts) > 1 else rows
 
     def superseded_paths(self) -> list[str]:
-        """List the folders that the newest snapshot has replaced, for a retention job to drop."""
-        base = max(self._snapshots.paths(), default=0)
-        tables = (self._snapshots, self._changes)
-        return [path for table in tables for path in table.paths(before=base).values()]
+        """List the folders that folds have replaced, for a retention job to drop."""
+        stored = {*self._changes.paths().values(), *self._folds.paths().values()}
+        return sorted(stored.difference(self._paths_in_use()))
+
+    def _fold_span(self, batch_id: int) -> int:
+        """Return how many batches fold `batch_id` holds: the greatest power of `fan_in` in it."""
+        span = 1
+        while batch_id > 0 and batch_id % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        return span
+
+    def _paths_in_use(self, since: int = 0, before: float = math.inf) -> list[str]:
+        """Cover the batches in [since, before) from the end, with a fold wherever there is one."""
+        changes, folds = self._changes.paths(), self._folds.paths()
+        end, parts = min(before, max(changes, default=-1) + 1), []
+        while end > since:
+            if end in folds:
+                parts.append(folds[end])
+                end -= self._fold_span(end)
+            else:
+                end -= 1
+                parts.append(changes[end])
+        return parts
 
 
 def _read(spark: SparkSession, schema: StructType | str, paths: Collection[str]) -> DataFrame:

@@ -6,15 +6,20 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, rows_of, sql_rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.tables import NOON, message, odd_tables, write_tables
+from topicweave.plans.definitions import definition_sql
 from topicweave.plans.people.versions import person_upsert
 from topicweave.plans.replay.consumers import consumer_resume_read
 from topicweave.plans.replay.reads import archive_repair
-from topicweave.plans.topics.ingest import payload_quarantine, topic_archive_ingest
+from topicweave.plans.topics.ingest import (
+    payload_quarantine,
+    topic_archive_ingest,
+    topic_state_upsert,
+)
 from topicweave.plans.topics.typed_records import record_text_dump
 from topicweave.sinks.tables import BatchTable, MergeTable
-from topicweave.sources.tables import SCHEMAS, records_table
+from topicweave.sources.tables import SCHEMAS, read_table, records_table
 from topicweave.storage import folders
 from topicweave.storage.versions import current_version, new_version, write_version
 
@@ -70,7 +75,15 @@ def test_archive_is_laid_out_by_topic_and_utc_day(spark, data_dir, work_dir):
     write_tables(data_dir, {"topic_log": log})
     archive = topic_archive_ingest(spark, data_dir, work_dir=work_dir)
     assert set(rows_of(archive.drop("msg_date"))) == set(log)
-    assert Path(work_dir, "rows", "topic=test", "msg_date=2024-03-04").is_dir()
+    assert Path(work_dir, "topic_log.parquet", "topic=test", "msg_date=2024-03-04").is_dir()
+
+
+def test_an_archive_serves_as_the_log_of_other_jobs(spark, small_dir, work_dir):
+    topic_archive_ingest(spark, small_dir, work_dir=work_dir)
+    archived = read_table(spark, work_dir, "topic_log")
+    assert_same_rows(rows_of(archived), sql_rows("FROM topic_log", small_dir))
+    state = topic_state_upsert(spark, work_dir)
+    assert_matches_sql(state, definition_sql(topic_state_upsert), small_dir)
 
 
 def test_texts_go_to_a_folder_per_kind(spark, odd_dir, work_dir):

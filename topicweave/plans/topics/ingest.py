@@ -19,6 +19,7 @@ from topicweave.operators.dedup import keep_highest
 from topicweave.operators.ranges import MESSAGE_ID, PARTITION
 from topicweave.plans.records import JOINED_TOPICS, text_records, with_name
 from topicweave.sinks.tables import BatchTable
+from topicweave.sources.tables import table_path
 from topicweave.sources.topics import open_topics
 from topicweave.storage.folders import work_folder
 from topicweave.streaming.outputs import append_to_table, for_each_batch, merge_into_table
@@ -41,12 +42,14 @@ def topic_archive_ingest(
     """Land every message unchanged and exactly once in a table laid out by topic and UTC day.
 
     Each micro-batch is rebalanced, so a quiet topic's day gets one file and a busy one's is split.
+    The table is the work folder's `topic_log`, so other jobs can take that folder as `data_dir`.
     """
-    layout = ["topic", "msg_date"]
+    folder, layout = work_folder(spark, work_dir, "archive"), ["topic", "msg_date"]
     messages = open_topics(spark, data_dir).stream().withColumn("msg_date", utc_day("msg_ts"))
     archive = append_to_table(
         messages.hint("rebalance", *layout),
-        work_folder(spark, work_dir, "archive"),
+        folder,
+        path=table_path(folder, "topic_log"),
         partition_by=layout,
         pace=Pace(interval, follow_seconds),
     )

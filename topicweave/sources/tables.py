@@ -7,8 +7,9 @@ import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from topicweave.session import shuffle_width
@@ -39,14 +40,19 @@ MAX_FILES_SETTING = "spark.topicweave.maxFilesPerBatch"
 _SLICE_BYTES = 2 << 20
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Return where a table lies."""
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a batch under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_table_path(data_dir, name))
+    return _load(spark.read, table_path(data_dir, name), name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream: first the rows it holds, then those of files added later."""
-    return _stream_files(spark, _table_path(data_dir, name), SCHEMAS[name])
+    return _stream_files(spark, table_path(data_dir, name), name)
 
 
 def stream_table_in_batches(
@@ -57,11 +63,11 @@ def stream_table_in_batches(
     Progress is then saved on the way through a backlog. A file stream never divides a file, so a
     table that is one file is first cut into slices under `folder`. A folder is streamed in place.
     """
-    path = _table_path(data_dir, name)
+    path = table_path(data_dir, name)
     if folders.is_file(spark, path):
-        path = _slice_file(spark, path, SCHEMAS[name], f"{folder}/{name}_slices", batches)
+        path = _slice_file(spark, path, name, f"{folder}/{name}_slices", batches)
     files_per_batch = max(1, folders.count_files(spark, path) // batches)
-    return _stream_files(spark, path, SCHEMAS[name], files_per_batch)
+    return _stream_files(spark, path, name, files_per_batch)
 
 
 def records_table(
@@ -76,30 +82,32 @@ def records_table(
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(struct)), struct)
 
 
-def _table_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def _load(reader: DataFrameReader | DataStreamReader, path: str, name: str) -> DataFrame:
+    """Return the declared columns in their order, which a partitioned folder would change."""
+    declared = [column.split()[0] for column in SCHEMAS[name].split(",")]
+    return reader.schema(SCHEMAS[name]).parquet(path).selectExpr(*declared)
 
 
 def _stream_files(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     # By default Spark skips new files whose modification time is a week behind the newest.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if limit := spark.conf.get(MAX_FILES_SETTING, None) or files_per_batch:
         reader = reader.option("maxFilesPerTrigger", limit)
     if folders.is_file(spark, path):
         # A file stream accepts a folder or a pattern, so name the file by a pattern.
         parent, _, file_name = path.rpartition("/")
         path = f"{parent}/{{{file_name}}}"
-    return reader.parquet(path)
+    return _load(reader, path, name)
 
 
-def _slice_file(spark: SparkSession, path: str, schema: str, folder: str, batches: int) -> str:
+def _slice_file(spark: SparkSession, path: str, name: str, folder: str, batches: int) -> str:
     if sliced := current_version(spark, folder):
         return sliced
     batch_bytes = folders.size_in_bytes(spark, path) / batches
     files_per_batch = min(math.ceil(batch_bytes / _SLICE_BYTES), shuffle_width(spark))
-    rows = spark.read.schema(schema).parquet(path)
+    rows = _load(spark.read, path, name)
     rows_per_file = math.ceil(rows.count() / (batches * files_per_batch))
     with new_version(spark, folder) as sliced:
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(sliced)

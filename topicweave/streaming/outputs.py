@@ -56,10 +56,15 @@ def for_each_batch_of_both(
 
 
 def append_to_table(
-    stream: DataFrame, folder: str, partition_by: Sequence[str] = (), pace: Pace | None = None
+    stream: DataFrame,
+    folder: str,
+    *,
+    path: str | None = None,
+    partition_by: Sequence[str] = (),
+    pace: Pace | None = None,
 ) -> DataFrame:
-    """Append a stream to the Parquet table `<folder>/rows`, and return the table."""
-    spark, path = stream.sparkSession, f"{folder}/rows"
+    """Append a stream to the Parquet table at `path` or `<folder>/rows`, and return the table."""
+    spark, path = stream.sparkSession, path or f"{folder}/rows"
     writer = stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
     run_streams(spark, {folder: writer}, pace)
     return spark.read.schema(stream.schema).parquet(path).select(*stream.columns)

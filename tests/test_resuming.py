@@ -3,6 +3,7 @@
 import pytest
 
 from tests.compare import assert_matches_sql, rows_of
+from tests.parallel import cases_in_parallel
 from tests.restarts import committed_batches, forget_last_commit
 from tests.tables import message, odd_tables, write_tables
 from topicweave.plans.catalog import find_jobs
@@ -34,15 +35,28 @@ STREAMED_TABLES = {
 }
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_job_resumes_after_a_crash(spark, data_dir, work_dir, name):
-    job, tables, streamed = find_jobs()[name], odd_tables(seed=1), STREAMED_TABLES[name]
-    write_tables(data_dir, tables | {table: tables[table][::2] for table in streamed})
-    job(spark, data_dir, work_dir=work_dir)
+@pytest.fixture(scope="module")
+def crashes(request, spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("crashes")
 
-    forget_last_commit(work_dir)
-    write_tables(data_dir, {table: tables[table][1::2] for table in streamed})
-    assert_matches_sql(job(spark, data_dir, work_dir=work_dir), definition_sql(job), data_dir)
+    def crash_and_resume(session, name):
+        job, tables, streamed = find_jobs()[name], odd_tables(seed=1), STREAMED_TABLES[name]
+        data_dir, work_dir = f"{root}/{name}/data", f"{root}/{name}/work"
+        write_tables(data_dir, tables | {table: tables[table][::2] for table in streamed})
+        job(session, data_dir, work_dir=work_dir)
+
+        forget_last_commit(work_dir)
+        write_tables(data_dir, {table: tables[table][1::2] for table in streamed})
+        resumed = job(session, data_dir, work_dir=work_dir)
+        assert_matches_sql(resumed, definition_sql(job), data_dir)
+
+    with cases_in_parallel(request, spark, test_job_survives_a_crash, crash_and_resume) as runs:
+        yield runs
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_job_survives_a_crash(request, crashes, name):
+    crashes[request.node.nodeid].result()
 
 
 def test_a_table_in_one_file_still_takes_several_batches(spark, small_dir, work_dir):

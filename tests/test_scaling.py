@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, rows_of
-from tests.tables import message, write_tables
+from tests.tables import message, odd_tables, write_tables
 from topicweave.operators.skew import find_hot_keys, with_left_shards, with_right_shards
 from topicweave.plans.catalog import find_jobs
 from topicweave.plans.definitions import definition_sql
@@ -134,13 +134,20 @@ def test_listed_ranges_reach_the_scan(spark, configure, small_dir, capsys):
     assert "Exchange" not in plan
 
 
-def test_a_table_of_ranges_is_broadcast_only_while_it_is_small(spark, configure, odd_dir, capsys):
-    job = JOBS["offset_range_read"]
-    assert "Exchange hashpartitioning" not in final_plan(job(spark, odd_dir), capsys)
+@pytest.mark.parametrize(("copies", "by_stretch"), [(1, False), (5, True)])
+def test_a_table_of_ranges_is_broadcast_only_while_it_is_small(
+    spark, configure, data_dir, capsys, copies, by_stretch
+):
+    job, tables = JOBS["offset_range_read"], odd_tables()
+    write_tables(data_dir, tables | {"offset_ranges": tables["offset_ranges"] * copies})
+    plan = final_plan(job(spark, data_dir), capsys)
+    assert "Exchange hashpartitioning" not in plan
+    assert ("shiftright(msg_offset" in plan) == by_stretch
+
     configure({"spark.sql.autoBroadcastJoinThreshold": "100"})
-    result = job(spark, odd_dir)
+    result = job(spark, data_dir)
     assert "Broadcast" not in final_plan(result, capsys)
-    assert_matches_sql(result, definition_sql(job), odd_dir)
+    assert_matches_sql(result, definition_sql(job), data_dir)
 
 
 def test_shards_even_out_a_hot_key_and_copy_only_its_partners(spark):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from topicweave.operators.dedup import keep_highest
 from topicweave.operators.joins import lookup
 from topicweave.operators.offsets import count_below, extents
-from topicweave.operators.ranges import PARTITION, OffsetRange, non_empty
+from topicweave.operators.ranges import MAX_FILTER_TOPICS, PARTITION, OffsetRange, non_empty
 from topicweave.operators.running import block_of, with_preceding
 from topicweave.storage.versions import materialize
 
@@ -22,6 +22,12 @@ def saved_offsets(batches: DataFrame) -> DataFrame:
     return keep_highest(ends, GROUP_PARTITION, by=["batch_ts", "saved_offset"])
 
 
+def followed_topics(saved: DataFrame) -> list[str] | None:
+    """List the topics that the groups follow, to read only those. None stands for all topics."""
+    topics = saved.select("topic").distinct().take(MAX_FILTER_TOPICS + 1)
+    return [row.topic for row in topics] if 0 < len(topics) <= MAX_FILTER_TOPICS else None
+
+
 def unread_messages(log: DataFrame, saved: DataFrame) -> DataFrame:
     """Pair each group with the messages of its topics from its saved offsets on.
 

@@ -16,11 +16,11 @@ from topicweave.storage.versions import materialize
 PARTITION = ("topic", "partition_id")
 MESSAGE_ID = (*PARTITION, "msg_offset")
 
-# Up to this many ranges or topics are written out as a filter, which lets Parquet skip data.
-_MAX_FILTER_RANGES = 64
-_MAX_FILTER_TOPICS = 200
+# A filter of some thirty ranges generates a method too long for the JVM to compile.
+_MAX_FILTER_RANGES = 8
+MAX_FILTER_TOPICS = 200
 
-# More ranges are cut into stretches of 1,024 offsets; a message is compared only within its own.
+_MAX_RANGES_PER_PARTITION = 32
 _STRETCH_BITS = 10
 
 
@@ -38,12 +38,6 @@ def non_empty(ranges: DataFrame) -> DataFrame:
     return ranges.where("from_offset < until_offset")
 
 
-def few_topics(rows: DataFrame) -> list[str] | None:
-    """List the topics that rows name, to read only those. None stands for too many, or none."""
-    topics = rows.select("topic").distinct().take(_MAX_FILTER_TOPICS + 1)
-    return [row.topic for row in topics] if 0 < len(topics) <= _MAX_FILTER_TOPICS else None
-
-
 def merge_ranges(ranges: DataFrame, count_as: str) -> DataFrame:
     """Merge ranges that overlap or touch, and count the members of each merged range."""
     starts = (
@@ -65,19 +59,30 @@ def merge_ranges(ranges: DataFrame, count_as: str) -> DataFrame:
 
 
 def keep_covered(log: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Keep, once each, the messages that any of the ranges covers."""
+    """Keep, once each, the messages that any of the ranges covers.
+
+    A handful of ranges become a filter, which lets Parquet skip data. While no partition has many,
+    a message is compared with all ranges of its partition. Beyond that, ranges are cut into
+    stretches of 1,024 offsets, and a message is compared only within its own stretch.
+    """
     ranges = non_empty(ranges).select(*OffsetRange._fields).dropna()
     first_ranges = ranges.take(_MAX_FILTER_RANGES + 1)
     if len(first_ranges) <= _MAX_FILTER_RANGES:
         return log.where(_any_covers(first_ranges))
-    if topics := few_topics(ranges):
-        log = log.where(F.col("topic").isin(topics))
-    return log.join(_pieces(log, ranges), _piece_covers(), "left_semi")
+
+    topics = _topic_spans(ranges).take(MAX_FILTER_TOPICS + 1)
+    if len(topics) <= MAX_FILTER_TOPICS:
+        names, starts, ends, most_ranges = zip(*topics, strict=True)
+        within_span = F.col("msg_offset").between(min(starts), max(ends) - 1)
+        log = log.where(F.col("topic").isin(*names) & within_span)
+        if max(most_ranges) <= _MAX_RANGES_PER_PARTITION:
+            return log.join(_as_pieces(ranges, "until_offset - 1"), _covers(), "left_semi")
+    return log.join(_pieces(log, ranges), [_covers(), _same_stretch()], "left_semi")
 
 
 def mark_covered(log: DataFrame, ranges: DataFrame, flag: str) -> DataFrame:
     """Add a column `flag` that tells whether any of the ranges covers the message."""
-    marked = log.join(_pieces(log, non_empty(ranges)), _piece_covers(), "left")
+    marked = log.join(_pieces(log, non_empty(ranges)), [_covers(), _same_stretch()], "left")
     return marked.select(*log.columns, F.isnotnull("_first").alias(flag))
 
 
@@ -102,6 +107,13 @@ def _any_covers(ranges: Iterable[OffsetRange]) -> Column:
     return F.expr(" OR ".join(tests) or "false")
 
 
+def _topic_spans(ranges: DataFrame) -> DataFrame:
+    """Return each topic, its lowest start, its highest end and the most ranges of one partition."""
+    span = F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset")
+    partitions = ranges.groupBy(*PARTITION).agg(*span, F.count("*").alias("n_ranges"))
+    return partitions.groupBy("topic").agg(*span, F.max("n_ranges"))
+
+
 def _pieces(log: DataFrame, ranges: DataFrame) -> DataFrame:
     """Cut what the ranges cover into pieces that neither overlap nor leave their stretch.
 
@@ -124,18 +136,22 @@ def _pieces(log: DataFrame, ranges: DataFrame) -> DataFrame:
         f"IF(from_offset & {low_bits} = 0, from_offset, greatest(from_offset, reach)) from_offset",
         "greatest(until_offset, reach) AS until_offset",
     )
-    pieces = non_empty(added).selectExpr(
-        "topic AS _topic",
-        "partition_id AS _partition_id",
-        "from_offset AS _first",
-        "least(until_offset - 1, stretch_last) AS _last",
-    )
+    pieces = _as_pieces(non_empty(added), last="least(until_offset - 1, stretch_last)")
     return materialize(pieces.where("_first <= _last"), "range-pieces")
 
 
-def _piece_covers() -> Column:
+def _as_pieces(ranges: DataFrame, last: str) -> DataFrame:
+    """Give ranges an inclusive end, and column names that differ from the log's."""
+    named = ranges.selectExpr(*PARTITION, "from_offset", last)
+    return named.toDF("_topic", "_partition_id", "_first", "_last")
+
+
+def _covers() -> Column:
     return F.expr(
         "topic = _topic AND partition_id = _partition_id"
-        f" AND shiftright(msg_offset, {_STRETCH_BITS}) = shiftright(_first, {_STRETCH_BITS})"
         " AND msg_offset >= _first AND msg_offset <= _last"
     )
+
+
+def _same_stretch() -> Column:
+    return F.shiftright("msg_offset", _STRETCH_BITS) == F.shiftright("_first", _STRETCH_BITS)

@@ -8,13 +8,14 @@ from topicweave.operators.consumers import (
     GROUP_PARTITION,
     audit_deliveries,
     find_skipped_ranges,
+    followed_topics,
     measure_lag,
     saved_offsets,
     unread_messages,
 )
 from topicweave.operators.joins import lookup
 from topicweave.operators.offsets import extents
-from topicweave.operators.ranges import MESSAGE_ID, OffsetRange, few_topics
+from topicweave.operators.ranges import MESSAGE_ID, OffsetRange
 from topicweave.sinks.tables import BatchTable
 from topicweave.sources.tables import SCHEMAS, read_table
 from topicweave.sources.topics import open_topics
@@ -55,7 +56,7 @@ def consumer_resume_read(
         f"{folder}/starts",
         lambda: saved_offsets(read_table(spark, data_dir, "consumer_batches")),
     )
-    messages = open_topics(spark, data_dir).stream(few_topics(saved))
+    messages = open_topics(spark, data_dir).stream(followed_topics(saved))
     unread = unread_messages(messages, saved).select(
         "consumer_group", *MESSAGE_ID, decode_utf8("msg_value").alias("value_text")
     )

@@ -22,6 +22,7 @@ from topicweave.sinks.tables import BatchTable
 from topicweave.sources.tables import SCHEMAS, read_table, records_table
 from topicweave.sources.topics import TopicSource, open_topics
 from topicweave.storage.folders import work_folder
+from topicweave.storage.versions import materialize
 from topicweave.streaming.outputs import for_each_batch, show_rows
 
 # The first hundred offsets of one partition of each joined topic.
@@ -105,7 +106,7 @@ def replay_preview(spark: SparkSession, data_dir: str, *, size: int = 20) -> Dat
     requested = source.read_ranges(read_table(spark, data_dir, "offset_ranges"))
     first = requested.select(*order).orderBy(*order).limit(size)
     picked = first.selectExpr(*PARTITION, "msg_offset from_offset", "msg_offset + 1 until_offset")
-    fetched = text_records(source.read_ranges(picked))
+    fetched = text_records(source.read_ranges(materialize(picked, "preview-ranges")))
     listed = fetched.agg(F.sort_array(F.collect_list(F.struct(*order, "value_text"))).alias("head"))
     numbered = listed.selectExpr("posexplode(head)").selectExpr("pos + 1 AS row_no", "col.*")
     return numbered.select("row_no", *MESSAGE_ID, "value_text")

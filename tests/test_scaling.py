@@ -160,3 +160,9 @@ def test_shards_even_out_a_hot_key_and_copy_only_its_partners(spark):
     assert shards.agg(F.max("count")).first()[0] < 90_000 / shuffle_width(spark) / 4
     copies = with_right_shards(right, "key", "id", hot_keys).select(F.explode("shards"))
     assert copies.count() == 999 + hot.left_ways
+
+
+def test_left_rows_are_not_copied_for_null_keys_on_the_right(spark):
+    nulls = spark.range(5000).selectExpr("string(NULL) AS key")
+    [hot] = find_hot_keys(nulls, nulls).collect()
+    assert hot.left_ways > 1 and hot.right_ways == 1

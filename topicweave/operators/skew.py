@@ -23,8 +23,9 @@ def find_hot_keys(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
     so there are fewer hot keys than shards, however large the inputs are. The shares are estimated
     from a sample; they decide only where rows meet, never whether they do.
     """
-    keys = left_keys.select(F.xxhash64("*").alias("key_hash"), F.lit(True).alias("is_left")).union(
-        right_keys.select(F.xxhash64("*"), F.lit(False))
+    # Right rows with a null key count for neither side, so no left row is copied for their sake.
+    keys = left_keys.selectExpr("xxhash64(*) AS key_hash", "true AS is_left").union(
+        right_keys.selectExpr("xxhash64(*)", "IF(isnull(*), NULL, false)")
     )
     n_shards = _SHARDS_PER_TASK * shuffle_width(keys.sparkSession)
     rows_per_shard = max(keys.count() / n_shards, _MIN_ROWS_PER_SHARD)

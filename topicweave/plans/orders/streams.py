@@ -16,7 +16,8 @@ from topicweave.sources.tables import SCHEMAS, read_table, stream_table, stream_
 from topicweave.storage.folders import work_folder
 from topicweave.storage.versions import write_once
 from topicweave.streaming.dedup import append_first_per_key
-from topicweave.streaming.outputs import append_to_table, for_each_batch_of_both
+from topicweave.streaming.outputs import append_to_table, for_each_batch
+from topicweave.streaming.tandem import in_tandem, left_rows, right_rows
 
 _LOOKUP_SCHEMA = f"{SCHEMAS['owners']}, n_copies BIGINT, is_matched BOOLEAN, vehicle_name STRING"
 
@@ -56,8 +57,8 @@ def owner_vehicle_lookup_upsert(
     vehicles = MergeTable(spark, f"{folder}/vehicles", SCHEMAS["vehicles"], one_vehicle_per_key)
     owners = MergeTable(spark, f"{folder}/rows", _LOOKUP_SCHEMA, _combine_owners)
 
-    def upsert(new_owners: DataFrame, new_vehicles: DataFrame, batch_id: int) -> None:
-        offers = vehicles.merge(new_vehicles, batch_id)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        new_owners, offers = left_rows(batch), vehicles.merge(right_rows(batch), batch_id)
         wanted = new_owners.select(*ORDER_KEY).toDF(*VEHICLE_KEY).distinct()
         inserts = with_vehicle(
             new_owners.selectExpr("*", "1L AS n_copies"), vehicles.read(batch_id + 1, keys=wanted)
@@ -65,12 +66,11 @@ def owner_vehicle_lookup_upsert(
         affected = owners.read(batch_id, keys=offers.select(*VEHICLE_KEY).toDF(*ORDER_KEY))
         owners.merge(inserts.union(_with_better_vehicle(affected, offers)), batch_id)
 
-    for_each_batch_of_both(
+    both = in_tandem(
         stream_table_in_batches(spark, data_dir, "owners", folder),
         stream_table_in_batches(spark, data_dir, "vehicles", folder),
-        folder,
-        upsert,
     )
+    for_each_batch(both, folder, upsert)
     return owners.read()
 
 

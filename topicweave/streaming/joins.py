@@ -21,8 +21,9 @@ SHARD_COLUMNS = ("_left_shard", "_left_copies", "_right_shard", "_right_copies")
 class JoinInput:
     """One input of a stream join.
 
-    `backlog` is a batch of the rows that `stream` starts with. `position` names a column, such as
-    an offset, that varies among the rows of a key and is the same whenever a row is read again.
+    `backlog` is a batch that shows which keys are hot, usually the rows that `stream` starts with.
+    `position` names a column, such as an offset, that varies among the rows of a key and is the
+    same whenever a row is read again.
     """
 
     stream: DataFrame

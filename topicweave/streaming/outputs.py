@@ -35,26 +35,6 @@ def for_each_batch(
     return run_streams(stream.sparkSession, {folder: writer})[0]
 
 
-def for_each_batch_of_both(
-    first: DataFrame,
-    second: DataFrame,
-    folder: str,
-    handle: Callable[[DataFrame, DataFrame, int], object],
-) -> None:
-    """Call `handle(first_rows, second_rows, batch_id)` for two streams that advance together."""
-
-    def part(rows: DataFrame, name: str) -> DataFrame:
-        return rows.where(f"{name} IS NOT NULL").select(f"{name}.*")
-
-    def handle_both(rows: DataFrame, batch_id: int) -> None:
-        handle(part(rows, "first"), part(rows, "second"), batch_id)
-
-    both = first.selectExpr("struct(*) AS first").unionByName(
-        second.selectExpr("struct(*) AS second"), allowMissingColumns=True
-    )
-    for_each_batch(both, folder, handle_both)
-
-
 def append_to_table(
     stream: DataFrame,
     folder: str,

@@ -11,7 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from topicweave.sinks.tables import BatchTable
-from topicweave.streaming.outputs import for_each_batch_of_both
+from topicweave.streaming.outputs import for_each_batch
+from topicweave.streaming.tandem import in_tandem, left_rows, right_rows
 
 
 def append_pairs(
@@ -25,16 +26,15 @@ def append_pairs(
     New rows are stored before they are joined, so Spark knows their size. While they are few it
     broadcasts them, and the history is not shuffled.
     """
-    spark = left.sparkSession
-    lefts = BatchTable(spark, f"{folder}/left", left.schema)
-    rights = BatchTable(spark, f"{folder}/right", right.schema)
+    spark, both = left.sparkSession, in_tandem(left, right)
+    history = BatchTable(spark, f"{folder}/history", both.schema)
     pairs = BatchTable(spark, f"{folder}/rows", inner_join(left, right).schema)
 
-    def handle(left_rows: DataFrame, right_rows: DataFrame, batch_id: int) -> None:
-        new_lefts, new_rights = lefts.write(left_rows, batch_id), rights.write(right_rows, batch_id)
-        of_new_lefts = inner_join(new_lefts, rights.read(before=batch_id + 1))
-        of_old_lefts = inner_join(lefts.read(before=batch_id), new_rights)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        old, new = history.read(before=batch_id), history.write(batch, batch_id)
+        of_new_lefts = inner_join(left_rows(new), right_rows(old.union(new)))
+        of_old_lefts = inner_join(left_rows(old), right_rows(new))
         pairs.write(of_new_lefts.union(of_old_lefts), batch_id)
 
-    for_each_batch_of_both(left, right, folder, handle)
+    for_each_batch(both, folder, handle)
     return pairs.read()

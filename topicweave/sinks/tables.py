@@ -82,7 +82,9 @@ class MergeTable:
         parts = self._paths_in_use(before=before)
         rows = _read(self._spark, self._schema, parts)
         if keys is not None:
-            rows = keep_listed(rows, keys)
+            # Even one part is combined, or a later join would inherit this one's partitioning, and
+            # Spark could split a hot key in neither.
+            return self._combine(keep_listed(rows, keys))
         return self._combine(rows) if len(parts) > 1 else rows
 
     def superseded_paths(self) -> list[str]:

@@ -9,6 +9,7 @@ from topicweave import cli
 from topicweave.operators.ranges import OffsetRange
 from topicweave.plans.definitions import definition_sql
 from topicweave.plans.orders.lookups import owner_vehicle_lookup
+from topicweave.sinks.lines import print_line
 
 
 def parse(command):
@@ -34,6 +35,7 @@ def test_job_arguments_become_typed_options():
     assert options.input_ends is False
     assert parse("declared_range_read --ranges a.b:1:5:9").ranges == [OffsetRange("a.b", 1, 5, 9)]
     assert parse("two_topic_tail --topics a b --follow-seconds inf").topics == ["a", "b"]
+    assert parse("topic_tail --output print").output is print_line
 
 
 @pytest.mark.parametrize(

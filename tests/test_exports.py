@@ -128,3 +128,12 @@ def test_compaction_keeps_committed_rows_in_fewer_files(spark, small_dir, tmp_pa
         current = spark.read.parquet(current_version(spark, work_dir))
         assert current.inputFiles() == compacted.inputFiles()
         assert_same_rows(rows_of(compacted), rows_of(exported))
+
+
+def test_a_compaction_that_loses_rows_is_not_published(spark, pair, tmp_path, monkeypatch):
+    folder, warehouse, write = str(tmp_path / "export"), str(tmp_path / "warehouse"), Export.write
+    Export(AVRO, SCHEMA).write(pair.union(pair), f"{folder}/rows")
+    monkeypatch.setattr(Export, "write", lambda self, rows, path: write(self, rows.limit(1), path))
+    with pytest.raises(RuntimeError, match="holds 2 rows"):
+        exports.warehouse_compaction(spark, folder, work_dir=warehouse)
+    assert current_version(spark, warehouse) is None

@@ -8,7 +8,11 @@ from tests.restarts import committed_batches, forget_last_commit
 from tests.tables import message, odd_tables, write_tables
 from topicweave.plans.catalog import find_jobs
 from topicweave.plans.definitions import definition_sql
-from topicweave.plans.orders.streams import stream_owner_lookup, stream_vehicle_dedup
+from topicweave.plans.orders.streams import (
+    owner_vehicle_lookup_upsert,
+    stream_owner_lookup,
+    stream_vehicle_dedup,
+)
 from topicweave.plans.people.salaries import stream_salary_totals
 from topicweave.plans.replay.ledger import open_ledger, stream_offset_ledger
 from topicweave.plans.replay.reads import offset_capture_replay
@@ -98,6 +102,20 @@ def test_owners_get_the_same_vehicle_after_a_restart(spark, data_dir, work_dir):
     assert rows_of(found.select("vehicle_name")) == {("van",): 2}
 
 
+def test_stored_owners_are_updated_when_their_vehicles_arrive(spark, tmp_path, work_dir):
+    owner = ("ann", 30, None, "7")
+    arrivals = [
+        ({"owners": [owner, owner]}, (2, False, None)),
+        ({"vehicles": [(None, None, "7")]}, (2, True, None)),
+        ({"vehicles": [("bus", None, "7")]}, (2, True, "bus")),
+        ({"vehicles": [("van", None, "7")], "owners": [owner]}, (3, True, "bus")),
+    ]
+    for tables, state in arrivals:
+        data_dir = write_tables(tmp_path, tables)
+        stored = owner_vehicle_lookup_upsert(spark, data_dir, work_dir=work_dir)
+        assert rows_of(stored) == {(*owner, *state): 1}
+
+
 def test_replay_leaves_out_messages_that_came_after_the_capture(spark, data_dir, work_dir):
     for offsets in ([3, 4, 9], [10, 11]):
         write_tables(data_dir, {"topic_log": [message("test", n, "ann") for n in offsets]})

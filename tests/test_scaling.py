@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -166,3 +167,22 @@ def test_left_rows_are_not_copied_for_null_keys_on_the_right(spark):
     nulls = spark.range(5000).selectExpr("string(NULL) AS key")
     [hot] = find_hot_keys(nulls, nulls).collect()
     assert hot.left_ways > 1 and hot.right_ways == 1
+
+
+def test_equal_rows_of_a_hot_name_are_spread_over_the_joins_state(spark, data_dir, work_dir):
+    write_tables(data_dir, {"salaries": [("hot", 5)] * 8000, "persons": [("a", "hot", 30, 1)]})
+    assert JOBS["sql_view_stream_join"](spark, data_dir, work_dir=work_dir).count() == 8000
+    state = spark.read.load(f"{work_dir}/checkpoint", format="statestore", joinSide="left")
+    assert max(rows_of(state.select("partition_id")).values()) < 3 * 8000 / shuffle_width(spark)
+
+
+@pytest.mark.parametrize(
+    ("master", "configured", "expected"),
+    [("local[4000]", None, 200), ("yarn", None, 8000), ("yarn", "300", 300)],
+)
+def test_state_partitions_follow_the_cluster_unless_configured(master, configured, expected):
+    session = SimpleNamespace(
+        sparkContext=SimpleNamespace(master=master, defaultParallelism=4000),
+        conf=SimpleNamespace(get=lambda name, default="200": configured or default),
+    )
+    assert shuffle_width(session) == expected

@@ -1,6 +1,6 @@
 """Relating each version of a record to the versions before and after it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicweave.operators.dedup import keep_highest
@@ -17,7 +17,7 @@ def version_history(rows: DataFrame, key: str, version: str, prefer: list[str])
     lowest, highest = rows.agg(F.min(version), F.max(version)).first()
     histories_are_short = lowest is None or highest - lowest < 1 << BLOCK_BITS
 
-    def along(history: DataFrame, position, **maxima) -> DataFrame:
+    def along(history: DataFrame, position: Column | str, **maxima: Column) -> DataFrame:
         block = None if histories_are_short else block_of(position)
         return with_preceding(history, [key], [position], block, maxima=maxima)
 

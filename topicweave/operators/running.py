@@ -1,6 +1,6 @@
 """Running sums and maxima over groups that are too large to sort in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,7 +55,12 @@ def with_preceding(
     return found.select(*rows.columns, *measures)
 
 
-def _over_earlier_rows(rows: DataFrame, keys, order, measures) -> DataFrame:
+def _over_earlier_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    measures: Mapping[str, tuple[Callable, Column | str]],
+) -> DataFrame:
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumns(
         {name: aggregate(value).over(earlier) for name, (aggregate, value) in measures.items()}

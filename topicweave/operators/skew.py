@@ -5,14 +5,13 @@ shard of one grid row and a right row to every shard of one grid column, so each
 exactly one shard. All other keys have a single shard, and their rows are not copied.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicweave.session import shuffle_width
 
 # Shards are hashed to tasks, so it takes several per task to even out the load.
 _SHARDS_PER_TASK = 8
-_MIN_ROWS_PER_SHARD = 200
 _SAMPLED_ROWS_PER_SHARD = 200
 
 
@@ -27,15 +26,14 @@ def find_hot_keys(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
     keys = left_keys.selectExpr("xxhash64(*) AS key_hash", "true AS is_left").union(
         right_keys.selectExpr("xxhash64(*)", "IF(isnull(*), NULL, false)")
     )
-    n_shards = _SHARDS_PER_TASK * shuffle_width(keys.sparkSession)
-    rows_per_shard = max(keys.count() / n_shards, _MIN_ROWS_PER_SHARD)
+    sample_size = _SAMPLED_ROWS_PER_SHARD * _SHARDS_PER_TASK * shuffle_width(keys.sparkSession)
 
-    def ways(on_side):
+    def ways(on_side: Column) -> Column:
         return F.greatest(F.ceil(F.count_if(on_side) / _SAMPLED_ROWS_PER_SHARD), F.lit(1))
 
     is_left = F.col("is_left")
     return (
-        keys.sample(fraction=_SAMPLED_ROWS_PER_SHARD / rows_per_shard, seed=0)
+        keys.sample(fraction=sample_size / max(keys.count(), sample_size), seed=0)
         .groupBy("key_hash")
         .agg(ways(is_left).alias("left_ways"), ways(~is_left).alias("right_ways"))
         .where("left_ways > 1 OR right_ways > 1")

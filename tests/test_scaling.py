@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, rows_of
 from tests.tables import message, odd_tables, write_tables
-from topicweave.operators.skew import find_hot_keys, with_left_shards, with_right_shards
+from topicweave.operators.skew import ShardLayout, find_hot_keys
 from topicweave.plans.catalog import find_jobs
 from topicweave.plans.definitions import definition_sql
 from topicweave.session import shuffle_width
+from topicweave.streaming.joins import MIN_SHARDS_SETTING
 
 JOBS = find_jobs()
 BATCH_JOBS = [name for name, job in JOBS.items() if job.__code__.co_kwonlyargcount == 0]
@@ -37,6 +38,11 @@ def final_plan(result, capsys) -> str:
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
+def largest_state_partition(spark, work_dir) -> int:
+    state = spark.read.load(f"{work_dir}/checkpoint", format="statestore", joinSide="left")
+    return max(rows_of(state.select("partition_id")).values())
+
+
 @pytest.fixture(scope="module")
 def skewed_dir(tmp_path_factory):
     """Tables of four files each, in which one key holds a third of the rows."""
@@ -157,9 +163,10 @@ def test_shards_even_out_a_hot_key_and_copy_only_its_partners(spark):
     hot_keys = find_hot_keys(left.select("key"), right.select("key"))
     [hot] = hot_keys.collect()
 
-    shards = with_left_shards(left, "key", "id", hot_keys).groupBy("key", "shards").count()
+    layout = ShardLayout(hot_keys)
+    shards = layout.place_left(left, "key", "id").groupBy("key", "shards").count()
     assert shards.agg(F.max("count")).first()[0] < 90_000 / shuffle_width(spark) / 4
-    copies = with_right_shards(right, "key", "id", hot_keys).select(F.explode("shards"))
+    copies = layout.place_right(right, "key", "id").select(F.explode("shards"))
     assert copies.count() == 999 + hot.left_ways
 
 
@@ -172,8 +179,18 @@ def test_left_rows_are_not_copied_for_null_keys_on_the_right(spark):
 def test_equal_rows_of_a_hot_name_are_spread_over_the_joins_state(spark, data_dir, work_dir):
     write_tables(data_dir, {"salaries": [("hot", 5)] * 8000, "persons": [("a", "hot", 30, 1)]})
     assert JOBS["sql_view_stream_join"](spark, data_dir, work_dir=work_dir).count() == 8000
-    state = spark.read.load(f"{work_dir}/checkpoint", format="statestore", joinSide="left")
-    assert max(rows_of(state.select("partition_id")).values()) < 3 * 8000 / shuffle_width(spark)
+    assert largest_state_partition(spark, work_dir) < 3 * 8000 / shuffle_width(spark)
+
+
+def test_a_name_that_turns_hot_later_can_be_provided_for(spark, configure, data_dir, work_dir):
+    configure({MIN_SHARDS_SETTING: "64"})
+    write_tables(data_dir, {"persons": [("a", "hot", 30, 1)]})
+    JOBS["sql_view_stream_join"](spark, data_dir, work_dir=work_dir)
+
+    configure({MIN_SHARDS_SETTING: "500"})
+    write_tables(data_dir, {"salaries": [("hot", 5)] * 8000})
+    assert JOBS["sql_view_stream_join"](spark, data_dir, work_dir=work_dir).count() == 8000
+    assert largest_state_partition(spark, work_dir) < 3 * 8000 / shuffle_width(spark)
 
 
 @pytest.mark.parametrize(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from topicweave.operators.joins import lookup
 from topicweave.operators.running import with_preceding
-from topicweave.operators.skew import find_hot_keys, with_left_shards, with_right_shards
+from topicweave.operators.skew import ShardLayout, find_hot_keys
 from topicweave.storage.versions import materialize
 
 # A crowded timeline is cut into blocks of 2^26 microseconds, about a minute.
@@ -34,9 +34,10 @@ def asof_join(
     crowded = [row.key_hash for row in hot_keys.where("right_ways > 1").collect()]
     is_crowded = F.xxhash64(key).isin(crowded)
 
+    layout = ShardLayout(hot_keys)
     found = _along_whole_timelines(
-        with_left_shards(wanted.where(~is_crowded), key, position, hot_keys),
-        with_right_shards(versions.where(~is_crowded), key, "_time", hot_keys),
+        layout.place_left(wanted.where(~is_crowded), key, position),
+        layout.place_right(versions.where(~is_crowded), key, "_time"),
         key,
     )
     if crowded:

@@ -2,9 +2,11 @@
 
 A hot key is laid out on a grid of shards, `left_ways` by `right_ways`. A left row goes to every
 shard of one grid row and a right row to every shard of one grid column, so each pair meets in
-exactly one shard. All other keys have a single shard, and their rows are not copied.
+exactly one shard. By default other keys have a single shard, and their rows are not copied.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,21 +42,34 @@ def find_hot_keys(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
     )
 
 
-def with_left_shards(rows: DataFrame, key: str, position: str, hot_keys: DataFrame) -> DataFrame:
-    """Add `shards`, the grid row that a left row belongs to, chosen by hashing `position`."""
-    first = "pmod(_salt, left_ways) * right_ways"
-    return _with_shards(rows, key, position, hot_keys, f"{first}, {first} + right_ways - 1")
+@dataclass(frozen=True)
+class ShardLayout:
+    """The grids of `hot_keys`, and the least number of ways that any key's left rows are spread.
+
+    A row's place in its grid is chosen by hashing its `position` column.
+    """
 
+    hot_keys: DataFrame
+    min_left_ways: int = 1
 
-def with_right_shards(rows: DataFrame, key: str, position: str, hot_keys: DataFrame) -> DataFrame:
-    """Add `shards`, the grid column that a right row belongs to, chosen by hashing `position`."""
-    span = "pmod(_salt, right_ways), left_ways * right_ways - 1, right_ways"
-    return _with_shards(rows, key, position, hot_keys, span)
+    def place_left(self, rows: DataFrame, key: str, position: str) -> DataFrame:
+        """Add `shards`, the grid row that a left row belongs to."""
+        first = "pmod(_salt, left_ways) * right_ways"
+        return self._place(rows, key, position, f"sequence({first}, {first} + right_ways - 1)")
 
+    def place_right(self, rows: DataFrame, key: str, position: str) -> DataFrame:
+        """Add `shards`, the grid column that a right row belongs to."""
+        shards = "sequence(pmod(_salt, right_ways), left_ways * right_ways - 1, right_ways)"
+        return self._place(rows, key, position, shards)
 
-def _with_shards(
-    rows: DataFrame, key: str, position: str, hot_keys: DataFrame, span: str
-) -> DataFrame:
-    hashed = rows.withColumns({"key_hash": F.xxhash64(key), "_salt": F.xxhash64(position)})
-    shards = F.expr(f"coalesce(sequence({span}), array(0L)) AS shards")
-    return hashed.join(F.broadcast(hot_keys), "key_hash", "left").select(*rows.columns, shards)
+    def _place(self, rows: DataFrame, key: str, position: str, shards: str) -> DataFrame:
+        grid = {
+            "left_ways": F.expr(f"greatest(left_ways, {self.min_left_ways})"),
+            "right_ways": F.expr("coalesce(right_ways, 1)"),
+        }
+        return (
+            rows.withColumns({"key_hash": F.xxhash64(key), "_salt": F.xxhash64(position)})
+            .join(F.broadcast(self.hot_keys), "key_hash", "left")
+            .withColumns(grid)
+            .select(*rows.columns, F.expr(shards).alias("shards"))
+        )

@@ -8,11 +8,16 @@ beside the checkpoint, because rows already in the state must stay where later r
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweave.operators.skew import find_hot_keys, with_left_shards, with_right_shards
-from topicweave.storage.versions import write_once
+from topicweave.operators.skew import ShardLayout, find_hot_keys
+from topicweave.storage import folders
+from topicweave.storage.versions import number_of, write_once
+
+# Where the backlog cannot show which keys will be hot, this spreads the left rows of every key.
+# The price is as many copies of each right row.
+MIN_SHARDS_SETTING = "spark.topicweave.minShardsPerKey"
 
 SHARD_COLUMNS = ("_left_shard", "_left_copies", "_right_shard", "_right_copies")
 
@@ -41,9 +46,10 @@ def with_shards(
         f"{folder}/hot_keys",
         lambda: find_hot_keys(left.backlog.select(left_key), right.backlog.select(right_key)),
     )
+    layout = ShardLayout(hot_keys, _min_shards_of_first_run(hot_keys.sparkSession, folder))
     return (
-        with_left_shards(left.stream, left_key, left.position, hot_keys),
-        with_right_shards(right.stream, right_key, right.position, hot_keys),
+        layout.place_left(left.stream, left_key, left.position),
+        layout.place_right(right.stream, right_key, right.position),
     )
 
 
@@ -79,6 +85,14 @@ def join_streams_where(left: JoinInput, right: JoinInput, condition: str, folder
     return left.stream.join(right.stream).where(condition)
 
 
+def _min_shards_of_first_run(spark: SparkSession, folder: str) -> int:
+    if noted := folders.matching(spark, f"{folder}/min-shards-*"):
+        return number_of(noted[0])
+    min_shards = max(int(spark.conf.get(MIN_SHARDS_SETTING, "1")), 1)
+    folders.touch(spark, f"{folder}/min-shards-{min_shards}")
+    return min_shards
+
+
 def _copy_per_shard(rows: DataFrame, prefix: str) -> DataFrame:
     copies = f"explode(shards) AS {prefix}_shard", f"size(shards) AS {prefix}_copies"
     return rows.selectExpr("*", *copies).drop("shards")

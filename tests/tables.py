@@ -60,6 +60,7 @@ ODD_NAMES = [
     *(None, "", " ", "\t\r\n", "null", "o'hara <id>", "two\nlines", "x" * 5000, " ann "),
     *(*NEAR_MISSES, *NEAR_MISSES.values(), *HIGH_CHARACTERS, "\N{REPLACEMENT CHARACTER}"),
 ]
+# Deliberately broken UTF-8, made up for the tests.
 MALFORMED = [b"\xff", b"\xfe", b"ann\xc3", b"\xc0\xaf", b"\xed\xa0\x80", b"\xf0\x9f\x98!"]
 
 # First offsets chosen so that partitions cross multiples of 1,024, 65,536, 2^31 and 2^32.

@@ -1,9 +1,11 @@
 """Work folders, versioned outputs and the tables that streams write."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
@@ -26,6 +28,10 @@ from topicweave.storage.versions import current_version, new_version, write_vers
 TOTALS = "name STRING, total BIGINT"
 
 
+def add_up(rows):
+    return rows.groupBy("name").agg(F.sum("total").alias("total"))
+
+
 def session_on(master, **settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
@@ -53,9 +59,6 @@ def test_a_failed_write_leaves_the_earlier_version_current(spark, work_dir):
 
 
 def test_merge_table_counts_retried_batches_once_across_folds(spark, work_dir):
-    def add_up(rows):
-        return rows.groupBy("name").agg(F.sum("total").alias("total"))
-
     table = MergeTable(spark, work_dir, TOTALS, add_up, fan_in=2)
     assert table.read().isEmpty()
     for batch_id in (0, 1, 1, 2, 3, 4, 4, 5, 6):
@@ -70,6 +73,21 @@ def test_merge_table_counts_retried_batches_once_across_folds(spark, work_dir):
     assert (len(in_use), len(superseded), len(in_use | superseded)) == (3, 7, 10)
 
 
+def test_superseded_folders_can_go_even_while_a_batch_awaits_its_retry(spark, work_dir):
+    table = MergeTable(spark, work_dir, TOTALS, add_up, fan_in=2)
+    one = records_table(spark, [("ann", 1)], TOTALS)
+    for batch_id in (0, 1):
+        table.merge(one, batch_id)
+    with pytest.raises(PySparkException):
+        table.merge(one.drop("total"), 2)
+
+    for path in table.superseded_paths():
+        shutil.rmtree(path)
+    assert rows_of(table.read()) == {("ann", 2): 1}
+    table.merge(one, 2)
+    assert rows_of(table.read()) == {("ann", 3): 1}
+
+
 def test_archive_is_laid_out_by_topic_and_utc_day(spark, data_dir, work_dir):
     log = [message("test", 0, "ann", NOON.replace(hour=23)), message("", 0, None)]
     write_tables(data_dir, {"topic_log": log})

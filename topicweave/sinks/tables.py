@@ -102,7 +102,8 @@ class MergeTable:
     def _paths_in_use(self, since: int = 0, before: float = math.inf) -> list[str]:
         """Cover the batches in [since, before) from the end, with a fold wherever there is one."""
         changes, folds = self._changes.paths(), self._folds.paths()
-        end, parts = min(before, max(changes, default=-1) + 1), []
+        stored_until = max([*folds, max(changes, default=-1) + 1])
+        end, parts = min(before, stored_until), []
         while end > since:
             if end in folds:
                 parts.append(folds[end])

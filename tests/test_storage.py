@@ -3,6 +3,7 @@
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -28,6 +29,10 @@ from topicweave.storage.versions import current_version, new_version, write_vers
 TOTALS = "name STRING, total BIGINT"
 
 
+def local_path(uri):
+    return Path(urlparse(uri).path)
+
+
 def add_up(rows):
     return rows.groupBy("name").agg(F.sum("total").alias("total"))
 
@@ -68,8 +73,8 @@ def test_merge_table_counts_retried_batches_once_across_folds(spark, work_dir):
     assert rows_of(table.read(before=3)) == {("ann", 111): 1, (None, 3): 1}
     nameless = records_table(spark, [(None,)], "name STRING")
     assert rows_of(table.read(keys=nameless)) == {(None, 7): 1}
-    in_use = {Path(file).parent for file in table.read().inputFiles()}
-    superseded = {Path(f"file:{path}") for path in table.superseded_paths()}
+    in_use = {local_path(file).parent for file in table.read().inputFiles()}
+    superseded = set(map(local_path, table.superseded_paths()))
     assert (len(in_use), len(superseded), len(in_use | superseded)) == (3, 7, 10)
 
 
@@ -82,7 +87,7 @@ def test_superseded_folders_can_go_even_while_a_batch_awaits_its_retry(spark, wo
         table.merge(one.drop("total"), 2)
 
     for path in table.superseded_paths():
-        shutil.rmtree(path)
+        shutil.rmtree(local_path(path))
     assert rows_of(table.read()) == {("ann", 2): 1}
     table.merge(one, 2)
     assert rows_of(table.read()) == {("ann", 3): 1}

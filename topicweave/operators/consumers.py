@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from topicweave.operators.dedup import keep_highest
 from topicweave.operators.joins import lookup
-from topicweave.operators.offsets import count_below, extents
+from topicweave.operators.offsets import count_below, held_extents
 from topicweave.operators.ranges import MAX_FILTER_TOPICS, PARTITION, OffsetRange, non_empty
 from topicweave.operators.running import block_of, with_preceding
 from topicweave.storage.versions import materialize
@@ -130,7 +130,7 @@ def _subscriptions(saved: DataFrame) -> DataFrame:
 
 
 def _log_extents(log: DataFrame) -> DataFrame:
-    return extents(log).toDF(*PARTITION, "log_start", "log_end", "n_held")
+    return held_extents(log).toDF(*PARTITION, "log_start", "log_end", "n_held")
 
 
 def _with_count(rows: DataFrame, counts: DataFrame, offset: str, name: str) -> DataFrame:

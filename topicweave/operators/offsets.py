@@ -50,6 +50,11 @@ def count_below(log: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
+def held_extents(log: DataFrame) -> DataFrame:
+    """Return what `extents` does, from the scan and shuffle that `count_below` needs anyway."""
+    return _sum_up_runs(_held_runs(log))
+
+
 def cut_chunks(log: DataFrame, size: int) -> DataFrame:
     """Cut each partition into ranges of `size` messages that touch end to end."""
     if size < 1:
@@ -64,11 +69,7 @@ def cut_chunks(log: DataFrame, size: int) -> DataFrame:
         f"from_offset + greatest(chunk_no * {size} - n_before, 0) AS from_offset",
         f"from_offset + least((chunk_no + 1) * {size} - n_before, n) AS until_offset",
     )
-    return shares.groupBy(*PARTITION, "chunk_no").agg(
-        F.min("from_offset").alias("from_offset"),
-        F.max("until_offset").alias("until_offset"),
-        F.expr("sum(until_offset - from_offset) AS n_messages"),
-    )
+    return _sum_up_runs(shares, "chunk_no")
 
 
 def hourly_index(log: DataFrame) -> DataFrame:
@@ -94,7 +95,9 @@ def _held_runs(log: DataFrame) -> DataFrame:
     Each task first folds its offsets into 32-bit masks, so the shuffle moves one row for up to 32
     messages. A run starts at a set bit that follows a clear one, and lasts while bits are set.
     """
-    masks = log.groupBy(*PARTITION, F.expr("msg_offset & ~31 AS base")).agg(
+    # Later joins would add parts of this filter, and Spark shares only scans that are identical.
+    placed = log.where("topic IS NOT NULL AND partition_id IS NOT NULL")
+    masks = placed.groupBy(*PARTITION, F.expr("msg_offset & ~31 AS base")).agg(
         F.expr("bit_or(shiftleft(1L, int(msg_offset & 31))) AS mask")
     )
     return (
@@ -107,6 +110,14 @@ def _held_runs(log: DataFrame) -> DataFrame:
     )
 
 
+def _sum_up_runs(runs: DataFrame, *more_keys: str) -> DataFrame:
+    return runs.groupBy(*PARTITION, *more_keys).agg(
+        F.min("from_offset").alias("from_offset"),
+        F.max("until_offset").alias("until_offset"),
+        F.expr("sum(until_offset - from_offset) AS n_messages"),
+    )
+
+
 def _with_earlier_runs(runs: DataFrame) -> DataFrame:
     """Add `n_before`, the messages in the runs that start earlier, and `held_until`, their end."""
     return with_preceding(

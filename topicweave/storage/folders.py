@@ -40,6 +40,12 @@ def is_on_local_disk(spark: SparkSession, path: str) -> bool:
     return file_system.getUri().getScheme() == "file"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return a path in full, with the scheme of the file system on which Spark would look for it."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """Return the size of a file, or of everything in a folder."""
     file_system, hadoop_path = _locate(spark, path)

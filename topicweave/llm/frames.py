@@ -21,6 +21,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def whole_text() -> Column:
+    """Return the `text` column as valid UTF-8, with null as the empty text."""
+    return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit(""))).alias("text")
+
+
+def id_and_text(docs: DataFrame) -> DataFrame:
+    """Narrow documents to a long `doc_id` and a `text` that is never null."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())
+
+
 def join_side(rows: DataFrame, label: str) -> DataFrame:
     """Store a table of narrow rows, and mark it for broadcast if its counted size allows.
 
@@ -34,7 +44,7 @@ def join_side(rows: DataFrame, label: str) -> DataFrame:
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Remove the rows whose `doc_id` is among `rejected`. Rows without an id stay."""
     ids = join_side(rejected.select("doc_id"), "rejected-ids")
-    return docs.join(ids, "doc_id", "left_anti").to(docs.schema)
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
 def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -48,8 +58,8 @@ def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema
     return map_partitions(rows, handler, schema)
 
 
-def score_texts(text: Column | str, score: Callable[[pa.Array], np.ndarray]) -> Column:
-    """Return a column of the doubles that `score` gives for slices of a text column."""
+def score_texts(score: Callable[[pa.Array], np.ndarray]) -> Column:
+    """Return a column of the doubles that `score` gives for slices of the `text` column."""
 
     @F.arrow_udf("double")
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -59,7 +69,7 @@ def score_texts(text: Column | str, score: Callable[[pa.Array], np.ndarray]) ->
                 found[part] = score(texts[part])
             yield pa.array(found)
 
-    return scores(text)
+    return scores(whole_text())
 
 
 def total_counts(docs: DataFrame, count: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
@@ -72,7 +82,7 @@ def total_counts(docs: DataFrame, count: Callable[[pa.Array], np.ndarray], size:
                 total += count(batch["text"][part])
         yield {"slot": np.flatnonzero(total), "n": total[total != 0]}
 
-    partial = map_partitions(docs.select("text"), handler, "slot BIGINT, n BIGINT")
+    partial = map_partitions(docs.select(whole_text()), handler, "slot BIGINT, n BIGINT")
     found = partial.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     totals = np.zeros(size, np.int64)
     totals[found["slot"].to_numpy()] = found["n"].to_numpy()

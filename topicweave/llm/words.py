@@ -59,18 +59,18 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
         start = stop
 
 
-def spaced_words(texts: pa.Array) -> Runs:
-    """Hash the words between ASCII white space, with A to Z in lower case. Null has no words."""
-    return hash_words(find_words(pc.ascii_lower(texts)))
+def spaced_words(texts: pa.Array) -> Spans:
+    """Locate the words between ASCII white space. A null text has none."""
+    return _find_words(texts, _NOT_SPACE)
 
 
-def plain_words(texts: pa.Array) -> Runs:
-    """Hash the runs of letters and digits in any script, ignoring case and punctuation."""
+def plain_words(texts: pa.Array) -> Spans:
+    """Locate the runs of letters and digits of any script, in lower case."""
     lowered = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " ")
-    return hash_words(find_words(lowered, _ALPHANUMERIC))
+    return _find_words(lowered, _ALPHANUMERIC)
 
 
-def find_words(texts: pa.Array, in_word: np.ndarray = _NOT_SPACE) -> Spans:
+def _find_words(texts: pa.Array, in_word: np.ndarray) -> Spans:
     """Locate the longest runs of bytes that the 256 flags of `in_word` allow."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)

@@ -21,14 +21,12 @@ from topicweave.llm.labels import labelled_texts
 from topicweave.llm.words import Runs, bucket_of, chain, hash_words, plain_words, text_slices
 from topicweave.storage.versions import materialize
 
-# Words and stems hash to the first range of features and word pairs to the second. The bias is last.
-_RANGE_BITS = 22
-_FIRST_PAIR, _BIAS = 1 << _RANGE_BITS, 2 << _RANGE_BITS
+# Words and stems hash to one range of features, and the far more numerous pairs to another.
+_HASH_BITS = 22
+_FIRST_PAIR, _BIAS = 1 << _HASH_BITS, 2 << _HASH_BITS
 
 _STEM_BYTES = (4, 6)
 _PAIR_DISTANCES = (1, 2, 3)
-# Pairs far outnumber words, and at full strength would memorise the examples.
-_PAIR_STRENGTH = 0.3
 # In texts longer than this, a feature's value follows its density rather than its count.
 _SHORT_TEXT_WORDS = 100
 # Gradient sums below this share of the L1 penalty are not carried from one averaging to the next.
@@ -55,9 +53,9 @@ class Ftrl:
     A feature's state is `z`, its adjusted sum of gradients, and `n`, its sum of squared gradients.
     """
 
-    alpha: float = 5.0
+    alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 4.0
+    l1: float = 10.0
     l2: float = 0.0
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -120,8 +118,8 @@ def fit_toxicity_model(
     """
     examples = materialize(labelled_texts(docs, labels, label, max_examples), "toxicity-examples")
     shards = max(math.ceil(examples.count() / shard_examples), 1)
-    # A shard's sums cover its share of the examples, so they face that share of the penalties.
-    ftrl = replace(ftrl, l1=ftrl.l1 / shards, l2=ftrl.l2 / shards)
+    # The L1 penalty holds off chance sums, which grow with the root of the number of examples.
+    ftrl = replace(ftrl, l1=ftrl.l1 / math.sqrt(shards), l2=ftrl.l2 / shards)
 
     features, z, n = np.zeros(0, np.int64), np.zeros(0), np.zeros(0)
     for _ in range(averagings):
@@ -141,26 +139,25 @@ def text_features(texts: pa.Array) -> tuple[Runs, np.ndarray]:
     """
     spans = plain_words(texts)
     words = hash_words(spans)
-    row_bits = _RANGE_BITS + 2
+    row_bits = _HASH_BITS + 2
     row_starts = np.arange(len(texts) + 1) << row_bits
     rows = words.owners() << row_bits
 
-    cells = [row_starts[:-1] + _BIAS, rows + bucket_of(words.values, _RANGE_BITS)]
+    cells = [row_starts[:-1] + _BIAS, rows + bucket_of(words.values, _HASH_BITS)]
     for length in _STEM_BYTES:
         longer = np.flatnonzero(spans.ends - spans.starts > length)
         starts = spans.starts[longer]
         stems = hash_words(spans._replace(starts=starts, ends=starts + length)).values
-        cells.append(rows[longer] + bucket_of(stems, _RANGE_BITS))
+        cells.append(rows[longer] + bucket_of(stems, _HASH_BITS))
     for distance in _PAIR_DISTANCES:
         pairs = chain(words.values[:-distance] + np.uint64(distance), words.values[distance:])
-        found = rows[distance:] + _FIRST_PAIR + bucket_of(pairs, _RANGE_BITS)
+        found = rows[distance:] + _FIRST_PAIR + bucket_of(pairs, _HASH_BITS)
         cells.append(found[rows[distance:] == rows[:-distance]])
 
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     features = Runs(cells & ((1 << row_bits) - 1), np.searchsorted(cells, row_starts))
     dilution = _SHORT_TEXT_WORDS / np.maximum(words.sizes(), _SHORT_TEXT_WORDS)
     values = np.sqrt(counts * np.repeat(dilution, features.sizes())).astype(np.float32)
-    values[features.values >= _FIRST_PAIR] *= _PAIR_STRENGTH
     values[features.bounds[1:] - 1] = 1
     return features, values
 

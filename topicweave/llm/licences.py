@@ -1,9 +1,11 @@
 """Finding licence wordings by the Dice coefficient of word bigrams, with built-in functions only.
 
 A notice is a small part of most documents, so the whole text and each of its paragraphs, lines and
-sentences are compared with the templates. The scan is one projection, without a shuffle.
+sentences are compared with the templates whose size allows a match. The scan is one projection,
+without a shuffle.
 """
 
+import itertools
 import json
 from collections.abc import Sequence
 
@@ -17,7 +19,7 @@ from topicweave.llm.licence_templates import Template
 # The templates become part of the plan, so their size is limited.
 MAX_TEMPLATE_BIGRAMS = 200_000
 
-_WORD = r"[\p{L}\p{N}]+"
+_WORD, _NOT_IN_WORD = r"[\p{L}\p{N}]+", r"[^\p{L}\p{N}]"
 _PARAGRAPH_END, _LINE_END, _SENTENCE_END = r"\n\s*\n", "\n", r"\n|[.!?]\s"
 
 
@@ -33,6 +35,8 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template], *, percent: in
     rows and null ids are scanned like any other row. Templates of under two words are ignored, as
     are other columns. The table and the list of templates may be empty.
     """
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be from 1 to 100, not {percent}")
     wordings = [
         {"licence": licence, "bigrams": bigrams}
         for licence, text in templates
@@ -40,7 +44,7 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template], *, percent: in
     ]
     if sum(len(wording["bigrams"]) for wording in wordings) > MAX_TEMPLATE_BIGRAMS:
         raise ValueError(f"templates may hold {MAX_TEMPLATE_BIGRAMS} bigrams; scan in several runs")
-    known = sorted({bigram for wording in wordings for bigram in wording["bigrams"]})
+    telltale = _telltale_pattern([wording["bigrams"] for wording in wordings], percent)
     listed = F.from_json(
         F.lit(json.dumps(wordings)), "ARRAY<STRUCT<licence STRING, bigrams ARRAY<STRING>>>"
     )
@@ -48,11 +52,6 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template], *, percent: in
     def is_enough(shared: Column, first: Column, second: Column) -> Column:
         return 200 * shared.cast("long") >= percent * (first.cast("long") + second)
 
-    def is_promising(bigrams: Column) -> Column:
-        """At best, a template consists of just the passage's bigrams that any template has."""
-        shared = F.size(F.filter(bigrams, lambda bigram: bigram.isin(known)))
-        return (200 - percent) * shared.cast("long") >= percent * F.size(bigrams).cast("long")
-
     def best_match(bigrams: Column) -> Column:
         size = F.size(bigrams)
 
@@ -71,9 +70,10 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template], *, percent: in
 
     ends = (_PARAGRAPH_END, _LINE_END, _SENTENCE_END)
     passages = F.array_distinct(F.concat(F.array("text"), *(F.split("text", end) for end in ends)))
-    words = F.transform(passages, lambda passage: F.regexp_extract_all(passage, F.lit(_WORD), 0))
-    bigram_sets = F.transform(F.filter(words, lambda found: F.size(found) > 1), _bigrams)
-    matches = F.array_compact(F.transform(F.filter(bigram_sets, is_promising), best_match))
+    promising = F.filter(passages, lambda passage: passage.rlike(telltale))
+    words = F.transform(promising, lambda passage: F.regexp_extract_all(passage, F.lit(_WORD), 0))
+    found = F.array_compact(F.transform(F.transform(words, _bigrams), best_match))
+    matches = F.when(F.col("text").rlike(telltale), found).otherwise(F.array())
     best = F.array_min("matches")
     return (
         docs.select("doc_id", F.lower(whole_text()).alias("text"))
@@ -87,6 +87,23 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template], *, percent: in
     )
 
 
+def _telltale_pattern(templates: Sequence[Sequence[str]], percent: int) -> str:
+    """Return a regular expression that occurs in every passage that can match a template.
+
+    Even a passage with nothing else in it may lack only so many of a template's bigrams. It thus
+    has one out of any larger choice of them, and the longest ones are the least likely by chance.
+    """
+    telltales = set()
+    for bigrams in templates:
+        dispensable = len(bigrams) * (200 - 2 * percent) // (200 - percent)
+        telltales.update(sorted(bigrams, key=len, reverse=True)[: dispensable + 1])
+    branches = [
+        f"{initial}(?:{'|'.join(bigram[1:] for bigram in alike)})"
+        for initial, alike in itertools.groupby(sorted(telltales), lambda bigram: bigram[0])
+    ]
+    return f"(?<![a-z])(?:{'|'.join(branches) or '(?!)'})".replace(" ", f"{_NOT_IN_WORD}++")
+
+
 def _bigrams(words: Column) -> Column:
     following = F.slice(words, 2, F.size(words))
     return F.array_distinct(

@@ -27,8 +27,8 @@ from topicweave.storage.versions import materialize
 
 # The split pattern of byte-level BPE.
 _PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Outside these long-settled blocks, two Unicode versions may disagree on what a letter is.
-_UNSETTLED = r"[^\x00-߿ -⁯]"
+# Outside these fully assigned blocks, two Unicode versions may disagree on what a letter is.
+_UNSETTLED = r"[^\x00-\u0377\u0400-\u052f\u2000-\u2064]"
 
 _FREQUENCIES = (
     "row_no BIGINT, doc_id BIGINT, n_bytes BIGINT, n_tokens BIGINT, pre_token STRING, n BIGINT"

@@ -5,6 +5,7 @@ may use the views in `messages.sql`. Jobs whose results are random or estimated
 """
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -20,8 +21,10 @@ def definition_sql(job: Callable) -> str:
 
 
 def with_message_views(statement: str) -> str:
-    """Put the views of decoded messages in scope for a statement."""
+    """Put the views of decoded messages in scope for a statement that names one of them."""
     views = Path(__file__).with_name("messages.sql").read_text(encoding="utf-8")
+    if not any(name in statement for name in re.findall(r"(\w+) AS \(", views)):
+        return statement
     return f"{views}SELECT * FROM (\n{statement}\n)"
 
 

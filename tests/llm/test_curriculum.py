@@ -17,7 +17,8 @@ SOURCES = ["", "B", "a", "a10", "a9", "\N{HALFWIDTH WHITE CIRCLE}", "\N{GRINNING
 
 
 def sourced(spark, rows):
-    return with_clashing_columns(records_table(spark, rows, "doc_id LONG, source STRING, text STRING"))
+    table = records_table(spark, rows, "doc_id BIGINT, source STRING, text STRING")
+    return with_clashing_columns(table)
 
 
 def schedules(spark, **weights):
@@ -41,7 +42,7 @@ def reshared_targets(sizes):
 def test_every_source_comes_within_half_a_document_of_its_target(spark, either_join):
     rng = random.Random(0)
     drawn = rng.choices(SOURCES, [1, 30, 9, 2, 1, 5, 12, 3], k=6000)
-    rows = [(n, source, "w " * rng.randrange(40) * (source != "a9")) for n, source in enumerate(drawn)]
+    rows = [(n, name, "w " * rng.randrange(40) * (name != "a9")) for n, name in enumerate(drawn)]
     sizes, taken = Counter(), Counter()
     for _, source, text in rows:
         sizes[source] += len(text.split())

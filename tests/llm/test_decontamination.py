@@ -67,7 +67,8 @@ def test_an_item_stays_findable_when_most_documents_hold_it(spark):
     items = [f"{instruction} {prose(rng, 25)}" for _ in range(30)]
     texts = [f"{prose(rng, 5)} {items[7].upper().replace(' ', ', ')}" for _ in range(300)]
     texts += [f"{instruction} {prose(rng, 30)}" for _ in range(100)]
-    report = contamination_report(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    docs = documents(spark, enumerate(texts))
+    report = contamination_report(docs, benchmark(spark, enumerate(items)))
     assert rows_of(report.drop("doc_id")) == {
         (True, 1, 7, 1.0, 60, 5, 35): 300,
         (False, 0, None, 0.0, None, None, None): 100,
@@ -77,13 +78,15 @@ def test_an_item_stays_findable_when_most_documents_hold_it(spark):
 def test_odd_rows_ties_and_excerpts(spark):
     rng = random.Random(2)
     first, second, nameless, long = (prose(rng, size) for size in (20, 20, 20, 400))
-    items = [(5, first), (4, second), (9, second), (None, nameless), (6, long), (7, None), (8, "one")]
-    excerpt = " ".join(long.split()[200:220])
-    leaks = [(100, f"{first} {second}"), *[(101, nameless)] * 2, (102, f"{odd_texts()[-1]} {excerpt}")]
+    items = [(5, first), (4, second), (9, second), (None, nameless), (6, long)]
+    items += [(7, None), (8, "one")]
+    excerpt = " ".join([odd_texts()[-1], *long.split()[200:220]])
+    leaks = [(100, f"{first} {second}"), *[(101, nameless)] * 2, (102, excerpt)]
     clean = [*enumerate(odd_texts()), (None, first)]
 
     docs = documents(spark, clean + leaks)
     found = contamination_report(docs, benchmark(spark, items)).where("contaminated")
     expected = {(100, 2, 4): 1, (101, 1, None): 2, (102, 1, 6): 1}
     assert rows_of(found.select("doc_id", "n_items", "item_id")) == expected
-    assert rows_of(drop_contaminated(docs, benchmark(spark, items))) == rows_of(documents(spark, clean))
+    kept = drop_contaminated(docs, benchmark(spark, items))
+    assert rows_of(kept) == rows_of(documents(spark, clean))

@@ -32,7 +32,8 @@ def test_whole_rows_are_kept_with_all_their_columns(spark, either_join):
 
 def test_texts_can_be_normalised_first(spark):
     docs = documents(spark, [(1, "A"), (2, "a"), (3, "b")])
-    assert set(rows_of(drop_exact_duplicates(docs, F.lower("text")).select("doc_id"))) == {(2,), (3,)}
+    kept = drop_exact_duplicates(docs, F.lower("text"))
+    assert rows_of(kept.select("doc_id")) == {(2,): 1, (3,): 1}
 
 
 def test_the_filter_misses_no_repeat_and_clears_nearly_all_other_rows(spark):

@@ -47,7 +47,8 @@ def test_pruning_loses_no_match(spark, percent):
 def test_ties_repeated_rows_and_unusable_templates(spark):
     docs = documents(spark, [(None, "Free for all"), *[(1, "free, FOR all!")] * 2])
     unusable = [Template("C", "free"), Template("D", None)]
-    found = scan_licences(docs, [Template("B", "free for all"), Template("A", "free for all"), *unusable])
+    alike = [Template("B", "free for all"), Template("A", "free for all")]
+    found = scan_licences(docs, alike + unusable)
     assert [row[1:] for row in found.collect()] == [("A", 1.0, ["A"])] * 3
     assert [row[1:] for row in scan_licences(docs, unusable).collect()] == [(None, None, [])] * 3
 

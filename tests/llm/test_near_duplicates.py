@@ -53,7 +53,7 @@ def test_pairs_right_at_the_threshold_are_linked_and_those_below_are_not(spark):
         words = [f"w{pair}x{n}" for n in range(22 + pair % 2)]
         texts += [" ".join(words), " ".join(words[:19])]
     found = near_duplicate_groups(documents(spark, enumerate(texts)), shingle_words=3, percent=85)
-    assert set(rows_of(found.where("NOT kept"))) == {(n + 1, 17, n, False) for n in range(0, 600, 4)}
+    assert rows_of(found.where("NOT kept")) == {(n + 1, 17, n, False): 1 for n in range(0, 600, 4)}
 
 
 def test_rows_without_an_id_stay_and_repeated_rows_share_a_verdict(spark):

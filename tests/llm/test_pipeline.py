@@ -38,7 +38,8 @@ def test_each_stage_removes_its_planted_documents_and_no_others(spark, tmp_path,
     uses = Counter(row.doc_id for row in mixed.collect())
     assert set(uses) <= left and max(uses.values()) == 2
     assert rows_of(mixed.select("source")) == {("s0",): 38, ("s1",): 35, ("s2",): 17}
-    assert corpus_pipeline.run(spark, data_dir, work_dir=work_dir).inputFiles() == mixed.inputFiles()
+    resumed = corpus_pipeline.run(spark, data_dir, work_dir=work_dir)
+    assert resumed.inputFiles() == mixed.inputFiles()
 
 
 @pytest.fixture(scope="module")

@@ -27,7 +27,7 @@ def tokenizer_file():
 
 
 @pytest.mark.parametrize("max_broadcast", [0, 20, 300_000])
-def test_counts_equal_the_librarys_however_pre_tokens_are_joined(spark, tokenizer_file, max_broadcast):
+def test_counts_are_exact_however_pre_tokens_are_joined(spark, tokenizer_file, max_broadcast):
     rng = random.Random(0)
     # Made-up jumbles of the pieces at which pre-tokenisation is delicate.
     texts = odd_texts() + ["".join(rng.choices(PIECES, k=rng.randrange(9))) for _ in range(2000)]
@@ -45,7 +45,7 @@ def test_every_character_is_cut_as_the_library_cuts_it(tokenizer_file):
     split, library = pre_tokenizer(tokenizer_file.read_text()), ByteLevel(add_prefix_space=False)
     for character in map(chr, range(0x3100)):
         text = character.join(["a", "1", "!", "\t", ""])
-        assert split(text) == [text[start:end] for _, (start, end) in library.pre_tokenize_str(text)]
+        assert split(text) == [text[slice(*span)] for _, span in library.pre_tokenize_str(text)]
 
 
 def test_a_tokenizer_that_changes_its_input_is_refused(tokenizer_file):

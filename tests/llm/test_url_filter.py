@@ -53,6 +53,7 @@ def test_an_equal_hash_prefix_alone_is_no_match(spark):
 def test_odd_rules_and_very_long_urls(spark):
     pages = [(1, None), (2, "x://" + "a." * 50_000 + "test/" + "b" * 500_000)]
     unusable = [(None, "/", "block"), ("", "", "block"), ("test", "/", None)]
-    for rules, verdict in [([], "allow"), (unusable, "allow"), ([("TEST", None, "block")], "block")]:
+    whole_host = [("TEST", None, "block")]
+    for rules, verdict in [([], "allow"), (unusable, "allow"), (whole_host, "block")]:
         found = judge(spark, pages, rules).select("page_id", "verdict")
         assert rows_of(found) == {(1, "allow"): 1, (2, verdict): 1}

@@ -16,7 +16,8 @@ from topicweave.sources.tables import records_table
 
 
 def pages(spark, rows):
-    return with_clashing_columns(records_table(spark, rows, "page_id LONG, url STRING, html STRING"))
+    table = records_table(spark, rows, "page_id BIGINT, url STRING, html STRING")
+    return with_clashing_columns(table)
 
 
 def records_in(path):
@@ -53,8 +54,9 @@ def test_files_are_valid_without_the_index_and_roll_over(spark, tmp_path):
 
     files = [list(records_in(path)) for path in tmp_path.glob("records/*.warc.gz")]
     assert len(files) > 3 and all(file[0][0]["WARC-Type"] == "warcinfo" for file in files)
-    by_id = {fields["WARC-Record-ID"]: (fields, block) for file in files for fields, block in file[1:]}
-    assert Counter(fields["WARC-Type"] for fields, _ in by_id.values()) == {"response": 30, "revisit": 10}
+    by_id = {record[0]["WARC-Record-ID"]: record for file in files for record in file[1:]}
+    kinds = Counter(fields["WARC-Type"] for fields, _ in by_id.values())
+    assert kinds == {"response": 30, "revisit": 10}
     for record_id, (fields, _) in by_id.items():
         original, block = by_id[fields.get("WARC-Refers-To", record_id)]
         assert block.endswith(b"\r\n\r\n" + bodies[int(fields["WARC-Page-ID"]) % 30].encode())

@@ -15,12 +15,13 @@ TEXTS = st.none() | st.lists(st.sampled_from(PIECES), max_size=14).map("".join)
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(TEXTS, max_size=6), st.integers(1, 4))
 def test_shingle_sets_intersect_as_sets_of_strings_do(texts, n):
-    found = [set(run) for run in shingle_sets(pa.array(["skip", *texts], pa.string())[1:], n).split()]
+    sliced = pa.array(["skipped", *texts], pa.string())[1:]
+    found = [set(run) for run in shingle_sets(sliced, n).split()]
     expected = [
         {tuple(words[start : start + n]) for start in range(max(len(words) - n + 1, bool(words)))}
         for words in map(words_of, texts)
     ]
-    sizes = [[len(first & second) for first in sets for second in sets] for sets in (found, expected)]
+    sizes = [[len(one & other) for one in sets for other in sets] for sets in (found, expected)]
     assert sizes[0] == sizes[1]
 
 

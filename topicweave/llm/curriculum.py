@@ -53,8 +53,8 @@ def plan_curriculum(
     sources = sized.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("n_docs")
     )
-    targets = _with_targets(lookup(sources, schedules.select("source", "schedule"), ["source"]), share, max_repeats)
-    targets = join_side(targets, "source-targets")
+    scheduled = lookup(sources, schedules.select("source", "schedule"), ["source"])
+    targets = join_side(_with_targets(scheduled, share, max_repeats), "source-targets")
 
     units = sized.where("size > 0").groupBy(*_DOCUMENT, "source").agg(F.sum("size").alias("words"))
     positions = (
@@ -78,7 +78,8 @@ def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     by ranges of position, so written files follow each other in training order.
     """
     taken = join_side(plan.where("taken > 0").select(*_DOCUMENT, "positions").distinct(), "taken")
-    rows = docs.drop("epoch", "position").select("doc_id", _content_hash(), F.struct("*").alias("row"))
+    whole_row = F.struct("*").alias("row")
+    rows = docs.drop("epoch", "position").select("doc_id", _content_hash(), whole_row)
     return (
         lookup(rows, taken, _DOCUMENT)
         .select("row.*", F.posexplode("positions").alias("epoch", "position"))

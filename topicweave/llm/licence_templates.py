@@ -88,7 +88,10 @@ _PARAGRAPHS = {
 def common_templates() -> list[Template]:
     """Return notices, SPDX tags and headers of widely used licences."""
     names = _NAMES | {
-        f"CC-{terms}-4.0": [f"CC {terms} 4.0", f"a Creative Commons {name} 4.0 International License"]
+        f"CC-{terms}-4.0": [
+            f"CC {terms} 4.0",
+            f"a Creative Commons {name} 4.0 International License",
+        ]
         for terms, name in _CREATIVE_COMMONS.items()
     }
     return [

@@ -23,7 +23,9 @@ _WORD, _NOT_IN_WORD = r"[\p{L}\p{N}]+", r"[^\p{L}\p{N}]"
 _PARAGRAPH_END, _LINE_END, _SENTENCE_END = r"\n\s*\n", "\n", r"\n|[.!?]\s"
 
 
-def scan_licences(docs: DataFrame, templates: Sequence[Template], *, percent: int = 80) -> DataFrame:
+def scan_licences(
+    docs: DataFrame, templates: Sequence[Template], *, percent: int = 80
+) -> DataFrame:
     """Return `doc_id`, `licence`, `dice` and `licences` for every row of `docs`.
 
     Texts are normalised to runs of letters and digits in lower case. A passage states the licence

@@ -145,7 +145,7 @@ class _Tiles:
             members.withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
             .where("own <> other")
-            .withColumn("tile", F.shiftleft(F.least("own", "other"), 32) + F.greatest("own", "other"))
+            .withColumn("tile", F.expr("shiftleft(least(own, other), 32) + greatest(own, other)"))
         )
 
     def _chunk_count(self, rows: Column | None = None) -> Column:
@@ -157,8 +157,8 @@ class _Tiles:
         """Mark each neighbourhood's largest component, and drop those that have no other."""
         members = members.select("hub", "doc_id", "component_id", "n_shingles")
         members = materialize(members, "neighbourhoods")
-        largest = members.groupBy("hub", "component_id").count().groupBy("hub")
-        majors = largest.agg(F.max(F.struct("count", "component_id"))["component_id"].alias("major"))
+        components = members.groupBy("hub", "component_id").count().groupBy("hub")
+        majors = components.agg(F.expr("max(struct(count, component_id)).component_id AS major"))
         is_major = F.col("component_id") == F.col("major")
         sizes = (
             members.join(join_side(majors, "major-components"), "hub")
@@ -169,7 +169,8 @@ class _Tiles:
             )
             .where("minor_chunks > 0")
         )
-        return members.join(join_side(sizes, "chunk-counts"), "hub").withColumn("is_major", is_major)
+        counted = members.join(join_side(sizes, "chunk-counts"), "hub")
+        return counted.withColumn("is_major", is_major)
 
     def _without_loners(self, members: DataFrame) -> DataFrame:
         """Drop the members that cannot be linked to another component, as with shared boilerplate.
@@ -188,7 +189,7 @@ class _Tiles:
         texts = self.texts.join(members.select("doc_id", "component_id").distinct(), "doc_id")
         schema = "doc_id BIGINT, component_id BIGINT, n_shingles BIGINT, shingle BIGINT"
         shingles = map_texts(texts, list_shingles, schema)
-        spread = _least_where_several(shingles, "shingle", "component_id", "least").select("shingle")
+        spread = _least_where_several(shingles, "shingle", "component_id", "least").drop("least")
         shared = keep_listed(shingles, join_side(spread, "spread-shingles"))
         document = ["doc_id", "n_shingles"]
         counts = shared.groupBy(*document).agg(F.count("*").alias("n_shared"))

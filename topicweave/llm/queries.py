@@ -104,11 +104,12 @@ def archived_pages(spark: SparkSession, data_dir: str, *, work_dir: str | None =
     """Archive every page as WARC in `work_dir`, and report what reading the files back yields."""
     folder = work_folder(spark, work_dir, "web-archive")
     index = write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
-    measured = read_warc(index, folder).withColumn("payload_bytes", F.length("payload").cast("long"))
+    size = F.length("payload").cast("long")
+    measured = read_warc(index, folder).withColumn("payload_bytes", size)
     records = materialize(measured.drop("payload", "url"), "archived-records")
 
     responses = records.where("record_type = 'response'")
-    originals = responses.selectExpr("record_id", "page_id AS refers_to", "payload_bytes").distinct()
+    originals = responses.selectExpr("record_id", "page_id refers_to", "payload_bytes").distinct()
     revisits = records.where("record_type = 'revisit'").drop("payload_bytes")
     return (
         lookup(revisits, originals, {"refers_to_record": "record_id"})

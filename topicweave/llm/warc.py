@@ -119,7 +119,7 @@ def byte_ranges(
     return (
         selected.selectExpr("file", "offset", "offset + length AS end")
         .withColumn("stretch", F.expr(f"offset DIV {stretch_bytes}"))
-        # Index rows are tiny beside the reads they cause, so their size must not set the task count.
+        # Index rows are tiny beside the reads they cause, so their size must not decide the tasks.
         .repartition(shuffle_width(selected.sparkSession), *stretch)
         .withColumn("range_no", F.count_if(gap > max_gap).over(in_order))
         .groupBy(*stretch, "range_no")
@@ -147,9 +147,8 @@ def _with_record_type(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .drop("copies")
     )
     is_response = F.expr("response_id IS NULL OR response_id <=> page_id")
-    return lookup(digested, join_side(repeated, "repeated-payloads"), ["payload_digest"]).withColumn(
-        "record_type", F.when(is_response, "response").otherwise("revisit")
-    )
+    marked = lookup(digested, join_side(repeated, "repeated-payloads"), ["payload_digest"])
+    return marked.withColumn("record_type", F.when(is_response, "response").otherwise("revisit"))
 
 
 def _write_file(

@@ -41,7 +41,7 @@ def is_on_local_disk(spark: SparkSession, path: str) -> bool:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """Return a path in full, with the scheme of the file system on which Spark would look for it."""
+    """Return a path in full, with the scheme of the file system where Spark would look for it."""
     file_system, hadoop_path = _locate(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
 
@@ -71,6 +71,19 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another path on the same file system."""
+    file_system, source_path = _locate(spark, source)
+    if not file_system.rename(source_path, _locate(spark, target)[1]):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def _locate(spark: SparkSession, path: str):
     """Return Hadoop's file system and path objects, for which PySpark has no wrappers."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -36,6 +36,7 @@ def test_job_arguments_become_typed_options():
     assert parse("declared_range_read --ranges a.b:1:5:9").ranges == [OffsetRange("a.b", 1, 5, 9)]
     assert parse("two_topic_tail --topics a b --follow-seconds inf").topics == ["a", "b"]
     assert parse("topic_tail --output print").output is print_line
+    assert parse("persons_avro_export --sources id=name").sources == {"id": "name"}
 
 
 @pytest.mark.parametrize(

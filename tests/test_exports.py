@@ -13,8 +13,10 @@ from tests.restarts import forget_last_commit
 from tests.tables import odd_tables, write_tables
 from topicweave.operators.conform import DeclaredSchema, SchemaMismatch, conform
 from topicweave.plans.exports import persons as exports
+from topicweave.plans.exports.warehouse import mapped_warehouse_export
 from topicweave.plans.records import person_records
 from topicweave.sinks.exports import AVRO, Export
+from topicweave.sinks.tables import BatchTable
 from topicweave.sources.tables import stream_table_in_batches
 from topicweave.sources.topics import ArchivedTopics
 from topicweave.storage.versions import current_version
@@ -137,3 +139,27 @@ def test_a_compaction_that_loses_rows_is_not_published(spark, pair, tmp_path, mo
     with pytest.raises(RuntimeError, match="holds 2 rows"):
         exports.warehouse_compaction(spark, folder, work_dir=warehouse)
     assert current_version(spark, warehouse) is None
+
+
+@pytest.mark.parametrize("job", [exports.stream_join_avro_export, exports.persons_avro_export])
+def test_an_export_keeps_the_callers_path_and_mapping(spark, odd_dir, tmp_path, job):
+    path, options = str(tmp_path / "warehouse"), {"sources": {"id": "name_person"}}
+    first = rows_of(job(spark, odd_dir, work_dir=str(tmp_path / "work"), path=path, **options))
+    job(spark, odd_dir, work_dir=str(tmp_path / "work"), path=path, **options)
+    assert first and all(person_id == name for person_id, _, name, _ in first)
+    assert rows_of(spark.read.format(AVRO).load(path)) == first
+
+
+def test_mapped_exports_can_be_read_without_spark_and_set_nulls_aside(spark, data_dir, tmp_path):
+    paths = {name: str(tmp_path / name) for name in ("work_dir", "avro_path", "parquet_path")}
+    with pytest.raises(SchemaMismatch, match="field 'id'"):
+        mapped_warehouse_export(spark, data_dir, sources={"id": "no_such_column"}, **paths)
+    assert not any(Path(path).exists() for path in paths.values())
+
+    write_tables(data_dir, {"owners": [("", -1, 2, "7")] * 2 + [("bob", 30, None, "8")]})
+    for _ in range(2):
+        found = mapped_warehouse_export(spark, data_dir, **paths)
+    assert rows_of(found) == {(kind, "7", -1, "", 2): 2 for kind in ("avro", "parquet")}
+    assert rows_of(pq.read_table(paths["parquet_path"])) == {("7", -1, "", 2): 2}
+    quarantined = BatchTable(spark, f"{paths['work_dir']}/stream/quarantined", "owner_name STRING")
+    assert rows_of(quarantined.read()) == {("bob",): 1}

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader, SimpleDataSourceStreamReader
 
 from tests.compare import rows_of
-from topicweave.operators.ranges import OffsetRange
+from tests.tables import NOON, write_tables
+from topicweave.operators.ranges import OffsetRange, fetch_spans
+from topicweave.plans.replay.consumers import consumer_resume_read
 from topicweave.plans.replay.reads import declared_range_read, live_broker_read
-from topicweave.sources.kafka import source_options, span_options
-from topicweave.sources.tables import read_table
+from topicweave.sources.kafka import KafkaTopics, source_options, span_options
+from topicweave.sources.tables import SCHEMAS, read_table, records_table
 from topicweave.sources.topics import CONSUMER_SETTING, open_topics
 
 # A made-up address that nothing connects to.
@@ -21,21 +23,27 @@ BROKER = {"bootstrap.servers": "broker.invalid:9092"}
 @pytest.fixture
 def stand_in_connector(spark, monkeypatch):
     """Serve offsets 0 to 9 of a few topics. By the time of a batch read, 0 and 1 have expired."""
+    ends = {"test": 10, "example": 10, "notes": 10, "__consumer_offsets": 10, "__long": 10**12}
 
-    def records(options, first_offset):
+    def topics_of(options):
         assert options["kafka.bootstrap.servers"] and options["failOnDataLoss"] == "false"
-        for topic in ("test", "example", "notes", "__consumer_offsets"):
-            start, end = first_offset, 10
-            if "assign" in options:
-                if topic not in json.loads(options["assign"]):
-                    continue
-                start = max(start, json.loads(options["startingOffsets"])[topic]["0"])
-                end = min(end, json.loads(options["endingOffsets"])[topic]["0"])
-            elif "subscribe" in options:
-                if topic not in options["subscribe"].split(","):
-                    continue
-            elif not re.fullmatch(options["subscribePattern"], topic):
-                continue
+        if "assign" in options:
+            assigned = json.loads(options["assign"])
+            assert all(topic in ends and ids == [0] for topic, ids in assigned.items()), "unknown"
+            return list(assigned)
+        if "subscribe" in options:
+            return [topic for topic in ends if topic in options["subscribe"].split(",")]
+        return [topic for topic in ends if re.fullmatch(options["subscribePattern"], topic)]
+
+    def offset_in(topic, setting):
+        named = {"earliest": 0, "latest": ends[topic]}
+        return named[setting] if setting in named else json.loads(setting)[topic]["0"]
+
+    def records(options, first_offset):
+        for topic in topics_of(options):
+            start = max(offset_in(topic, options["startingOffsets"]), first_offset)
+            end = offset_in(topic, options.get("endingOffsets", "latest"))
+            assert end <= ends[topic] and end - start < 1000, "fetches too much"
             for offset in range(start, end):
                 yield (None, b"ann", topic, 0, offset, datetime(2024, 3, 4, tzinfo=UTC), 0)
 
@@ -51,13 +59,14 @@ def stand_in_connector(spark, monkeypatch):
             self.options = options
 
         def initialOffset(self):
-            return {"done": False}
+            return {}
 
         def read(self, start):
-            return self.readBetweenOffsets(start, None), {"done": True}
+            end = {topic: {"0": ends[topic]} for topic in topics_of(self.options)}
+            return self.readBetweenOffsets(start, end), end
 
         def readBetweenOffsets(self, start, end):
-            return iter([] if start["done"] else list(records(self.options, first_offset=0)))
+            return iter([] if start else list(records(self.options, first_offset=0)))
 
     class Connector(DataSource):
         def schema(self):
@@ -97,6 +106,8 @@ def test_settings_that_cannot_be_honoured_are_refused(spark, empty_dir):
         source_options(BROKER | {"enable.auto.commit": "true"})
     with pytest.raises(ValueError, match="earliest"):
         open_topics(spark, empty_dir, {"auto.offset.reset": "latest"})
+    with pytest.raises(ValueError, match="bootstrap.server given, but no bootstrap.servers"):
+        open_topics(spark, empty_dir, {"bootstrap.server": "broker.invalid:9092"})
 
 
 def test_ranges_become_an_assignment_without_negative_offsets():
@@ -124,3 +135,36 @@ def test_the_session_can_name_the_broker(spark, configure, empty_dir, stand_in_c
 def test_expired_offsets_are_counted_and_survived(spark, empty_dir, stand_in_connector):
     report = live_broker_read(spark, empty_dir, consumer_settings=BROKER)
     assert rows_of(report) == {(topic, 0, 0, 10, 10, 8, 2): 1 for topic in ("test", "example")}
+
+
+def test_distant_ranges_and_unknown_partitions_fetch_nothing_else(
+    spark, configure, empty_dir, stand_in_connector
+):
+    configure({CONSUMER_SETTING: json.dumps(BROKER)})
+    ranges = [OffsetRange("__long", 0, start, start + 1) for start in (5, 10**6, 10**11)]
+    ranges += [OffsetRange("test", 99, 0, 5), OffsetRange("nowhere", 0, 0, 5)]
+    fetched = declared_range_read(spark, empty_dir, ranges=ranges)
+    assert rows_of(fetched.select("msg_offset")) == {(5,): 1, (10**6,): 1, (10**11,): 1}
+
+
+def test_spans_skip_the_widest_holes(spark):
+    ranges = [("test", 0, start, start + 10) for start in (0, 5, 20, 200, 5000, 9000)]
+    table = records_table(spark, [*ranges, ("test", 1, 7, 7)], SCHEMAS["offset_ranges"])
+    spans = [span[2:] for span in fetch_spans(table, min_hole=100, max_spans=3)]
+    assert spans == [(0, 210), (5000, 5010), (9000, 9010)]
+
+
+def test_consumers_resume_from_their_saved_offsets(
+    spark, configure, data_dir, stand_in_connector, monkeypatch
+):
+    def note_options(source, reader, options, load=KafkaTopics._load):
+        seen.append(options)
+        return load(source, reader, options)
+
+    seen = []
+    monkeypatch.setattr(KafkaTopics, "_load", note_options)
+    configure({CONSUMER_SETTING: json.dumps(BROKER)})
+    batches = [("a", NOON, "test", 0, 0, 8), ("a", NOON, "notes", 7, 0, 3)]
+    delivered = consumer_resume_read(spark, write_tables(data_dir, {"consumer_batches": batches}))
+    assert json.loads(seen[-1]["startingOffsets"]) == {"notes": {"0": -2}, "test": {"0": 8}}
+    assert rows_of(delivered.select("topic")) == {("test",): 2, ("notes",): 10}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.tables import message, write_tables
 from topicweave.functions.text import decode_utf8
-from topicweave.plans.orders.lookups import owner_vehicle_lookup
+from topicweave.plans.orders.lookups import owner_vehicle_entries, owner_vehicle_lookup
 from topicweave.plans.records import person_records, salary_records
 from topicweave.plans.topics import ingest, tails, typed_records
 from topicweave.sources.tables import read_table
@@ -122,11 +122,21 @@ def test_mapper_may_not_drop_records(spark, odd_dir):
         )
 
 
-def test_tail_hands_every_record_to_the_output(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("job", [tails.topic_tail, owner_vehicle_entries])
+def test_the_default_output_writes_every_line_once(spark, odd_dir, work_dir, job):
+    for _ in range(2):
+        handed = job(spark, odd_dir, work_dir=work_dir).collect()
+    written = b"".join(path.read_bytes() for path in Path(work_dir, "lines").glob("*.txt"))
+    expected = "".join(f"{row.line}\n" for row in handed)
+    assert handed and Counter(written.decode().split("\n")) == Counter(expected.split("\n"))
+
+
+@pytest.mark.parametrize("job", [tails.topic_tail, owner_vehicle_entries])
+def test_every_record_is_handed_to_the_callers_output(spark, small_dir, tmp_path, job):
     def keep(record):
         Path(tmp_path, uuid.uuid4().hex).write_text(json.dumps(list(record.values())))
 
-    lines = tails.topic_tail(spark, small_dir, output=keep)
+    lines = job(spark, small_dir, output=keep)
     handed = Counter(tuple(json.loads(path.read_text())) for path in tmp_path.iterdir())
     assert handed
     assert_same_rows(handed, rows_of(lines))

@@ -22,6 +22,7 @@ STREAMED_TABLES = {
     "consumer_resume_read": ["topic_log"],
     "interval_head": ["topic_log"],
     "join_then_filter": ["topic_log", "persons"],
+    "mapped_warehouse_export": ["owners"],
     "owner_vehicle_lookup_upsert": ["owners", "vehicles"],
     "payload_quarantine": ["topic_log"],
     "person_upsert": ["persons"],
@@ -69,6 +70,14 @@ def test_a_table_in_one_file_still_takes_several_batches(spark, small_dir, work_
     assert committed_batches(work_dir) == [0, 1, 2]
 
 
+def test_a_folder_with_one_file_takes_several_batches_and_later_files(spark, tmp_path, work_dir):
+    for n_batches in (3, 4):
+        data_dir = write_tables(tmp_path, {"salaries": odd_tables()["salaries"]})
+        totals = stream_salary_totals(spark, data_dir, work_dir=work_dir)
+        assert_matches_sql(totals, definition_sql(stream_salary_totals), data_dir)
+        assert len(committed_batches(work_dir)) == n_batches
+
+
 def test_ledger_has_one_entry_per_batch_and_partition(spark, tmp_path, work_dir):
     for offsets in ([0, 1, 5], [6, 9]):
         log = [message("test", offset, None) for offset in offsets]

@@ -1,14 +1,16 @@
 """Starting, pacing and stopping streams."""
 
 import math
+import time
+import uuid
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.restarts import committed_batches
 from tests.tables import message, write_tables
-from topicweave.plans.topics.tails import two_topic_tail
-from topicweave.sources.tables import MAX_FILES_SETTING, stream_table
+from topicweave.plans.topics.tails import topic_tail, two_topic_tail
+from topicweave.sources.tables import MAX_BYTES_SETTING, MAX_FILES_SETTING, stream_table
 from topicweave.streaming.outputs import append_to_table, for_each_batch
 from topicweave.streaming.runner import Pace, run_streams
 
@@ -59,10 +61,32 @@ def test_a_paced_run_finishes_its_backlog_without_waiting(spark, configure, data
 
 
 def test_each_tail_has_its_own_progress_and_shows_ten_lines(spark, data_dir, work_dir, capsys):
-    log = [message(topic, n, f"line {n:02d}") for topic in ("notes", "test") for n in range(15)]
+    log = [message(topic, n, f"line {n:0200d}") for topic in ("notes", "test") for n in range(15)]
     write_tables(data_dir, {"topic_log": log[::-1]})
     assert two_topic_tail(spark, data_dir, work_dir=work_dir).count() == 30
     shown = capsys.readouterr().out
     for topic in ("notes", "test"):
         assert committed_batches(f"{work_dir}/{topic}") == [0]
-        assert [n for n in range(15) if f"{topic}--line {n:02d}" in shown] == list(range(10))
+        assert [n for n in range(15) if f"{topic}--line {n:0200d}" in shown] == list(range(10))
+
+
+def test_batches_are_limited_by_bytes(spark, configure, tmp_path, work_dir):
+    for amount in range(4):
+        data_dir = write_tables(tmp_path, {"salaries": [("ann", amount)]})
+    largest = max(file.stat().st_size for file in (tmp_path / "salaries.parquet").iterdir())
+    configure({MAX_BYTES_SETTING: str(2 * largest)})
+    assert append_to_table(stream_table(spark, data_dir, "salaries"), work_dir).count() == 4
+    assert committed_batches(work_dir) == [0, 1]
+
+
+def test_a_paced_run_hands_each_record_to_a_slow_output_once(spark, configure, data_dir, tmp_path):
+    def slow_output(record):
+        (tmp_path / f"{record['msg_offset']}-{uuid.uuid4().hex}.seen").touch()
+        time.sleep(0.3)
+
+    configure({MAX_FILES_SETTING: "1"})
+    for first in range(0, 12, 3):
+        write_tables(data_dir, {"topic_log": [message("test", first + n, "a") for n in range(3)]})
+    assert topic_tail(spark, data_dir, follow_seconds=2.5, output=slow_output).count() == 12
+    seen = sorted(int(path.name.partition("-")[0]) for path in tmp_path.glob("*.seen"))
+    assert seen == list(range(12))

@@ -9,12 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, rows_of
-from tests.tables import message, odd_tables, write_tables
+from tests.tables import NOON, message, odd_tables, write_tables
+from topicweave.operators.consumers import least_saved_offsets, saved_offsets
+from topicweave.operators.ranges import not_far_before
 from topicweave.operators.skew import ShardLayout, find_hot_keys
 from topicweave.plans.catalog import find_jobs
 from topicweave.plans.definitions import definition_sql
+from topicweave.plans.pairing.streams import record_pairs
 from topicweave.session import shuffle_width
-from topicweave.streaming.joins import MIN_SHARDS_SETTING
+from topicweave.sources.tables import read_table
+from topicweave.sources.topics import ArchivedTopics
 
 JOBS = find_jobs()
 BATCH_JOBS = [name for name, job in JOBS.items() if job.__code__.co_kwonlyargcount == 0]
@@ -38,9 +42,8 @@ def final_plan(result, capsys) -> str:
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
-def largest_state_partition(spark, work_dir) -> int:
-    state = spark.read.load(f"{work_dir}/checkpoint", format="statestore", joinSide="left")
-    return max(rows_of(state.select("partition_id")).values())
+def most_rows_of_one_task(stored) -> int:
+    return max(rows_of(stored.select(F.input_file_name())).values())
 
 
 @pytest.fixture(scope="module")
@@ -176,21 +179,89 @@ def test_left_rows_are_not_copied_for_null_keys_on_the_right(spark):
     assert hot.left_ways > 1 and hot.right_ways == 1
 
 
-def test_equal_rows_of_a_hot_name_are_spread_over_the_joins_state(spark, data_dir, work_dir):
-    write_tables(data_dir, {"salaries": [("hot", 5)] * 8000, "persons": [("a", "hot", 30, 1)]})
-    assert JOBS["sql_view_stream_join"](spark, data_dir, work_dir=work_dir).count() == 8000
-    assert largest_state_partition(spark, work_dir) < 3 * 8000 / shuffle_width(spark)
-
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["default", "large"])
+@pytest.mark.parametrize(
+    ("name", "options"),
+    [
+        ("salary_person_stream_join", {}),
+        ("sql_view_stream_join", {}),
+        ("time_bounded_stream_join", {}),
+        ("join_then_filter", {"condition": "name_person = value_text AND age > 0"}),
+    ],
+)
+def test_a_name_that_turns_hot_later_is_spread_over_tasks(
+    spark, configure, data_dir, work_dir, name, options, settings
+):
+    tasks = 4
+    # Equal rows compress so well that the thresholds must be lower still.
+    configure({name: value.replace("4KB", "100B") for name, value in settings.items()})
+    configure({"spark.sql.files.minPartitionNum": str(tasks)})
+    first = {"persons": [("a", "hot", 30, 1)], "topic_log": [message("test", 0, "hot")]}
+    write_tables(data_dir, first)
+    JOBS[name](spark, data_dir, work_dir=work_dir, **options)
+
+    for start in range(0, 8000, 1000):
+        log = [message("example", offset, "hot") for offset in range(start, start + 1000)]
+        write_tables(data_dir, {"salaries": [("hot", 5)] * 1000, "topic_log": log})
+    pairs = JOBS[name](spark, data_dir, work_dir=work_dir, **options)
+    assert pairs.count() == 8000
+    assert most_rows_of_one_task(pairs) <= 2 * 8000 / tasks
+
+
+def test_a_small_batch_reads_its_names_and_shuffles_no_history(spark, configure, tmp_path, capsys):
+    def explain(pairs, batch_id):
+        plans.append(final_plan(pairs, capsys))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8KB"})
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    plans = []
+    for offsets in (range(20_000), [20_000, 20_001]):
+        log = [message(topic, n, str(n % 9000)) for n in offsets for topic in ("test", "example")]
+        source = ArchivedTopics(spark, write_tables(tmp_path, {"topic_log": log}))
+        record_pairs(source).run(str(tmp_path / "work"), explain)
+    assert plans[1].count("In(key_hash") == 2
+    assert "Exchange hashpartitioning" not in plans[1]
 
-def test_a_name_that_turns_hot_later_can_be_provided_for(spark, configure, data_dir, work_dir):
-    configure({MIN_SHARDS_SETTING: "64"})
-    write_tables(data_dir, {"persons": [("a", "hot", 30, 1)]})
-    JOBS["sql_view_stream_join"](spark, data_dir, work_dir=work_dir)
 
-    configure({MIN_SHARDS_SETTING: "500"})
-    write_tables(data_dir, {"salaries": [("hot", 5)] * 8000})
-    assert JOBS["sql_view_stream_join"](spark, data_dir, work_dir=work_dir).count() == 8000
-    assert largest_state_partition(spark, work_dir) < 3 * 8000 / shuffle_width(spark)
+def test_saved_offsets_reach_the_scan(spark, configure, data_dir, work_dir, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    ends = [("a", 0, 70), ("b", 0, 41), ("a", 1, 55)]
+    batches = [(group, NOON, "test", partition, 0, end) for group, partition, end in ends]
+    write_tables(data_dir, {"consumer_batches": batches, "topic_log": [message("test", 0, "ann")]})
+    starts = least_saved_offsets(saved_offsets(read_table(spark, data_dir, "consumer_batches")))
+    assert starts == {("test", 0): 41}
+
+    writer = ArchivedTopics(spark, data_dir).stream(["test"], starts=starts).writeStream
+    query = writer.trigger(availableNow=True).start(format="noop", checkpointLocation=work_dir)
+    query.awaitTermination()
+    query.explain()
+    assert "GreaterThanOrEqual(msg_offset,41)" in capsys.readouterr().out.partition("Pushed")[2]
+
+
+def test_starts_of_very_many_partitions_never_skip_too_much(spark):
+    starts = {("test", number): 3 + number % 4 for number in range(1500) if number % 50}
+    columns = "'test' AS topic", "id DIV 10 AS partition_id", "id % 10 AS msg_offset"
+    log = spark.range(15_000).selectExpr(*columns)
+    read = set(rows_of(log.where(not_far_before(starts))))
+    assert {row for row in rows_of(log) if row[2] >= starts.get(row[:2], 0)} <= read
+    assert all(offset >= 3 or number % 50 == 0 for _, number, offset in read)
+
+
+def test_each_partitions_span_reaches_the_scan(spark, configure, data_dir, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "20000"})
+    ranges = [("test", number, 100 * number, 100 * number + 7) for number in range(12)]
+    write_tables(data_dir, {"offset_ranges": ranges, "topic_log": [message("test", 0, "ann")]})
+    plan = final_plan(JOBS["offset_range_read"](spark, data_dir), capsys)
+    assert all(f"LessThan(msg_offset,{end})" in plan for *_, end in ranges)
+
+
+@pytest.mark.parametrize("name", ["incremental_join_delta", "replay_join_backfill"])
+def test_messages_are_marked_once_for_a_partial_join(spark, configure, small_dir, capsys, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    JOBS[name](spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("FileScan") == 4
+    assert "topic_log" not in plan
 
 
 @pytest.mark.parametrize(

@@ -21,9 +21,10 @@ from topicweave.plans.topics.ingest import (
     topic_state_upsert,
 )
 from topicweave.plans.topics.typed_records import record_text_dump
-from topicweave.sinks.tables import BatchTable, MergeTable
+from topicweave.sinks.tables import BatchTable, MergeTable, last_part_length
 from topicweave.sources.tables import SCHEMAS, read_table, records_table
 from topicweave.storage import folders
+from topicweave.storage.publishing import publish_batch, publish_table
 from topicweave.storage.versions import current_version, new_version, write_version
 
 TOTALS = "name STRING, total BIGINT"
@@ -64,7 +65,7 @@ def test_a_failed_write_leaves_the_earlier_version_current(spark, work_dir):
 
 
 def test_merge_table_counts_retried_batches_once_across_folds(spark, work_dir):
-    table = MergeTable(spark, work_dir, TOTALS, add_up, fan_in=2)
+    table = MergeTable(spark, work_dir, TOTALS, add_up, max_parts=2)
     assert table.read().isEmpty()
     for batch_id in (0, 1, 1, 2, 3, 4, 4, 5, 6):
         table.merge(records_table(spark, [("ann", 10**batch_id), (None, 1)], TOTALS), batch_id)
@@ -75,11 +76,11 @@ def test_merge_table_counts_retried_batches_once_across_folds(spark, work_dir):
     assert rows_of(table.read(keys=nameless)) == {(None, 7): 1}
     in_use = {local_path(file).parent for file in table.read().inputFiles()}
     superseded = set(map(local_path, table.superseded_paths()))
-    assert (len(in_use), len(superseded), len(in_use | superseded)) == (3, 7, 10)
+    assert (len(in_use), len(superseded), len(in_use | superseded)) == (2, 8, 10)
 
 
 def test_superseded_folders_can_go_even_while_a_batch_awaits_its_retry(spark, work_dir):
-    table = MergeTable(spark, work_dir, TOTALS, add_up, fan_in=2)
+    table = MergeTable(spark, work_dir, TOTALS, add_up, max_parts=1)
     one = records_table(spark, [("ann", 1)], TOTALS)
     for batch_id in (0, 1):
         table.merge(one, batch_id)
@@ -93,6 +94,61 @@ def test_superseded_folders_can_go_even_while_a_batch_awaits_its_retry(spark, wo
     assert rows_of(table.read()) == {("ann", 3): 1}
 
 
+def test_200_batches_list_no_more_folders_each_than_the_first_20(spark, work_dir, monkeypatch):
+    # Rows that take no Spark job to write stand in for real ones, so that 200 batches are quick.
+    rows = SimpleNamespace(schema=None, write=SimpleNamespace(parquet=lambda path: None))
+    listed, matching = [], folders.matching
+
+    def count_listing(session, pattern):
+        found = matching(session, pattern)
+        listed[-1] += max(len(found), 1)
+        return found
+
+    def count_scan(session, schema, paths):
+        listed[-1] += len(paths)
+        return rows
+
+    monkeypatch.setattr(folders, "matching", count_listing)
+    monkeypatch.setattr("topicweave.sinks.tables._read", count_scan)
+    table = MergeTable(spark, work_dir, TOTALS, lambda found: found)
+    for batch_id in range(200):
+        listed.append(0)
+        table.read(before=batch_id)
+        table.merge(rows, batch_id)
+    assert max(listed) == max(listed[:20])
+
+
+def test_folds_rewrite_a_row_only_a_few_times():
+    lengths = [last_part_length(batches, 16) for batches in range(1000)]
+    assert sum(length for length in lengths if length > 1) < 3 * 1000
+
+
+def test_a_batch_is_published_once_even_if_its_files_were_half_moved(spark, tmp_path, monkeypatch):
+    path, write, move = str(tmp_path / "out"), spark.range(0, 9, 1, 3).write.parquet, folders.move
+
+    def move_one_and_fail(*arguments):
+        move(*arguments)
+        raise OSError("cut short")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(folders, "move", move_one_and_fail)
+        publish_batch(spark, path, str(tmp_path), 0, write)
+    for _ in range(2):
+        publish_batch(spark, path, str(tmp_path), 0, write)
+        assert rows_of(spark.read.parquet(path)) == {(number,): 1 for number in range(9)}
+
+
+def test_a_table_replaces_only_its_own_files_and_deletes_none(spark, tmp_path):
+    for size in (5, 2):
+        publish_table(spark, str(tmp_path), spark.range(0, size, 1, 1).write.parquet)
+    assert spark.read.parquet(str(tmp_path)).count() == 2
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(list(tmp_path.rglob("*.superseded"))) == 1
+
+    (tmp_path / "theirs.parquet").touch()
+    with pytest.raises(FileExistsError, match="theirs"):
+        publish_table(spark, str(tmp_path), spark.range(1).write.parquet)
+
+
 def test_archive_is_laid_out_by_topic_and_utc_day(spark, data_dir, work_dir):
     log = [message("test", 0, "ann", NOON.replace(hour=23)), message("", 0, None)]
     write_tables(data_dir, {"topic_log": log})

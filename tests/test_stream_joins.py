@@ -11,7 +11,8 @@ from tests.tables import message, odd_tables, write_tables
 from topicweave.plans.pairing import streams
 from topicweave.plans.pairing.sides import PAIR_ID
 from topicweave.plans.topics.typed_records import person_record_stream, salary_record_stream
-from topicweave.storage.versions import current_version
+from topicweave.sources.tables import stream_table
+from topicweave.streaming.statements import as_stream_join
 
 ALL_PAIRS = f"SELECT {', '.join(PAIR_ID)}, name FROM salary_messages NATURAL JOIN person_messages"
 
@@ -65,7 +66,7 @@ def test_scheduled_runs_lose_and_double_no_pair_after_a_crash(spark, data_dir, w
     assert_same_rows(rows_of(pairs.drop("run_no")), sql_rows(ALL_PAIRS, data_dir))
 
 
-def test_shards_of_hot_names_hold_while_traffic_shifts(spark, data_dir, work_dir):
+def test_a_followed_join_is_complete_while_traffic_shifts(spark, data_dir, work_dir):
     early = messages("example", 0, ["both"] * 210 + ["rising"])
     early += messages("test", 0, ["both"] * 210 + ["rising"])
     write_tables(data_dir, {"topic_log": early})
@@ -76,8 +77,6 @@ def test_shards_of_hot_names_hold_while_traffic_shifts(spark, data_dir, work_dir
     write_tables(data_dir, {"topic_log": later})
     pairs = streams.salary_person_stream_join(spark, data_dir, work_dir=work_dir, follow_seconds=1)
 
-    layout = spark.read.parquet(current_version(spark, f"{work_dir}/hot_keys"))
-    assert rows_of(layout.select("left_ways", "right_ways")) == {(2, 2): 1}
     assert_same_rows(rows_of(pairs.select(*PAIR_ID, "name")), sql_rows(ALL_PAIRS, data_dir))
 
 
@@ -102,3 +101,66 @@ def test_filter_after_a_join_may_be_any_condition_with_an_equality(spark, odd_di
 def test_filter_without_an_equality_is_refused(spark, odd_dir):
     with pytest.raises(PySparkException, match="without equality predicate"):
         streams.join_then_filter(spark, odd_dir, condition="name_person < value_text")
+
+
+def test_the_views_hold_only_the_columns_of_their_tables(spark, data_dir):
+    write_tables(data_dir, {"salaries": [("ann", 5)]})
+    found = streams.sql_view_stream_join(
+        spark, data_dir, statement="SELECT to_json(struct(*)) AS text FROM salary;"
+    )
+    assert rows_of(found) == {('{"payee_name":"ann","amount":5}',): 1}
+
+
+@pytest.mark.parametrize(
+    ("statement", "keys"),
+    [
+        ("FROM {s} JOIN {p} ON age > 0 AND id = payee_name", ("payee_name", "id")),
+        ("FROM {p}, {s} WHERE upper(id) = payee_name AND amount = age", ("age", "amount")),
+        ("FROM {s} JOIN {p} ON upper(payee_name) = name_person", None),
+        ("FROM {s} LEFT JOIN {p} ON payee_name = name_person", "no plain join"),
+        ("FROM {s} a JOIN {s} b USING (payee_name)", "no plain join"),
+        ("FROM {s} JOIN {p} ON amount = age LIMIT 3", "no plain join"),
+        ("FROM (SELECT DISTINCT amount FROM {s}) JOIN {p} ON amount = age", "no plain join"),
+        ("FROM {s} JOIN range(5) ON amount = id", "no plain join"),
+    ],
+)
+def test_only_plain_joins_are_run_batch_by_batch(spark, empty_dir, statement, keys):
+    tables = {name[0]: stream_table(spark, empty_dir, name) for name in ("salaries", "persons")}
+    join = as_stream_join(lambda given: spark.sql(f"SELECT * {statement}", **given), tables)
+    assert (join.keys if join else "no plain join") == keys
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
+def test_the_default_statement_on_the_topics_is_the_main_join(spark, request, tables, capsys):
+    data_dir = request.getfixturevalue(tables)
+    pairs = streams.topic_view_sql(spark, data_dir)
+    assert "Batch 0" in capsys.readouterr().out
+    assert spark.table("salary").columns + spark.table("persons").columns == pairs.columns
+    expected = streams.salary_person_stream_join(spark, data_dir).drop(*PAIR_ID)
+    assert pairs.dtypes == expected.dtypes
+    assert_same_rows(rows_of(pairs), rows_of(expected))
+
+
+@pytest.mark.parametrize(
+    ("statement", "expected"),
+    [
+        (
+            "SELECT e.VALUE FROM exampledata e JOIN persons ON value = name_person -- {raw}",
+            "SELECT name FROM salary_messages NATURAL JOIN person_messages",
+        ),
+        (
+            "SELECT name FROM salary UNION ALL SELECT name_person FROM persons",
+            "SELECT name FROM salary_messages UNION ALL SELECT name FROM person_messages",
+        ),
+        (
+            "SELECT name, count(*) AS n FROM salary GROUP BY name",
+            "SELECT name, count(*) FROM salary_messages GROUP BY name",
+        ),
+    ],
+)
+def test_any_streamable_statement_runs_on_topics(spark, data_dir, work_dir, statement, expected):
+    log = odd_tables()["topic_log"]
+    for part in (log[::2], log[1::2]):
+        write_tables(data_dir, {"topic_log": part})
+        found = streams.topic_view_sql(spark, data_dir, work_dir=work_dir, statement=statement)
+    assert_same_rows(rows_of(found), sql_rows(expected, data_dir))

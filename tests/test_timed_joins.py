@@ -4,17 +4,20 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, rows_of
-from tests.restarts import forget_last_commit
+from tests.restarts import committed_batches, forget_last_commit
 from tests.tables import NOON, message, odd_tables, write_tables
 from topicweave.functions.times import HOUR
 from topicweave.plans.definitions import definition_sql
 from topicweave.plans.pairing import timed
+from topicweave.plans.pairing.sides import NAMES, TIMES, split_sides
+from topicweave.sinks.tables import BatchTable
 from topicweave.sources.tables import MAX_FILES_SETTING
 from topicweave.sources.topics import ArchivedTopics
 from topicweave.streaming.lateness import LatenessGate
-from topicweave.streaming.timed_joins import LateRowsDropped
+from topicweave.streaming.timed_joins import InputEnded, LateRows, TimedJoin
 
 
 def salary(offset, name, hours):
@@ -40,15 +43,17 @@ def test_old_messages_are_forgotten_and_allowed_lateness_is_exact(spark, data_di
     deliver(data_dir, salary(0, "old", 0), salary(1, "ann", 7), salary(2, "cy", 10))
     deliver(data_dir, person(0, "old", 1), person(1, "bob", 10))
     assert offsets(run()) == {(0, 0)}
-    state = spark.read.load(f"{work_dir}/checkpoint", format="statestore", joinSide="left")
-    assert rows_of(state.select("value.name")) == {("ann",): 1, ("cy",): 1}
+    sides = split_sides(ArchivedTopics(spark, data_dir).read())
+    join = TimedJoin(*sides, work_dir, keys=NAMES, times=TIMES, bound=HOUR, lateness=2 * HOUR)
+    remembered = join.history.read().select("left_row.name").dropna()
+    assert rows_of(remembered) == {("ann",): 1, ("cy",): 1}
 
     deliver(data_dir, person(2, "ann", 8))
     assert offsets(run()) == {(0, 0), (1, 2)}
 
     deliver(data_dir, person(3, "old", 0))
     for _ in range(2):
-        with pytest.raises(LateRowsDropped):
+        with pytest.raises(LateRows):
             run()
 
 
@@ -79,11 +84,58 @@ def test_a_disordered_backlog_may_take_many_batches(spark, configure, tmp_path,
     assert_matches_sql(job(spark, str(tmp_path)), definition_sql(job), str(tmp_path))
 
 
+def test_a_failure_does_not_hide_a_late_message(spark, configure, data_dir, work_dir, monkeypatch):
+    def run():
+        return timed.time_bounded_stream_join(spark, data_dir, work_dir=work_dir, lateness=HOUR)
+
+    def fail_in_batch_three(table, rows, batch_id, write=BatchTable.write):
+        if batch_id == 3:
+            raise OSError("output is gone")
+        return write(table, rows, batch_id)
+
+    configure({MAX_FILES_SETTING: "1"})
+    deliver(data_dir, salary(0, "old", 0), salary(1, "ann", 90), person(0, "ann", 90))
+    deliver(data_dir, person(1, "old", 0))
+    deliver(data_dir, person(2, "ann", 91))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(BatchTable, "write", fail_in_batch_three)
+        run()
+    assert offsets(run()) == {(0, 1), (1, 0), (1, 2)}
+
+
+def test_a_work_folder_stays_open_until_its_input_is_ended(spark, data_dir, work_dir):
+    def run(**options):
+        return timed.stream_join_with_timeouts(spark, data_dir, work_dir=work_dir, **options)
+
+    deliver(data_dir, salary(0, "ann", 0), salary(1, "bob", 0))
+    assert offsets(run()) == set()
+    deliver(data_dir, person(0, "ann", 1))
+    assert offsets(run()) == {(0, 0)}
+    assert offsets(run(input_ends=True)) == offsets(run()) == {(0, 0), (1, None)}
+
+    deliver(data_dir, person(1, "bob", 2))
+    with pytest.raises(InputEnded):
+        run()
+    assert committed_batches(work_dir) == [0, 1]
+
+
+def test_a_slow_partition_is_not_late_because_of_a_fast_one(spark, data_dir, work_dir):
+    def slow_person(offset, hours):
+        return message("test", offset, "ann", NOON + hours * HOUR, partition_id=1)
+
+    deliver(data_dir, salary(0, "ann", 1), salary(1, "bob", 90), person(0, "cy", 90))
+    for offset, hours in [(5, -2), (6, 1)]:
+        deliver(data_dir, slow_person(offset, hours))
+        result = timed.late_dropping_stream_join(spark, data_dir, work_dir=work_dir)
+    assert offsets(result, "outcome") == {(0, 6, "paired")}
+
+
 def test_late_messages_are_set_aside_and_counted_across_batches(spark, data_dir, work_dir):
     def run():
         return timed.late_dropping_stream_join(spark, data_dir, work_dir=work_dir, lateness=HOUR)
 
     deliver(data_dir, salary(0, "ann", 8), salary(1, "bob", 10), salary(2, "ann", 8.5))
+    deliver(data_dir, person(-1, "cy", 10))
     run()
     forget_last_commit(work_dir)
     deliver(data_dir, person(0, "ann", 8.9), person(1, "ann", 9), person(2, "bob", 11.5))
@@ -93,7 +145,7 @@ def test_late_messages_are_set_aside_and_counted_across_batches(spark, data_dir,
     assert offsets(result, "outcome") == expected
     assert result.count() == 3
     gate = LatenessGate(ArchivedTopics(spark, data_dir).read(), work_dir, HOUR)
-    assert rows_of(gate.counts()) == {("example", 3, 1): 1, ("test", 3, 1): 1}
+    assert rows_of(gate.counts()) == {("example", 3, 1): 1, ("test", 4, 1): 1}
     assert set(rows_of(gate.late_messages())) == {salary(2, "ann", 8.5), person(0, "ann", 8.9)}
 
 

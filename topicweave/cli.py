@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 import pandas as pd
@@ -13,7 +13,7 @@ from topicweave.operators.conform import SchemaFile
 from topicweave.operators.ranges import OffsetRange
 from topicweave.plans.catalog import find_jobs
 from topicweave.session import build_session
-from topicweave.sinks.lines import log_line, print_line
+from topicweave.sinks.lines import print_line
 from topicweave.sources.topics import CONSUMER_SETTING
 from topicweave.streaming.outputs import show_rows
 
@@ -37,13 +37,20 @@ def offset_range(text: str) -> OffsetRange:
     return OffsetRange(topic, *map(int, numbers))
 
 
-def line_output(text: str) -> RecordOutput:
-    """Parse `log` or `print`."""
-    if text not in ("log", "print"):
+def line_output(text: str) -> RecordOutput | None:
+    """Parse `text`, for files in the work folder, or `print`."""
+    if text not in ("text", "print"):
         raise ValueError(text)
-    return print_line if text == "print" else log_line
+    return print_line if text == "print" else None
 
 
+class _StoreMapping(argparse.Action):
+    def __call__(self, parser, namespace, values, option_string=None):
+        setattr(namespace, self.dest, dict(values))
+
+
+_SETTINGS = {"nargs": "+", "type": setting, "action": _StoreMapping, "metavar": "NAME=VALUE"}
+
 # How to read a job argument of each type. Arguments of other types are for callers in Python.
 _OPTION_KINDS = {
     str: {},
@@ -52,10 +59,13 @@ _OPTION_KINDS = {
     int: {"type": int},
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
+    bool | None: {"action": argparse.BooleanOptionalAction},
     timedelta: {"type": duration},
     Sequence[str]: {"nargs": "+"},
     Sequence[OffsetRange]: {"nargs": "+", "type": offset_range},
-    RecordOutput: {"type": line_output, "metavar": "{log,print}", "help": "default: log"},
+    Mapping[str, str]: _SETTINGS,
+    Mapping[str, str] | None: _SETTINGS,
+    RecordOutput | None: {"type": line_output, "metavar": "{text,print}", "help": "default: text"},
 }
 
 

@@ -6,12 +6,21 @@ from pyspark.sql import functions as F
 from topicweave.operators.dedup import keep_highest
 from topicweave.operators.joins import lookup
 from topicweave.operators.offsets import count_below, held_extents
-from topicweave.operators.ranges import MAX_FILTER_TOPICS, PARTITION, OffsetRange, non_empty
+from topicweave.operators.ranges import (
+    MAX_FILTER_TOPICS,
+    MESSAGE_ID,
+    PARTITION,
+    OffsetRange,
+    StartOffsets,
+    non_empty,
+)
 from topicweave.operators.running import block_of, with_preceding
 from topicweave.storage.versions import materialize
 
 GROUP_PARTITION = ("consumer_group", *PARTITION)
 
+_STRETCH_BITS = 6
+
 
 def saved_offsets(batches: DataFrame) -> DataFrame:
     """Return each group's `saved_offset` per partition, and the `batch_ts` at which it was saved.
@@ -28,6 +37,16 @@ def followed_topics(saved: DataFrame) -> list[str] | None:
     return [row.topic for row in topics] if 0 < len(topics) <= MAX_FILTER_TOPICS else None
 
 
+def least_saved_offsets(saved: DataFrame) -> StartOffsets:
+    """Return where a shared stream can start in the partitions that all their groups have read."""
+    followers = _subscriptions(saved).groupBy("topic").agg(F.count("*").alias("n_groups"))
+    least = saved.groupBy(*PARTITION).agg(
+        F.min("saved_offset").alias("start"), F.count("*").alias("n_groups")
+    )
+    starts = least.join(followers, ["topic", "n_groups"]).collect()
+    return {(row.topic, row.partition_id): row.start for row in starts}
+
+
 def unread_messages(log: DataFrame, saved: DataFrame) -> DataFrame:
     """Pair each group with the messages of its topics from its saved offsets on.
 
@@ -76,6 +95,37 @@ def find_skipped_ranges(log: DataFrame, batches: DataFrame) -> DataFrame:
     return skipped.drop("deliveries")
 
 
+def first_receipts(log: DataFrame, batches: DataFrame) -> DataFrame:
+    """Give each group every message that it received, with `msg_ts` and the first `batch_ts`.
+
+    Messages meet ranges within stretches of 64 offsets. The stretches that hold messages are
+    numbered, and a range is copied to just those, so its width alone costs nothing.
+    """
+    stretch = F.shiftright("msg_offset", _STRETCH_BITS)
+    held = materialize(log.select(*PARTITION, stretch.alias("msg_offset")).distinct(), "stretches")
+    ranges = (
+        non_empty(batches)
+        .groupBy("consumer_group", *OffsetRange._fields)
+        .agg(F.min("batch_ts").alias("batch_ts"))
+        .withColumn("first", F.shiftright("from_offset", _STRETCH_BITS))
+        .withColumn("beyond", F.shiftright(F.col("until_offset") - 1, _STRETCH_BITS) + 1)
+    )
+    ends = ranges.select(*PARTITION, F.explode(F.array("first", "beyond")).alias("offset"))
+    numbers = materialize(count_below(held, ends.union(held)), "stretch-numbers")
+
+    ranges = _with_count(_with_count(ranges, numbers, "first", "low"), numbers, "beyond", "high")
+    copies = ranges.where("low < high").selectExpr("*", "explode(sequence(low, high - 1)) number")
+    numbered = _with_count(held.toDF(*PARTITION, "stretch"), numbers, "stretch", "number")
+    return (
+        log.select(*MESSAGE_ID, "msg_ts", stretch.alias("stretch"))
+        .join(copies.join(numbered, [*PARTITION, "number"]), [*PARTITION, "stretch"])
+        .where("msg_offset >= from_offset AND msg_offset < until_offset")
+        .groupBy("consumer_group", *MESSAGE_ID, "stretch", "msg_ts")
+        .agg(F.min("batch_ts").alias("batch_ts"))
+        .drop("stretch")
+    )
+
+
 def check_requests(log: DataFrame, ranges: DataFrame) -> DataFrame:
     """Give each distinct range its number of copies, its number of messages and a verdict."""
     requests = ranges.groupBy(*OffsetRange._fields).agg(F.count("*").alias("n_requests"))

@@ -4,12 +4,15 @@ A table of ranges has the columns of `OffsetRange`. Ranges may repeat, overlap,
 inverted, and reach far outside the log.
 """
 
-from collections.abc import Iterable
+import itertools
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicweave.operators.dedup import keep_first_n
 from topicweave.operators.running import block_of, with_preceding
 from topicweave.storage.versions import materialize
 
@@ -18,6 +21,8 @@ MESSAGE_ID = (*PARTITION, "msg_offset")
 
 # A filter of some thirty ranges generates a method too long for the JVM to compile.
 _MAX_FILTER_RANGES = 8
+_MAX_FILTER_BOXES = 200
+_MAX_SPANS = 100_000
 MAX_FILTER_TOPICS = 200
 
 _MAX_RANGES_PER_PARTITION = 32
@@ -33,6 +38,10 @@ class OffsetRange(NamedTuple):
     until_offset: int
 
 
+# The offset to start from, by topic and partition.
+StartOffsets = Mapping[tuple[str, int], int]
+
+
 def non_empty(ranges: DataFrame) -> DataFrame:
     """Drop the ranges that cover no offset."""
     return ranges.where("from_offset < until_offset")
@@ -58,24 +67,43 @@ def merge_ranges(ranges: DataFrame, count_as: str) -> DataFrame:
     ).agg(F.max("until_offset").alias("until_offset"), F.sum(count_as).alias(count_as))
 
 
+def fetch_spans(ranges: DataFrame, min_hole: int, max_spans: int) -> list[OffsetRange]:
+    """Cover each partition's ranges by at most `max_spans` spans, in order of topic and offset.
+
+    The spans leave out the widest holes between ranges, if those have at least `min_hole` offsets.
+    """
+    ranges = non_empty(ranges).select(*OffsetRange._fields).dropna()
+    furthest = F.max("until_offset").alias("until_offset")
+    starts = ranges.groupBy(*PARTITION, "from_offset").agg(furthest)
+    holes = _with_reach(starts).withColumn("lead", F.expr("try_subtract(reach, from_offset)"))
+    holes = holes.where(f"reach < from_offset AND coalesce(lead <= -{min_hole}, true)")
+    widest = keep_first_n(holes, PARTITION, ["lead", "reach"], max_spans - 1, "number")
+    edges = (
+        widest.select(*PARTITION, "reach", "from_offset")
+        .union(_partition_spans(ranges).drop("n_ranges"))
+        .select(*PARTITION, F.explode(F.array("reach", "from_offset")))
+    )
+    found = sorted(edges.collect())
+    return [OffsetRange(*start, end[-1]) for start, end in zip(found[::2], found[1::2])]
+
+
 def keep_covered(log: DataFrame, ranges: DataFrame) -> DataFrame:
     """Keep, once each, the messages that any of the ranges covers.
 
-    A handful of ranges become a filter, which lets Parquet skip data. While no partition has many,
-    a message is compared with all ranges of its partition. Beyond that, ranges are cut into
-    stretches of 1,024 offsets, and a message is compared only within its own stretch.
+    A handful of ranges become a filter, which lets Parquet skip data. Of more, each partition's
+    span does. While no partition has many, a message is then compared with all ranges of its
+    partition. Beyond that, ranges are cut into stretches of 1,024 offsets, and a message is
+    compared only within its own stretch.
     """
     ranges = non_empty(ranges).select(*OffsetRange._fields).dropna()
     first_ranges = ranges.take(_MAX_FILTER_RANGES + 1)
     if len(first_ranges) <= _MAX_FILTER_RANGES:
         return log.where(_any_covers(first_ranges))
 
-    topics = _topic_spans(ranges).take(MAX_FILTER_TOPICS + 1)
-    if len(topics) <= MAX_FILTER_TOPICS:
-        names, starts, ends, most_ranges = zip(*topics, strict=True)
-        within_span = F.col("msg_offset").between(min(starts), max(ends) - 1)
-        log = log.where(F.col("topic").isin(*names) & within_span)
-        if max(most_ranges) <= _MAX_RANGES_PER_PARTITION:
+    spans = _partition_spans(ranges).take(_MAX_SPANS + 1)
+    if len(spans) <= _MAX_SPANS:
+        log = log.where(_within_spans([OffsetRange(*span[:-1]) for span in spans]))
+        if max(span.n_ranges for span in spans) <= _MAX_RANGES_PER_PARTITION:
             return log.join(_as_pieces(ranges, "until_offset - 1"), _covers(), "left_semi")
     return log.join(_pieces(log, ranges), [_covers(), _same_stretch()], "left_semi")
 
@@ -86,6 +114,67 @@ def mark_covered(log: DataFrame, ranges: DataFrame, flag: str) -> DataFrame:
     return marked.select(*log.columns, F.isnotnull("_first").alias(flag))
 
 
+def not_far_before(starts: StartOffsets) -> Column:
+    """Return a scan filter that drops messages before `starts`, and none from there on.
+
+    Of hundreds of partitions, neighbours share the least of their starts.
+    """
+    spans = [OffsetRange(*partition, start, start) for partition, start in starts.items()]
+    skipped = _in_boxes(spans, "msg_offset < {low}")
+    return F.lit(True) if skipped is None else _apart(f"NOT {skipped}")
+
+
+def _within_spans(spans: Sequence[OffsetRange]) -> Column:
+    within = _in_boxes(spans, "msg_offset >= {low} AND msg_offset < {high}")
+    return F.lit(True) if within is None else _apart(within)
+
+
+def _in_boxes(spans: Sequence[OffsetRange], offset_test: str) -> str | None:
+    """Return SQL that tests each partition's offsets against its span, or its neighbourhood's.
+
+    Returns None if the topics are too many for a filter.
+    """
+    if len({span.topic for span in spans}) > MAX_FILTER_TOPICS:
+        return None
+    width, by_topic = math.ceil(len(spans) / _MAX_FILTER_BOXES), {}
+
+    def box_of(numbered: tuple[int, OffsetRange]) -> tuple:
+        number, span = numbered
+        return span.topic, number // width, span.partition_id - number
+
+    for (topic, *_), members in itertools.groupby(enumerate(sorted(spans)), box_of):
+        _, ids, starts, ends = zip(*(span for _, span in members))
+        partitions = f"partition_id >= {ids[0]} AND partition_id <= {ids[-1]}"
+        offsets = offset_test.format(low=min(starts), high=max(ends))
+        by_topic.setdefault(topic, []).append(
+            f"{partitions if len(ids) > 1 else f'partition_id = {ids[0]}'} AND {offsets}"
+        )
+    if sum(map(len, by_topic.values())) > _MAX_FILTER_BOXES + MAX_FILTER_TOPICS:
+        return None
+    return _any_of([f"{_is_topic(name)} AND {_any_of(boxes)}" for name, boxes in by_topic.items()])
+
+
+def _any_of(tests: Sequence[str]) -> str:
+    """Join SQL tests by OR in a balanced tree, as Spark recurses over it."""
+    if len(tests) < 2:
+        return f"({tests[0]})" if tests else "false"
+    half = len(tests) // 2
+    return f"({_any_of(tests[:half])} OR {_any_of(tests[half:])})"
+
+
+def _apart(condition: str) -> Column:
+    """Keep a long filter out of whole-stage code, where it would be too long to be compiled.
+
+    Any higher-order function does that, and Spark then cuts the filter into short methods.
+    """
+    return F.expr(f"{condition} AND exists(array(msg_offset), offset -> true)")
+
+
+def _is_topic(topic: str) -> str:
+    # A topic is written as its bytes, so no character in it needs escaping.
+    return f"topic = string(X'{topic.encode().hex()}')"
+
+
 def _with_reach(starts: DataFrame) -> DataFrame:
     """Add `reach`, the furthest end among the partition's ranges that start earlier."""
     return with_preceding(
@@ -98,20 +187,18 @@ def _with_reach(starts: DataFrame) -> DataFrame:
 
 
 def _any_covers(ranges: Iterable[OffsetRange]) -> Column:
-    # A topic is written as its bytes, so no character in it needs escaping.
     tests = [
-        f"topic = string(X'{topic.encode().hex()}') AND partition_id = {partition_id}"
+        f"{_is_topic(topic)} AND partition_id = {partition_id}"
         f" AND msg_offset >= {from_offset} AND msg_offset < {until_offset}"
         for topic, partition_id, from_offset, until_offset in ranges
     ]
-    return F.expr(" OR ".join(tests) or "false")
+    return F.expr(_any_of(tests))
 
 
-def _topic_spans(ranges: DataFrame) -> DataFrame:
-    """Return each topic, its lowest start, its highest end and the most ranges of one partition."""
-    span = F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset")
-    partitions = ranges.groupBy(*PARTITION).agg(*span, F.count("*").alias("n_ranges"))
-    return partitions.groupBy("topic").agg(*span, F.max("n_ranges"))
+def _partition_spans(ranges: DataFrame) -> DataFrame:
+    """Return each partition with its lowest start, its highest end and `n_ranges`."""
+    span = F.min("from_offset"), F.max("until_offset")
+    return ranges.groupBy(*PARTITION).agg(*span, F.count("*").alias("n_ranges"))
 
 
 def _pieces(log: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Finding and spreading hot join keys where adaptive execution cannot, as in stream joins.
+"""Finding and spreading hot join keys where adaptive execution cannot, as in windows.
 
 A hot key is laid out on a grid of shards, `left_ways` by `right_ways`. A left row goes to every
 shard of one grid row and a right row to every shard of one grid column, so each pair meets in
-exactly one shard. By default other keys have a single shard, and their rows are not copied.
+exactly one shard. Other keys have a single shard, and their rows are not copied.
 """
 
 from dataclasses import dataclass
@@ -44,13 +44,9 @@ def find_hot_keys(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ShardLayout:
-    """The grids of `hot_keys`, and the least number of ways that any key's left rows are spread.
-
-    A row's place in its grid is chosen by hashing its `position` column.
-    """
+    """The grids of `hot_keys`. A row's place in its grid is chosen by hashing its `position`."""
 
     hot_keys: DataFrame
-    min_left_ways: int = 1
 
     def place_left(self, rows: DataFrame, key: str, position: str) -> DataFrame:
         """Add `shards`, the grid row that a left row belongs to."""
@@ -64,7 +60,7 @@ class ShardLayout:
 
     def _place(self, rows: DataFrame, key: str, position: str, shards: str) -> DataFrame:
         grid = {
-            "left_ways": F.expr(f"greatest(left_ways, {self.min_left_ways})"),
+            "left_ways": F.expr("coalesce(left_ways, 1)"),
             "right_ways": F.expr("coalesce(right_ways, 1)"),
         }
         return (

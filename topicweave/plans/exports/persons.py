@@ -1,5 +1,10 @@
-"""Exporting persons, and the persons of joined pairs, to the warehouse."""
+"""Exporting persons, and the persons of joined pairs, to the warehouse.
 
+An export's files lie directly in `path`, by default `<work_dir>/rows`, and its progress and
+quarantine in `work_dir`. `sources` maps fields of the schema to columns that are named differently.
+"""
+
+from collections.abc import Mapping
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +15,9 @@ from topicweave.plans.pairing.streams import record_pairs
 from topicweave.sinks.exports import AVRO, PARQUET, Export, compact_export, export_table
 from topicweave.sources.tables import read_table
 from topicweave.sources.topics import open_topics
-from topicweave.storage.folders import work_folder
+from topicweave.storage.folders import make_folder, work_folder
 from topicweave.storage.versions import new_version
-from topicweave.streaming.outputs import append_to_export
+from topicweave.streaming.outputs import exporting
 
 EXPORT_SCHEMA = files(__package__) / "person_export.avsc"
 EXPORT_SCHEMA_V2 = files(__package__) / "person_export_v2.avsc"
@@ -23,10 +28,13 @@ def stream_join_avro_export(
     data_dir: str,
     *,
     work_dir: str | None = None,
+    path: str | None = None,
+    sources: Mapping[str, str] | None = None,
     schema_file: SchemaFile = EXPORT_SCHEMA,
 ) -> DataFrame:
     """Append the salary and person stream join to an Avro folder under a declared schema."""
-    return _export_pairs(spark, data_dir, work_dir, Export(AVRO, DeclaredSchema.load(schema_file)))
+    export = Export(AVRO, DeclaredSchema.load(schema_file), sources)
+    return _export_pairs(spark, data_dir, work_dir, export, path)
 
 
 def stream_join_parquet_export(
@@ -34,11 +42,13 @@ def stream_join_parquet_export(
     data_dir: str,
     *,
     work_dir: str | None = None,
+    path: str | None = None,
+    sources: Mapping[str, str] | None = None,
     schema_file: SchemaFile = EXPORT_SCHEMA,
 ) -> DataFrame:
     """Append the salary and person stream join to a Parquet folder under a declared schema."""
-    export = Export(PARQUET, DeclaredSchema.load(schema_file))
-    return _export_pairs(spark, data_dir, work_dir, export)
+    export = Export(PARQUET, DeclaredSchema.load(schema_file), sources)
+    return _export_pairs(spark, data_dir, work_dir, export, path)
 
 
 def persons_avro_export(
@@ -46,12 +56,14 @@ def persons_avro_export(
     data_dir: str,
     *,
     work_dir: str | None = None,
+    path: str | None = None,
+    sources: Mapping[str, str] | None = None,
     schema_file: SchemaFile = EXPORT_SCHEMA,
 ) -> DataFrame:
     """Write the person records as Avro, quarantining those with a null in a required field."""
-    export = Export(AVRO, DeclaredSchema.load(schema_file))
+    export = Export(AVRO, DeclaredSchema.load(schema_file), sources)
     persons = read_table(spark, data_dir, "persons")
-    return export_table(persons, work_folder(spark, work_dir, "person-export"), export)
+    return export_table(persons, work_folder(spark, work_dir, "person-export"), export, path)
 
 
 def paid_persons_parquet_export(
@@ -59,16 +71,18 @@ def paid_persons_parquet_export(
     data_dir: str,
     *,
     work_dir: str | None = None,
+    path: str | None = None,
+    sources: Mapping[str, str] | None = None,
     schema_file: SchemaFile = EXPORT_SCHEMA,
 ) -> DataFrame:
     """Join the salary and person tables, and write the pairs as Parquet under a declared schema.
 
     The pairs that `export_conformance_report` counts as breaking the schema are quarantined.
     """
-    export = Export(PARQUET, DeclaredSchema.load(schema_file))
+    export = Export(PARQUET, DeclaredSchema.load(schema_file), sources)
     salaries, persons = (read_table(spark, data_dir, name) for name in ("salaries", "persons"))
     pairs = salaries.join(persons, F.expr("payee_name = name_person"))
-    return export_table(pairs, work_folder(spark, work_dir, "paid-persons"), export)
+    return export_table(pairs, work_folder(spark, work_dir, "paid-persons"), export, path)
 
 
 def export_schema_evolution(
@@ -125,7 +139,11 @@ def export_conformance_report(
 
 
 def _export_pairs(
-    spark: SparkSession, data_dir: str, work_dir: str | None, export: Export
+    spark: SparkSession, data_dir: str, work_dir: str | None, export: Export, path: str | None
 ) -> DataFrame:
     folder = work_folder(spark, work_dir, "pair-export")
-    return append_to_export(record_pairs(open_topics(spark, data_dir), folder), folder, export)
+    join, path = record_pairs(open_topics(spark, data_dir)), path or f"{folder}/rows"
+    export.shape(join.shape())
+    make_folder(spark, path)
+    join.run(folder, exporting(export, path, folder))
+    return export.read(spark, path)

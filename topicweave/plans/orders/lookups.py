@@ -8,9 +8,9 @@ from topicweave.operators.callbacks import RecordOutput, emit_records
 from topicweave.operators.dedup import keep_lowest
 from topicweave.operators.joins import left_join, lookup
 from topicweave.plans import formats
-from topicweave.sinks.lines import log_line
 from topicweave.sources.tables import read_table
 from topicweave.storage.folders import work_folder
+from topicweave.storage.publishing import publish_table
 from topicweave.storage.versions import new_version, write_version
 
 # An owner's key columns, and the vehicle columns that they match.
@@ -51,13 +51,20 @@ def owner_vehicle_entries(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    output: RecordOutput = log_line,
+    output: RecordOutput | None = None,
 ) -> DataFrame:
-    """Hand each owner's entry of the vehicle report to `output`, and return what was handed."""
+    """Hand each owner's entry of the vehicle report to `output`, and return what was handed.
+
+    By default the entries are written as text files to the work folder's `lines`.
+    """
     owners, vehicles = read_orders(spark, data_dir)
     described = _with_texts(with_vehicle(owners, one_vehicle_per_key(vehicles)))
     entries = described.select(*ORDER_KEY, render(formats.REPORT_ENTRY).alias("line"))
-    return write_version(emit_records(entries, output), work_folder(spark, work_dir, "entries"))
+    folder = work_folder(spark, work_dir, "entries")
+    handed = write_version(emit_records(entries, output) if output else entries, folder)
+    if not output:
+        publish_table(spark, f"{folder}/lines", handed.select("line").write.text)
+    return handed
 
 
 def owner_vehicle_lookup_strict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,11 @@
 """Producing only the pairs that involve certain messages, as a batch."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicweave.operators.consumers import saved_offsets
 from topicweave.operators.joins import lookup
-from topicweave.operators.ranges import PARTITION, mark_covered
+from topicweave.operators.ranges import MESSAGE_ID, PARTITION, mark_covered
 from topicweave.plans.pairing.sides import PAIR_ID, as_persons, as_salaries, join_by_name
 from topicweave.plans.records import JOINED_TOPICS, PERSON_TOPIC, SALARY_TOPIC
 from topicweave.sources.tables import read_table
@@ -15,19 +13,20 @@ from topicweave.sources.topics import open_topics
 from topicweave.storage.versions import materialize
 
 
-def pairs_with_a_new_side(
-    messages: DataFrame, join: Callable[[DataFrame, DataFrame], DataFrame] = join_by_name
-) -> DataFrame:
+def pairs_with_a_new_side(messages: DataFrame) -> DataFrame:
     """Return the pairs in which a message has `is_new`, with `new_side` saying which.
 
     New salaries meet all persons and old salaries only new ones, so old pairs are never formed.
+    The marked messages feed four join inputs, so their few needed columns are stored first.
     """
-    salaries = as_salaries(messages.where(F.col("topic") == SALARY_TOPIC), "salary_ts", "is_new")
-    persons = as_persons(messages.where(F.col("topic") == PERSON_TOPIC), "person_ts", "is_new")
-    of_new_salaries = join(salaries.where("is_new").drop("is_new"), persons).withColumn(
+    narrow = messages.select(*MESSAGE_ID, "msg_value", "is_new").where("msg_value IS NOT NULL")
+    marked = materialize(narrow, "marked-messages")
+    salaries = as_salaries(marked.where(F.col("topic") == SALARY_TOPIC), "is_new")
+    persons = as_persons(marked.where(F.col("topic") == PERSON_TOPIC), "is_new")
+    of_new_salaries = join_by_name(salaries.where("is_new").drop("is_new"), persons).withColumn(
         "new_side", F.expr("IF(is_new, 'both', 'salary')")
     )
-    of_old_salaries = join(
+    of_old_salaries = join_by_name(
         salaries.where("NOT is_new").drop("is_new"), persons.where("is_new")
     ).withColumn("new_side", F.lit("person"))
     return of_new_salaries.union(of_old_salaries).drop("is_new")

@@ -1,14 +1,9 @@
 """The two sides of the salary and person join."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicweave.plans.records import PERSON_TOPIC, SALARY_TOPIC, person_records, salary_records
-from topicweave.sources.tables import ROW_POSITION, read_table, stream_table
-from topicweave.sources.topics import TopicSource
-from topicweave.streaming.joins import JoinInput
 
 NAMES = ("name", "name_person")
 TIMES = ("salary_ts", "person_ts")
@@ -30,27 +25,12 @@ def join_by_name(salaries: DataFrame, persons: DataFrame) -> DataFrame:
     return salaries.join(persons, F.expr("name = name_person"))
 
 
-def salary_input(source: TopicSource, *kept: str) -> JoinInput:
-    """Prepare the salary topic for a stream join, whose state will hold only these columns."""
-    return topic_input(source, SALARY_TOPIC, lambda rows: as_salaries(rows, *kept), "salary_offset")
-
-
-def person_input(source: TopicSource, *kept: str) -> JoinInput:
-    """Prepare the person topic for a stream join, whose state will hold only these columns."""
-    return topic_input(source, PERSON_TOPIC, lambda rows: as_persons(rows, *kept), "person_offset")
-
-
-def topic_input(
-    source: TopicSource, topic: str, shape: Callable[[DataFrame], DataFrame], position: str
-) -> JoinInput:
-    """Prepare a topic for a stream join, with its messages passed through `shape`."""
-    return JoinInput(shape(source.stream([topic])), shape(source.read([topic])), position)
-
-
-def table_input(spark: SparkSession, data_dir: str, name: str) -> JoinInput:
-    """Prepare a table for a stream join."""
-    stream, backlog = stream_table(spark, data_dir, name), read_table(spark, data_dir, name)
-    return JoinInput(stream, backlog, ROW_POSITION)
+def split_sides(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part messages of both topics into salaries and persons, each with its time."""
+    return (
+        as_salaries(messages.where(F.col("topic") == SALARY_TOPIC), "salary_ts"),
+        as_persons(messages.where(F.col("topic") == PERSON_TOPIC), "person_ts"),
+    )
 
 
 def _labelled(records: DataFrame, side: str, *kept: str) -> DataFrame:

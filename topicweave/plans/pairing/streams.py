@@ -1,46 +1,48 @@
 """Pairing streams of salaries and persons over all of their history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweave.plans.pairing.sides import (
-    NAMES,
-    PAIR_ID,
-    as_persons,
-    as_salaries,
-    join_by_name,
-    person_input,
-    salary_input,
-    table_input,
-    topic_input,
+from topicweave.plans.pairing.sides import NAMES, PAIR_ID, as_persons, as_salaries, join_by_name
+from topicweave.plans.records import (
+    PERSON_TOPIC,
+    SALARY_TOPIC,
+    person_records,
+    salary_records,
+    text_records,
 )
-from topicweave.plans.records import PERSON_TOPIC, SALARY_TOPIC, text_records
+from topicweave.sources.tables import stream_table
 from topicweave.sources.topics import TopicSource, open_topics
 from topicweave.storage.folders import work_folder
-from topicweave.streaming.joins import JoinInput, join_streams, join_streams_where, with_shards
-from topicweave.streaming.outputs import append_to_table, store_and_show
+from topicweave.streaming.joins import StreamJoin
 from topicweave.streaming.runner import Pace
-from topicweave.streaming.table_joins import append_pairs
+from topicweave.streaming.statements import Tables, run_query, run_statement
 
-JOIN_BY_NAME = """
+SALARY_FIELDS = ("amount", "name")
+PERSON_FIELDS = ("age", "id", "name_person", "version_number")
+
+TABLE_JOIN = """
 SELECT s.amount, s.payee_name, p.age, p.id, p.name_person, p.version_number
-FROM (SELECT *, explode(shards) AS shard FROM salary) s
-INNER JOIN (SELECT *, explode(shards) AS shard FROM persons) p
-ON s.payee_name = p.name_person AND s.shard = p.shard
+FROM salary s INNER JOIN persons p ON s.payee_name = p.name_person
 """
+TOPIC_JOIN = "SELECT * FROM salary s INNER JOIN persons p ON s.name = p.name_person"
 
 
-def record_pairs(source: TopicSource, folder: str) -> DataFrame:
-    """Return the stream of salary and person records with equal names.
+def record_pairs(source: TopicSource, *columns: Column | str) -> StreamJoin:
+    """Return the join of salary and person records with equal names, or just `columns` of it.
 
     The two record streams are also published as the views `salary` and `persons`.
     """
-    salaries = salary_input(source, "amount")
-    persons = person_input(source, "age", "id", "version_number")
-    salaries.stream.createOrReplaceTempView("salary")
-    persons.stream.createOrReplaceTempView("persons")
-    pairs = join_streams(salaries, persons, NAMES, folder)
-    return pairs.select(*PAIR_ID, "amount", "name", "age", "id", "name_person", "version_number")
+    salaries = as_salaries(source.stream([SALARY_TOPIC]), "amount")
+    persons = as_persons(source.stream([PERSON_TOPIC]), "age", "id", "version_number")
+    salaries.select(*SALARY_FIELDS).createOrReplaceTempView("salary")
+    persons.select(*PERSON_FIELDS).createOrReplaceTempView("persons")
+    columns = columns or (*PAIR_ID, *SALARY_FIELDS, *PERSON_FIELDS)
+
+    def pair(some_salaries: DataFrame, some_persons: DataFrame) -> DataFrame:
+        return join_by_name(some_salaries, some_persons).select(*columns)
+
+    return StreamJoin(salaries, persons, pair, NAMES)
 
 
 def salary_person_stream_join(
@@ -51,10 +53,9 @@ def salary_person_stream_join(
     Either message of a pair may come first, by any length of time. Each micro-batch of new pairs
     is shown. The job returns all pairs so far, once it has caught up and `follow_seconds` are over.
     """
-    folder = work_folder(spark, work_dir, "pairs")
-    pairs = record_pairs(open_topics(spark, data_dir), folder)
     pace = Pace("0 seconds", follow_seconds) if follow_seconds else None
-    return store_and_show({folder: pairs}, pace=pace)
+    join = record_pairs(open_topics(spark, data_dir))
+    return join.store(work_folder(spark, work_dir, "pairs"), show=True, pace=pace)
 
 
 def scheduled_stream_join(
@@ -65,40 +66,37 @@ def scheduled_stream_join(
     Runs that share `work_dir` go on where the last one stopped, and still match the messages that
     it saw. Each pair is appended once, marked with the `run_no` that found it. Returns all pairs.
     """
-    source = open_topics(spark, data_dir)
-    salaries = as_salaries(source.stream([SALARY_TOPIC]))
-    persons = as_persons(source.stream([PERSON_TOPIC]))
+    marked = F.lit(run_no).alias("run_no")
+    return record_pairs(open_topics(spark, data_dir), *PAIR_ID, "name", marked).store(work_dir)
 
-    def join(some_salaries: DataFrame, some_persons: DataFrame) -> DataFrame:
-        pairs = join_by_name(some_salaries, some_persons)
-        return pairs.select(*PAIR_ID, "name", F.lit(run_no).alias("run_no"))
 
-    return append_pairs(salaries, persons, join, work_dir)
+def sql_view_stream_join(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, statement: str = TABLE_JOIN
+) -> DataFrame:
+    """Stream the tables as the views `salary` and `persons`, and run a SQL statement on them."""
+    views = {
+        "salary": stream_table(spark, data_dir, "salaries"),
+        "persons": stream_table(spark, data_dir, "persons"),
+    }
+    return run_statement(statement, views, work_folder(spark, work_dir, "sql-pairs"))
 
 
-def sql_view_stream_join(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    work_dir: str | None = None,
-    statement: str = JOIN_BY_NAME,
+def topic_view_sql(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, statement: str = TOPIC_JOIN
 ) -> DataFrame:
-    """Publish the salary and person tables as streaming views, and run a SQL statement on them.
+    """Publish the topics as streaming views, and run any streamable SQL statement on them.
 
-    The views `salary` and `persons` hold each row once, so a plain join on the names is right.
-    A statement that also explodes and equates their `shards`, as the default one does, gives the
-    same pairs with hot names spread over many tasks.
+    `salary` and `persons` hold the typed records, and `exampledata` the salary topic's raw text as
+    `value`. Each micro-batch of the statement's rows is shown. An aggregate gives its latest state.
     """
-    folder = work_folder(spark, work_dir, "sql-pairs")
-    salaries, persons = with_shards(
-        table_input(spark, data_dir, "salaries"),
-        table_input(spark, data_dir, "persons"),
-        ("payee_name", "name_person"),
-        folder,
-    )
-    salaries.createOrReplaceTempView("salary")
-    persons.createOrReplaceTempView("persons")
-    return append_to_table(spark.sql(statement).drop("shards"), folder)
+    source = open_topics(spark, data_dir)
+    salary_messages = source.stream([SALARY_TOPIC])
+    views = {
+        "salary": salary_records(salary_messages).select(*SALARY_FIELDS),
+        "persons": person_records(source.stream([PERSON_TOPIC])).select(*PERSON_FIELDS),
+        "exampledata": text_records(salary_messages).selectExpr("value_text AS value"),
+    }
+    return run_statement(statement, views, work_folder(spark, work_dir, "topic-sql"), show=True)
 
 
 def raw_typed_stream_join(
@@ -108,12 +106,12 @@ def raw_typed_stream_join(
 
     The two streams are also published as the views `salary_text` and `persons`.
     """
-    folder = work_folder(spark, work_dir, "raw-pairs")
-    texts, persons = _salary_texts(spark, data_dir), table_input(spark, data_dir, "persons")
-    texts.stream.createOrReplaceTempView("salary_text")
-    persons.stream.createOrReplaceTempView("persons")
-    pairs = join_streams(texts, persons, ("value_text", "name_person"), folder)
-    return append_to_table(pairs, folder)
+    views = {
+        "salary_text": _salary_texts(spark, data_dir, "partition_id", "msg_offset"),
+        "persons": stream_table(spark, data_dir, "persons"),
+    }
+    statement = "SELECT * FROM salary_text INNER JOIN persons ON value_text = name_person"
+    return run_statement(statement, views, work_folder(spark, work_dir, "raw-pairs"))
 
 
 def join_then_filter(
@@ -123,15 +121,22 @@ def join_then_filter(
     work_dir: str | None = None,
     condition: str = "name_person = value_text",
 ) -> DataFrame:
-    """Combine streamed persons with salary payloads, keeping the pairs that satisfy `condition`."""
-    folder = work_folder(spark, work_dir, "filtered-pairs")
-    persons = table_input(spark, data_dir, "persons")
-    pairs = join_streams_where(persons, _salary_texts(spark, data_dir), condition, folder)
-    return append_to_table(pairs.select(*persons.stream.columns, "value_text"), folder)
+    """Combine streamed persons with salary payloads, keeping the pairs that satisfy `condition`.
+
+    No combinations are formed: Spark joins on the condition's equalities, and refuses streams
+    without one.
+    """
+
+    def combine(tables: Tables) -> DataFrame:
+        return tables["persons"].join(tables["texts"]).where(condition)
 
+    streams = {
+        "persons": stream_table(spark, data_dir, "persons"),
+        "texts": _salary_texts(spark, data_dir),
+    }
+    return run_query(combine, streams, work_folder(spark, work_dir, "filtered-pairs"))
 
-def _salary_texts(spark: SparkSession, data_dir: str) -> JoinInput:
-    def payloads(messages: DataFrame) -> DataFrame:
-        return text_records(messages).select("partition_id", "msg_offset", "value_text")
 
-    return topic_input(open_topics(spark, data_dir), SALARY_TOPIC, payloads, "msg_offset")
+def _salary_texts(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
+    messages = open_topics(spark, data_dir).stream([SALARY_TOPIC])
+    return text_records(messages).select(*kept, "value_text")

@@ -7,23 +7,20 @@ from pyspark.sql import functions as F
 
 from topicweave.functions.times import DAY, HOUR
 from topicweave.operators.asof import asof_join
-from topicweave.operators.joins import join_within
-from topicweave.plans.pairing.deltas import pairs_with_a_new_side
 from topicweave.plans.pairing.sides import (
     NAMES,
     PAIR_ID,
     TIMES,
     as_persons,
     as_salaries,
-    person_input,
-    salary_input,
+    split_sides,
 )
 from topicweave.plans.records import JOINED_TOPICS, PERSON_TOPIC, SALARY_TOPIC
-from topicweave.sinks.tables import BatchTable
-from topicweave.sources.topics import TopicSource, open_topics
+from topicweave.sources.topics import open_topics
 from topicweave.storage.folders import work_folder
 from topicweave.streaming.lateness import LatenessGate
 from topicweave.streaming.outputs import for_each_batch, show_rows
+from topicweave.streaming.tandem import in_tandem
 from topicweave.streaming.timed_joins import TimedJoin
 
 # Covers messages that arrive two days late, behind others that carry a time some hours ahead.
@@ -41,10 +38,11 @@ def time_bounded_stream_join(
 ) -> DataFrame:
     """Pair salary and person messages of one name sent within `bound`, forgetting old messages.
 
-    The job fails, rather than lose pairs in silence, if a message exceeds the allowed `lateness`.
+    Nothing that is there when the first run starts is late, in whatever order it is read. A later
+    run fails, rather than lose pairs, at a message over `lateness` behind the runs before it.
     """
-    join = _timed_join(open_topics(spark, data_dir), bound, lateness)
-    pairs = join.store_pairs(work_folder(spark, work_dir, "timed-pairs"))
+    folder = work_folder(spark, work_dir, "timed-pairs")
+    pairs = _timed_join(spark, data_dir, folder, bound=bound, lateness=lateness).run()
     return pairs.select(*PAIR_ID, "name", *TIMES)
 
 
@@ -55,21 +53,16 @@ def stream_join_with_timeouts(
     work_dir: str | None = None,
     bound: timedelta = HOUR,
     lateness: timedelta = AMPLE_LATENESS,
-    input_ends: bool = True,
+    input_ends: bool | None = None,
 ) -> DataFrame:
     """Emit every salary with the persons sent within `bound` of it, or alone once none can come.
 
-    Pass `input_ends=False` while more messages are expected. The newest salaries then keep waiting
-    for a later run with the same `work_dir`.
+    With a `work_dir`, the newest salaries keep waiting for a later run, unless `input_ends`. That
+    releases them all, and the folder then refuses new messages. Without one, the input ends.
     """
-    folder, source = work_folder(spark, work_dir, "timeouts"), open_topics(spark, data_dir)
-    join = _timed_join(source, bound, lateness)
-    if input_ends:
-        if source.limits_batches():
-            # The backlog takes several micro-batches, and the end must not overtake it.
-            join.store_pairs_and_timeouts(folder)
-        join.end_input(folder)
-    rows = join.store_pairs_and_timeouts(folder)
+    folder = work_folder(spark, work_dir, "timeouts")
+    join = _timed_join(spark, data_dir, folder, bound=bound, lateness=lateness, timeouts=True)
+    rows = join.run(not work_dir if input_ends is None else input_ends)
     return rows.select(*PAIR_ID, "name", F.isnotnull("person_offset").alias("is_matched"))
 
 
@@ -83,28 +76,26 @@ def late_dropping_stream_join(
 ) -> DataFrame:
     """Pair messages sent within `bound`, setting aside and counting those beyond `lateness`.
 
-    The result has a row with outcome 'paired' for each pair of timely messages, and a row with
-    'late_salary' or 'late_person' for each message set aside. Each topic's counts are shown.
+    A message is late if it is more than `lateness` behind an earlier one of its partition, or
+    behind what the slowest partition had reached in earlier runs. The result has a row with outcome
+    'paired' for each pair of timely messages, and a row with 'late_salary' or 'late_person' for
+    each message set aside. Each topic's counts are shown.
     """
     folder = work_folder(spark, work_dir, "timely-pairs")
     messages = open_topics(spark, data_dir).stream(JOINED_TOPICS)
     gate = LatenessGate(messages, folder, lateness)
-
-    def join(salaries: DataFrame, persons: DataFrame) -> DataFrame:
-        return join_within(salaries, persons, F.expr("name = name_person"), TIMES, bound)
-
-    def new_pairs(timely: DataFrame) -> DataFrame:
-        return pairs_with_a_new_side(timely, join).select(*PAIR_ID, "name", *TIMES)
-
-    schema = new_pairs(messages.withColumn("is_new", F.lit(True))).schema
-    pairs = BatchTable(spark, f"{folder}/rows", schema)
+    lanes = ("salary_partition", "person_partition")
+    join = _timed_join(spark, data_dir, folder, bound=bound, lateness=lateness, lanes=lanes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pairs.write(new_pairs(gate.admit(batch, batch_id, reach=bound)), batch_id)
+        if not join.has_settled(batch_id):
+            timely = gate.admit(batch, batch_id, join.watermark)
+            join.add(in_tandem(*split_sides(timely)), batch_id)
 
     for_each_batch(messages, folder, handle)
+    join.settle()
     show_rows(gate.counts())
-    return _with_outcomes(pairs.read(), gate.late_messages())
+    return _with_outcomes(join.result().select(*PAIR_ID, "name", *TIMES), gate.late_messages())
 
 
 def salary_person_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,14 +108,15 @@ def salary_person_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(*PAIR_ID, "name", *TIMES)
 
 
-def _timed_join(source: TopicSource, bound: timedelta, lateness: timedelta) -> TimedJoin:
-    salaries, persons = salary_input(source, "salary_ts"), person_input(source, "person_ts")
-    return TimedJoin(salaries, persons, NAMES, TIMES, bound, lateness)
+def _timed_join(spark: SparkSession, data_dir: str, folder: str, **options) -> TimedJoin:
+    source = open_topics(spark, data_dir)
+    salaries = as_salaries(source.stream([SALARY_TOPIC]), "salary_ts")
+    persons = as_persons(source.stream([PERSON_TOPIC]), "person_ts")
+    return TimedJoin(salaries, persons, folder, keys=NAMES, times=TIMES, **options)
 
 
 def _with_outcomes(pairs: DataFrame, late: DataFrame) -> DataFrame:
-    salaries = as_salaries(late.where(F.col("topic") == SALARY_TOPIC), "salary_ts")
-    persons = as_persons(late.where(F.col("topic") == PERSON_TOPIC), "person_ts")
+    salaries, persons = split_sides(late)
     persons = persons.withColumnRenamed("name_person", "name")
     return (
         pairs.withColumn("outcome", F.lit("paired"))

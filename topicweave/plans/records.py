@@ -11,6 +11,7 @@ from topicweave.operators.ranges import MESSAGE_ID
 PERSON_TOPIC = "test"
 SALARY_TOPIC = "example"
 NOTES_TOPIC = "notes"
+AUDIT_TOPIC = "audit"
 JOINED_TOPICS = (PERSON_TOPIC, SALARY_TOPIC)
 
 # The fields that messages lack: the id of every person, and the highest value of each drawn field.

@@ -4,23 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicweave.functions.text import decode_utf8
+from topicweave.functions.times import utc_day
 from topicweave.operators.consumers import (
     GROUP_PARTITION,
     audit_deliveries,
     find_skipped_ranges,
+    first_receipts,
     followed_topics,
+    least_saved_offsets,
     measure_lag,
     saved_offsets,
     unread_messages,
 )
 from topicweave.operators.joins import lookup
 from topicweave.operators.offsets import extents
+from topicweave.operators.quantiles import exact_percentiles
 from topicweave.operators.ranges import MESSAGE_ID, OffsetRange
 from topicweave.sinks.tables import BatchTable
 from topicweave.sources.tables import SCHEMAS, read_table
 from topicweave.sources.topics import open_topics
 from topicweave.storage.folders import work_folder
-from topicweave.storage.versions import write_once, write_version
+from topicweave.storage.versions import materialize, write_once, write_version
 from topicweave.streaming.outputs import for_each_batch
 
 
@@ -42,13 +46,37 @@ def consumer_skipped_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_skipped_ranges(log, read_table(spark, data_dir, "consumer_batches"))
 
 
+def consumer_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, by UTC day, how long messages waited until each group first received them.
+
+    The median, 99th percentile and maximum are exact, in microseconds. They guide the choice of a
+    group's batch interval. Later deliveries of a message do not count.
+    """
+    log = open_topics(spark, data_dir).read()
+    waits = first_receipts(log, read_table(spark, data_dir, "consumer_batches")).select(
+        "consumer_group",
+        "topic",
+        utc_day("batch_ts").alias("delivery_date"),
+        (F.unix_micros("batch_ts") - F.unix_micros("msg_ts")).alias("wait_us"),
+    )
+    return exact_percentiles(
+        materialize(waits, "waits"),
+        ["consumer_group", "topic", "delivery_date"],
+        "wait_us",
+        {"p50_wait_us": 50, "p99_wait_us": 99, "max_wait_us": 100},
+        count_as="n_messages",
+        block_bits=20,
+    )
+
+
 def consumer_resume_read(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:
     """Deliver to each stopped group the messages from its saved offsets on, in one shared stream.
 
-    The ranges delivered are saved after each micro-batch. At the end, the work folder's `offsets`
-    table gets the rows that, added to `consumer_batches`, move each group to its new position.
+    The stream starts each partition where its slowest group stopped. The ranges delivered are saved
+    after each micro-batch. At the end, the work folder's `offsets` table gets the rows that, added
+    to `consumer_batches`, move each group to its new position.
     """
     folder = work_folder(spark, work_dir, "resumed-consumers")
     saved = write_once(
@@ -56,7 +84,8 @@ def consumer_resume_read(
         f"{folder}/starts",
         lambda: saved_offsets(read_table(spark, data_dir, "consumer_batches")),
     )
-    messages = open_topics(spark, data_dir).stream(followed_topics(saved))
+    source = open_topics(spark, data_dir)
+    messages = source.stream(followed_topics(saved), starts=least_saved_offsets(saved))
     unread = unread_messages(messages, saved).select(
         "consumer_group", *MESSAGE_ID, decode_utf8("msg_value").alias("value_text")
     )

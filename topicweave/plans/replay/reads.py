@@ -22,6 +22,7 @@ from topicweave.sinks.tables import BatchTable
 from topicweave.sources.tables import SCHEMAS, read_table, records_table
 from topicweave.sources.topics import TopicSource, open_topics
 from topicweave.storage.folders import work_folder
+from topicweave.storage.publishing import publish_table
 from topicweave.storage.versions import materialize
 from topicweave.streaming.outputs import for_each_batch, show_rows
 
@@ -34,26 +35,33 @@ def stream_offset_snapshot(
 ) -> DataFrame:
     """Capture the offset ranges of a topic's first micro-batch in a table, and stop the stream.
 
-    A later run with the same `work_dir` returns the same ranges, whatever has arrived since.
+    That batch holds all messages present, whatever limit the session sets on batches. A later run
+    with the same `work_dir` starts no stream and returns the same ranges.
     """
     folder = work_folder(spark, work_dir, "captured-ranges")
     captured = BatchTable(spark, f"{folder}/rows", SCHEMAS["offset_ranges"])
 
     def capture(messages: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            captured.write(extents(messages).select(*OffsetRange._fields), batch_id)
+        captured.write(extents(messages).select(*OffsetRange._fields), batch_id)
 
-    offsets = open_topics(spark, data_dir).stream([topic]).select(*MESSAGE_ID)
-    for_each_batch(offsets, folder, capture)
-    return captured.read()
+    if not captured.path(0):
+        messages = open_topics(spark, data_dir).stream([topic], limit_batches=False)
+        for_each_batch(messages.select(*MESSAGE_ID), folder, capture)
+    return captured.read(before=1)
 
 
 def offset_capture_replay(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, topic: str = PERSON_TOPIC
 ) -> DataFrame:
-    """Capture the ranges of a topic's first micro-batch, then read exactly those as a batch."""
-    ranges = stream_offset_snapshot(spark, data_dir, work_dir=work_dir, topic=topic)
-    show_rows(ranges.select(render(RANGE_LINE).alias("captured")), n=1000)
+    """Capture the ranges of a topic's first micro-batch, then read exactly those as a batch.
+
+    The work folder's `report` gets a line of text for every range, and the first ones are shown.
+    """
+    folder = work_folder(spark, work_dir, "captured-ranges")
+    ranges = stream_offset_snapshot(spark, data_dir, work_dir=folder, topic=topic)
+    report = ranges.select(render(RANGE_LINE).alias("captured"))
+    publish_table(spark, f"{folder}/report", report.write.text)
+    show_rows(report, whole=True)
     replayed = open_topics(spark, data_dir).read_ranges(ranges).join(ranges, list(PARTITION))
     return replayed.select(*MESSAGE_ID, "from_offset", "until_offset", message_line(REPLAY_LINE))
 

@@ -1,6 +1,7 @@
 """Landing the log in lasting tables: whole, validated, deduplicated or reduced to its state."""
 
 from collections.abc import Callable, Iterator
+from importlib.resources import files
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,9 +16,11 @@ from topicweave.operators.callbacks import (
     map_partitions,
     runs_on_executors,
 )
+from topicweave.operators.conform import DeclaredSchema, SchemaFile, SchemaMismatch
 from topicweave.operators.dedup import keep_highest
+from topicweave.operators.payloads import with_record
 from topicweave.operators.ranges import MESSAGE_ID, PARTITION
-from topicweave.plans.records import JOINED_TOPICS, text_records, with_name
+from topicweave.plans.records import AUDIT_TOPIC, JOINED_TOPICS, text_records, with_name
 from topicweave.sinks.tables import BatchTable
 from topicweave.sources.tables import table_path
 from topicweave.sources.topics import open_topics
@@ -25,6 +28,8 @@ from topicweave.storage.folders import work_folder
 from topicweave.streaming.outputs import append_to_table, for_each_batch, merge_into_table
 from topicweave.streaming.runner import Pace
 
+AUDIT_SCHEMA = files(__package__) / "audit_event.avsc"
+
 RECEIPT_SCHEMA = (
     "batch_id BIGINT, partition_no INT, topic STRING, partition_id BIGINT,"
     " n_messages BIGINT, n_null BIGINT, n_bytes BIGINT"
@@ -89,6 +94,49 @@ def payload_quarantine(
     return both.select(*columns)
 
 
+def structured_payload_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    work_dir: str | None = None,
+    topic: str = AUDIT_TOPIC,
+    schema_file: SchemaFile = AUDIT_SCHEMA,
+) -> DataFrame:
+    """Parse a topic's JSON payloads into a table of typed records, under a declared schema.
+
+    Messages whose payload is missing or does not fit go, with their bytes and that verdict, to the
+    work folder's `quarantined` table. The result is both tables.
+    """
+    folder, schema = work_folder(spark, work_dir, "payloads"), DeclaredSchema.load(schema_file)
+    place = ["partition_id", "msg_offset", "msg_ts", "verdict"]
+    if taken := [name for name in schema.struct.names if name.lower() in place]:
+        raise SchemaMismatch(f"field '{taken[0]}' has the name of a message column")
+    messages = open_topics(spark, data_dir).stream([topic])
+    # Each payload is parsed once, and goes on either as a record or as its bytes.
+    raw = F.when(F.col("verdict") != "ok", F.col("msg_value")).alias("msg_value")
+    parsed = with_record(messages, "msg_value", schema).select(*place, "record", raw)
+
+    def accept(rows: DataFrame) -> DataFrame:
+        return rows.where("verdict = 'ok'").select(*place, "record.*")
+
+    def reject(rows: DataFrame) -> DataFrame:
+        return rows.where("verdict != 'ok'").drop("record")
+
+    records = BatchTable(spark, f"{folder}/rows", accept(parsed).schema)
+    quarantined = BatchTable(spark, f"{folder}/quarantined", reject(parsed).schema)
+
+    def route(rows: DataFrame, batch_id: int) -> None:
+        rows.persist()
+        try:
+            records.write(accept(rows), batch_id)
+            quarantined.write(reject(rows), batch_id)
+        finally:
+            rows.unpersist()
+
+    for_each_batch(parsed, folder, route)
+    return records.read().unionByName(quarantined.read().select(*place), allowMissingColumns=True)
+
+
 def stream_resend_dedup(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:

@@ -17,11 +17,13 @@ from topicweave.plans.records import (
     message_line,
     text_records,
 )
-from topicweave.sinks.lines import log_line
+from topicweave.sinks.tables import BatchTable
 from topicweave.sources.topics import open_topics
 from topicweave.storage.folders import work_folder
+from topicweave.storage.publishing import publish_batch
 from topicweave.streaming.outputs import (
     append_to_table,
+    for_each_batch,
     merge_into_table,
     show_rows,
     store_and_show,
@@ -40,16 +42,26 @@ def topic_tail(
     topic: str = PERSON_TOPIC,
     interval: str = "50 milliseconds",
     follow_seconds: float = 0.0,
-    output: RecordOutput = log_line,
+    output: RecordOutput | None = None,
 ) -> DataFrame:
     """Follow one topic and hand a line with each message's topic and payload to `output`.
 
-    The result holds every line that was handed over, once each.
+    By default the lines are appended to text files in the work folder's `lines`. The result holds
+    every line that was handed over, once each.
     """
     messages = open_topics(spark, data_dir).stream([topic])
     lines = messages.select("partition_id", "msg_offset", message_line(TAIL_LINE))
     folder = work_folder(spark, work_dir, "tail")
-    return append_to_table(emit_records(lines, output), folder, pace=Pace(interval, follow_seconds))
+    handed = BatchTable(spark, f"{folder}/rows", lines.schema)
+
+    def hand_over(batch: DataFrame, batch_id: int) -> None:
+        stored = handed.write(emit_records(batch, output) if output else batch, batch_id)
+        if not output:
+            write = stored.select("line").write.text
+            publish_batch(spark, f"{folder}/lines", folder, batch_id, write)
+
+    for_each_batch(lines, folder, hand_over, pace=Pace(interval, follow_seconds))
+    return handed.read()
 
 
 def two_topic_tail(
@@ -74,7 +86,7 @@ def two_topic_tail(
     }
 
     def show_head(lines: DataFrame) -> None:
-        show_rows(lines.orderBy(*MESSAGE_ID).limit(HEAD_SIZE).select("line"))
+        show_rows(lines.orderBy(*MESSAGE_ID).limit(HEAD_SIZE).select("line"), whole=True)
 
     return store_and_show(streams, show_head, Pace(interval, follow_seconds))
 

@@ -1,12 +1,15 @@
 """Avro and Parquet folders whose shape is set by a declared schema."""
 
+import functools
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from topicweave.operators.conform import DeclaredSchema, conform, split_unfit
 from topicweave.storage import folders
+from topicweave.storage.publishing import publish_table
 from topicweave.storage.versions import new_version
 
 # Spark ships the Avro format itself; only the short name "avro" needs the spark-avro package.
@@ -16,19 +19,31 @@ PARQUET = "parquet"
 
 @dataclass(frozen=True)
 class Export:
-    """A file format, `AVRO` or `PARQUET`, and the schema that its files follow."""
+    """A file format, `AVRO` or `PARQUET`, and the schema that its files follow.
+
+    `sources` maps fields to the columns that feed them, where their names differ.
+    """
 
     file_format: str
     schema: DeclaredSchema
+    sources: Mapping[str, str] | None = None
 
     @property
     def options(self) -> dict[str, str]:
         """The options that make Avro files carry the schema, and readers resolve to it."""
         return {"avroSchema": self.schema.text} if self.file_format == AVRO else {}
 
+    def shape(self, rows: DataFrame) -> DataFrame:
+        """Give rows the schema's columns, or refuse them without running a job."""
+        return conform(rows, self.schema, self.sources)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Part the rows that fill every required field from those to be quarantined."""
+        return split_unfit(rows, self.schema, self.sources)
+
     def write(self, rows: DataFrame, path: str) -> None:
         """Shape rows to the schema and add them to a folder."""
-        writer = conform(rows, self.schema).write.mode("append")
+        writer = self.shape(rows).write.mode("append")
         writer.format(self.file_format).options(**self.options).save(path)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
@@ -37,18 +52,20 @@ class Export:
         return reader.format(self.file_format).options(**self.options).load(path)
 
 
-def export_table(rows: DataFrame, folder: str, export: Export) -> DataFrame:
-    """Export a table as the folder's new version, and return the export as read from there.
+def export_table(
+    rows: DataFrame, folder: str, export: Export, path: str | None = None
+) -> DataFrame:
+    """Export a table in place of its last export, and return the export as read back.
 
-    The version holds the export in `rows`. Rows with a null in a required field go unchanged to
-    `quarantined`, with the names of those fields.
+    The files lie directly in `path`, by default `<folder>/rows`. Rows with a null in a required
+    field go unchanged, with those fields' names, to `quarantined` in the folder's new version.
     """
-    spark = rows.sparkSession
-    fit, unfit = split_unfit(rows, export.schema)
-    with new_version(spark, folder) as path:
-        export.write(fit, f"{path}/rows")
-        unfit.write.parquet(f"{path}/quarantined")
-    return export.read(spark, f"{path}/rows")
+    spark, path = rows.sparkSession, path or f"{folder}/rows"
+    fit, unfit = export.split(rows)
+    with new_version(spark, folder) as version:
+        unfit.write.parquet(f"{version}/quarantined")
+        publish_table(spark, path, functools.partial(export.write, fit))
+    return export.read(spark, path)
 
 
 def compact_export(

@@ -1,19 +1,9 @@
-"""Outputs for `emit_records` that write a record's `line` on the executor that holds it."""
-
-import logging
+"""An output for `emit_records` that writes a record's `line` on the executor that holds it."""
 
 from topicweave.operators.callbacks import runs_on_executors
 
-_LOG = logging.getLogger("topicweave.lines")
-
-
-@runs_on_executors
-def log_line(record: dict) -> None:
-    """Write the line to the logger `topicweave.lines`, at level INFO."""
-    _LOG.info(record["line"])
-
 
 @runs_on_executors
 def print_line(record: dict) -> None:
     """Print the line, which Spark passes on to the executor's standard error."""
-    print(record["line"])
+    print(record["line"], flush=True)

@@ -1,6 +1,6 @@
 """Parquet tables that `foreachBatch` can write exactly once.
 
-Spark hands a micro-batch over again after a failure, under the same id. Both tables store each
+Spark hands a micro-batch over again after a failure, under the same id. These tables store each
 batch under its id, so the second delivery takes the place of the first.
 """
 
@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from topicweave.operators.joins import keep_listed
-from topicweave.storage.versions import complete_versions, number_of, write_version
+from topicweave.storage.versions import complete_versions, current_version, new_version, number_of
+
+Rewrite = Callable[[DataFrame], DataFrame]
 
 
 class BatchTable:
@@ -25,7 +27,13 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch in place of any earlier delivery of it, and return the stored rows."""
-        return write_version(rows, f"{self._folder}/batch-{batch_id:012d}")
+        with new_version(self._spark, self._folder_of(batch_id)) as path:
+            rows.write.parquet(path)
+        return _read(self._spark, rows.schema, [path])
+
+    def path(self, batch_id: int) -> str | None:
+        """Return the folder of a batch's rows, if it is stored, without listing other batches."""
+        return current_version(self._spark, self._folder_of(batch_id))
 
     def paths(self, since: int = 0, before: float = math.inf) -> dict[int, str]:
         """Map the id of each stored batch in [since, before) to the folder of its rows."""
@@ -37,16 +45,16 @@ class BatchTable:
         """Return the rows of the batches with ids in [since, before), by default of all."""
         return _read(self._spark, self._schema, self.paths(since, before).values())
 
+    def _folder_of(self, batch_id: int) -> str:
+        return f"{self._folder}/batch-{batch_id:012d}"
 
-class MergeTable:
-    """A keyed table that takes inserts and updates without being rewritten for each batch.
 
-    `combine` reduces rows to what the table keeps for each key. It must return the columns it is
-    given, and give the same result however its input is ordered or reduced in parts, as sums and
-    maxima do. A batch stores only its own combined rows, and reading combines what is stored.
+class FoldedTable:
+    """A growing table that a micro-batch can read from a fixed number of folders.
 
-    To keep reads short, every `fan_in` batches are folded into one, every `fan_in` such folds into
-    one again, and so on. A row is thus rewritten once per level, however large the table is.
+    Earlier batches are rewritten by `fold` into at most `max_parts` parts, whose lengths follow
+    from the number of batches alone. With 16 parts, a row is rewritten about three times in a
+    thousand batches and eight times in a million.
     """
 
     def __init__(
@@ -54,65 +62,97 @@ class MergeTable:
         spark: SparkSession,
         folder: str,
         schema: StructType | str,
-        combine: Callable[[DataFrame], DataFrame],
-        fan_in: int = 16,
+        fold: Rewrite,
+        max_parts: int = 16,
     ):
-        if fan_in < 2:
-            raise ValueError(f"a fold must take at least two parts, not {fan_in}")
+        if max_parts < 1:
+            raise ValueError(f"a table needs at least one part, not {max_parts}")
         self._spark = spark
         self._schema = schema
-        self._combine = combine
-        self._fan_in = fan_in
+        self._fold = fold
+        self._max_parts = max_parts
         self._changes = BatchTable(spark, f"{folder}/changes", schema)
         # Fold n holds the batches just before n, which Spark will not deliver again.
         self._folds = BatchTable(spark, f"{folder}/folds", schema)
 
-    def merge(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Insert the batch's new keys and update the others. Returns the batch's combined rows."""
-        if (span := self._fold_span(batch_id)) > 1:
-            parts = self._paths_in_use(since=batch_id - span, before=batch_id)
-            self._folds.write(self._combine(_read(self._spark, self._schema, parts)), batch_id)
-        return self._changes.write(self._combine(rows), batch_id)
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch that follows those stored so far, and return its stored rows."""
+        span = last_part_length(batch_id, self._max_parts)
+        if span > 1 and not self._folds.path(batch_id):
+            parts = self._paths_in_use(batch_id, since=batch_id - span)
+            self._folds.write(self._fold(_read(self._spark, self._schema, parts)), batch_id)
+        return self._changes.write(rows, batch_id)
 
-    def read(self, before: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
-        """Return the table as it is, or as it was before a given batch.
+    def read(self, before: int | None = None) -> DataFrame:
+        """Return the table as it is, or as it was before a given batch."""
+        return _read(self._spark, self._schema, self._paths_in_use(before))
 
-        `keys` holds distinct values of key columns. Other rows are dropped before any are combined.
-        """
-        parts = self._paths_in_use(before=before)
-        rows = _read(self._spark, self._schema, parts)
-        if keys is not None:
-            # Even one part is combined, or a later join would inherit this one's partitioning, and
-            # Spark could split a hot key in neither.
-            return self._combine(keep_listed(rows, keys))
-        return self._combine(rows) if len(parts) > 1 else rows
+    def batch_count(self) -> int:
+        """Return how many batches are stored."""
+        return max([*self._folds.paths(), max(self._changes.paths(), default=-1) + 1])
 
     def superseded_paths(self) -> list[str]:
         """List the folders that folds have replaced, for a retention job to drop."""
         stored = {*self._changes.paths().values(), *self._folds.paths().values()}
         return sorted(stored.difference(self._paths_in_use()))
 
-    def _fold_span(self, batch_id: int) -> int:
-        """Return how many batches fold `batch_id` holds: the greatest power of `fan_in` in it."""
-        span = 1
-        while batch_id > 0 and batch_id % (span * self._fan_in) == 0:
-            span *= self._fan_in
-        return span
-
-    def _paths_in_use(self, since: int = 0, before: float = math.inf) -> list[str]:
+    def _paths_in_use(self, before: int | None = None, since: int = 0) -> list[str]:
         """Cover the batches in [since, before) from the end, with a fold wherever there is one."""
-        changes, folds = self._changes.paths(), self._folds.paths()
-        stored_until = max([*folds, max(changes, default=-1) + 1])
-        end, parts = min(before, stored_until), []
+        end, parts = self.batch_count() if before is None else before, []
         while end > since:
-            if end in folds:
-                parts.append(folds[end])
-                end -= self._fold_span(end)
-            else:
-                end -= 1
-                parts.append(changes[end])
+            span = last_part_length(end, self._max_parts)
+            if span == 1 or not (path := self._folds.path(end)):
+                span, path = 1, self._changes.path(end - 1)
+            if not path:
+                raise FileNotFoundError(f"batch {end - 1} is missing from a table that needs it")
+            parts.append(path)
+            end -= span
         return parts
 
 
+class MergeTable(FoldedTable):
+    """A keyed table that takes inserts and updates without being rewritten for each batch.
+
+    `fold` reduces rows to what the table keeps for each key. It must return the columns it is
+    given, and give the same result however its input is ordered or reduced in parts, as sums and
+    maxima do. A batch stores only its own reduced rows, and reading reduces what is stored.
+    """
+
+    def merge(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Insert the batch's new keys and update the others. Returns the batch's reduced rows."""
+        return self.append(self._fold(rows), batch_id)
+
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """Return the table as it is, or as it was before a given batch.
+
+        `keys` holds distinct values of key columns. Other rows are dropped before any are reduced.
+        """
+        parts = self._paths_in_use(before)
+        rows = _read(self._spark, self._schema, parts)
+        if keys is not None:
+            # Even one part is reduced, or a later join would inherit this one's partitioning, and
+            # Spark could split a hot key in neither.
+            return self._fold(keep_listed(rows, keys))
+        return self._fold(rows) if len(parts) > 1 else rows
+
+
+def last_part_length(batches: int, max_parts: int) -> int:
+    """Return how many of so many batches lie in the newest part.
+
+    Every number is, in one way, a sum of falling binomial coefficients C(a, max_parts) +
+    C(b, max_parts - 1) + ..., and adding one to it only ever merges the last terms.
+    """
+    length = 0
+    for order in range(max_parts, 0, -1):
+        if not batches:
+            break
+        top = order
+        while math.comb(top + 1, order) <= batches:
+            top += 1
+        length = math.comb(top, order)
+        batches -= length
+    return length
+
+
 def _read(spark: SparkSession, schema: StructType | str, paths: Collection[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)

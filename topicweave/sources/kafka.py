@@ -1,21 +1,32 @@
 """Topics on a Kafka broker. Needs Spark's `spark-sql-kafka-0-10` package on the class path."""
 
+import functools
+import itertools
 import json
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweave.operators.ranges import PARTITION, OffsetRange, keep_covered, non_empty
+from topicweave.operators.ranges import OffsetRange, StartOffsets, fetch_spans, keep_covered
+from topicweave.session import shuffle_width
+from topicweave.storage.folders import new_folder
 
 FORMAT = "kafka"
 MAX_MESSAGES_SETTING = "spark.topicweave.maxMessagesPerBatch"
 
-_BACKLOG_BATCH_MESSAGES = "100000000"
+_BATCH_MESSAGES_PER_TASK = 2_000_000
+
+# A read fetches one span per partition. Skipping a hole takes another read, and so another task.
+_MIN_SKIPPED_OFFSETS = 1000
+_MAX_READS = 64
+
+_EARLIEST = -2
 
 # Consumer properties that Spark's source manages itself and refuses to be given.
-_MANAGED_BY_SPARK = (
+MANAGED_BY_SPARK = (
     "auto.offset.reset",
     "enable.auto.commit",
     "key.deserializer",
@@ -34,27 +45,62 @@ class KafkaTopics:
         return self._load(self.spark.read, _subscription(topics) | {"startingOffsets": "earliest"})
 
     def read_ranges(self, ranges: DataFrame) -> DataFrame:
-        # The source fetches one span per partition; what lies between ranges is dropped after.
-        spans = non_empty(ranges).groupBy(*PARTITION)
-        spans = spans.agg(F.min("from_offset"), F.max("until_offset")).collect()
-        if not spans:
+        spans = fetch_spans(ranges, _MIN_SKIPPED_OFFSETS, _MAX_READS)
+        ends = self.end_offsets({span.topic for span in spans}) if spans else {}
+        by_partition = {}
+        for span in spans:
+            # The broker would fail on a partition that it lacks, and wait for future offsets.
+            until_offset = min(span.until_offset, ends.get(span[:2], 0))
+            if max(span.from_offset, 0) < until_offset:
+                clipped = span._replace(until_offset=until_offset)
+                by_partition.setdefault(span[:2], []).append(clipped)
+        reads = [
+            self._load(self.spark.read, span_options(filter(None, one_of_each)))
+            for one_of_each in itertools.zip_longest(*by_partition.values())
+        ]
+        if not reads:
             return self.read().limit(0)
-        options = span_options(OffsetRange(*span) for span in spans)
-        return keep_covered(self._load(self.spark.read, options), ranges)
-
-    def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
-        return self._stream(topics, self.spark.conf.get(MAX_MESSAGES_SETTING, None))
+        return keep_covered(functools.reduce(DataFrame.union, reads), ranges)
+
+    def stream(
+        self,
+        topics: Sequence[str] | None = None,
+        *,
+        starts: StartOffsets | None = None,
+        limit_batches: bool = True,
+    ) -> DataFrame:
+        options = _subscription(topics)
+        if starts:
+            # The source wants a start for every partition that there is, and for no other.
+            ends = self.end_offsets(topics).items()
+            known = {one: min(starts.get(one, _EARLIEST), end) for one, end in ends}
+            options |= start_options(known)
+        if limit_batches:
+            by_tasks = str(_BATCH_MESSAGES_PER_TASK * shuffle_width(self.spark))
+            options["maxOffsetsPerTrigger"] = self.spark.conf.get(MAX_MESSAGES_SETTING, by_tasks)
+        return self._load(self.spark.readStream, options)
 
     def stream_in_batches(self, folder: str) -> DataFrame:
-        limit = self.spark.conf.get(MAX_MESSAGES_SETTING, _BACKLOG_BATCH_MESSAGES)
-        return self._stream(None, limit)
-
-    def limits_batches(self) -> bool:
-        return self.spark.conf.get(MAX_MESSAGES_SETTING, None) is not None
-
-    def _stream(self, topics: Sequence[str] | None, limit: str | None) -> DataFrame:
-        rate = {"maxOffsetsPerTrigger": limit} if limit else {}
-        return self._load(self.spark.readStream, _subscription(topics) | rate)
+        return self.stream()
+
+    def end_offsets(self, topics: Iterable[str] | None) -> dict[tuple[str, int], int]:
+        """Return the partitions that exist of some topics, with the offset of their next message.
+
+        They are the position of a stream that starts at the latest offsets, and so fetches nothing.
+        """
+        options = _subscription(None) | {"startingOffsets": "latest"}
+        if topics is not None:
+            options["subscribePattern"] = "|".join(map(re.escape, sorted(topics)))
+        writer = self._load(self.spark.readStream, options).writeStream.trigger(availableNow=True)
+        query = writer.start(format="noop", checkpointLocation=new_folder(self.spark, "topic-ends"))
+        query.awaitTermination()
+        progress = query.lastProgress
+        position = progress and json.loads(progress.json)["sources"][0]["endOffset"]
+        return {
+            (topic, int(partition_id)): offset
+            for topic, offsets in (position or {}).items()
+            for partition_id, offset in offsets.items()
+        }
 
     def _load(self, reader, options: dict[str, str]) -> DataFrame:
         # Without `minPartitions`, one task would read all of a busy topic partition.
@@ -82,12 +128,20 @@ def source_options(settings: Mapping[str, str]) -> dict[str, str]:
     passed_on = {
         f"kafka.{name}": str(value)
         for name, value in settings.items()
-        if name not in _MANAGED_BY_SPARK
+        if name not in MANAGED_BY_SPARK
     }
     start = settings.get("auto.offset.reset", "earliest")
     return passed_on | {"startingOffsets": start, "failOnDataLoss": "false"}
 
 
+def start_options(starts: StartOffsets) -> dict[str, str]:
+    """Return the options that make a new stream start at given offsets, negative ones earliest."""
+    by_topic = {}
+    for (topic, partition_id), offset in sorted(starts.items()):
+        by_topic.setdefault(topic, {})[partition_id] = offset if offset >= 0 else _EARLIEST
+    return {"startingOffsets": json.dumps(by_topic)}
+
+
 def span_options(spans: Iterable[OffsetRange]) -> dict[str, str]:
     """Return the options that make a batch read fetch one offset range per partition."""
     assigned, starts, ends = {}, {}, {}

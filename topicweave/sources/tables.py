@@ -8,6 +8,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -32,12 +33,12 @@ SCHEMAS = {
     "vehicles": "vehicle_name STRING, car_version INT, order_id STRING",
 }
 
-# A row's place in its file. It tells equal rows apart and is the same on every read.
-ROW_POSITION = "_metadata.row_index"
-
 MAX_FILES_SETTING = "spark.topicweave.maxFilesPerBatch"
+MAX_BYTES_SETTING = "spark.topicweave.maxBytesPerBatch"
 
+_BATCH_BYTES_PER_TASK = 256 << 20
 _SLICE_BYTES = 2 << 20
+_MIN_SLICE_ROWS = 100
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -50,24 +51,39 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _load(spark.read, table_path(data_dir, name), name)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table as a stream: first the rows it holds, then those of files added later."""
-    return _stream_files(spark, table_path(data_dir, name), name)
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, *, limit_batches: bool = True
+) -> DataFrame:
+    """Read a table as a stream: first the rows it holds, then those of files added later.
+
+    Without `limit_batches`, a micro-batch takes all available files, whatever the session says.
+    """
+    limit = _batch_limit(spark) if limit_batches else {}
+    return _stream_files(spark, table_path(data_dir, name), name, limit)
 
 
 def stream_table_in_batches(
     spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = 3
 ) -> DataFrame:
-    """Stream a table so that its present rows take several micro-batches.
+    """Stream a table so that even a small backlog takes several micro-batches.
 
-    Progress is then saved on the way through a backlog. A file stream never divides a file, so a
-    table that is one file is first cut into slices under `folder`. A folder is streamed in place.
+    A file stream never divides a file. So if the first run finds fewer files than `batches`, it
+    cuts them into slices under `folder`. All other files are streamed in place.
     """
     path = table_path(data_dir, name)
+    slices = _slice_few_files(spark, path, name, f"{folder}/{name}_slices", batches)
+
+    def in_shares(files: str) -> DataFrame:
+        share = math.ceil(folders.size_in_bytes(spark, files) / (batches - 0.5))
+        return _stream_files(spark, files, name, _batch_limit(spark, max(share, 1)))
+
+    originals = [one.rpartition("/")[2] for one in folders.matching(spark, f"{slices}/of/*")]
+    if not originals:
+        return in_shares(path)
     if folders.is_file(spark, path):
-        path = _slice_file(spark, path, name, f"{folder}/{name}_slices", batches)
-    files_per_batch = max(1, folders.count_files(spark, path) // batches)
-    return _stream_files(spark, path, name, files_per_batch)
+        return in_shares(f"{slices}/rows")
+    added = in_shares(path).where(~F.col("_metadata.file_name").isin(originals))
+    return in_shares(f"{slices}/rows").union(added)
 
 
 def records_table(
@@ -88,13 +104,17 @@ def _load(reader: DataFrameReader | DataStreamReader, path: str, name: str) -> D
     return reader.schema(SCHEMAS[name]).parquet(path).selectExpr(*declared)
 
 
-def _stream_files(
-    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def _batch_limit(spark: SparkSession, at_most_bytes: float = math.inf) -> dict[str, str]:
+    """Return the options that bound a micro-batch: by the session's limit, or by its tasks."""
+    if files := spark.conf.get(MAX_FILES_SETTING, None):
+        return {"maxFilesPerTrigger": files}
+    limit = spark.conf.get(MAX_BYTES_SETTING, None) or _BATCH_BYTES_PER_TASK * shuffle_width(spark)
+    return {"maxBytesPerTrigger": str(min(int(limit), at_most_bytes))}
+
+
+def _stream_files(spark: SparkSession, path: str, name: str, limit: dict[str, str]) -> DataFrame:
     # By default Spark skips new files whose modification time is a week behind the newest.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if limit := spark.conf.get(MAX_FILES_SETTING, None) or files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", limit)
+    reader = spark.readStream.options(maxFileAge="36500d", **limit)
     if folders.is_file(spark, path):
         # A file stream accepts a folder or a pattern, so name the file by a pattern.
         parent, _, file_name = path.rpartition("/")
@@ -102,13 +122,18 @@ def _stream_files(
     return _load(reader, path, name)
 
 
-def _slice_file(spark: SparkSession, path: str, name: str, folder: str, batches: int) -> str:
-    if sliced := current_version(spark, folder):
-        return sliced
-    batch_bytes = folders.size_in_bytes(spark, path) / batches
-    files_per_batch = min(math.ceil(batch_bytes / _SLICE_BYTES), shuffle_width(spark))
-    rows = _load(spark.read, path, name)
-    rows_per_file = math.ceil(rows.count() / (batches * files_per_batch))
-    with new_version(spark, folder) as sliced:
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(sliced)
-    return sliced
+def _slice_few_files(spark: SparkSession, path: str, name: str, folder: str, batches: int) -> str:
+    """Return a folder with any slices in `rows`, and the names of their original files in `of`."""
+    if slices := current_version(spark, folder):
+        return slices
+    with new_version(spark, folder) as slices:
+        if folders.count_files(spark, path) < batches:
+            rows = _load(spark.read, path, name)
+            if (count := rows.count()) > _MIN_SLICE_ROWS:
+                batch_bytes = folders.size_in_bytes(spark, path) / batches
+                files_per_batch = min(math.ceil(batch_bytes / _SLICE_BYTES), shuffle_width(spark))
+                rows_per_file = math.ceil(count / (batches * files_per_batch))
+                rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{slices}/rows")
+                for file in rows.inputFiles():
+                    folders.touch(spark, f"{slices}/of/{file.rpartition('/')[2]}")
+    return slices

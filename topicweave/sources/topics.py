@@ -8,17 +8,15 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweave.operators.ranges import keep_covered
-from topicweave.sources.kafka import KafkaTopics
-from topicweave.sources.tables import (
-    MAX_FILES_SETTING,
-    read_table,
-    stream_table,
-    stream_table_in_batches,
-)
+from topicweave.operators.ranges import StartOffsets, keep_covered, not_far_before
+from topicweave.sources.kafka import MANAGED_BY_SPARK, KafkaTopics
+from topicweave.sources.tables import read_table, stream_table, stream_table_in_batches
 
 CONSUMER_SETTING = "spark.topicweave.consumer"
 
+# Consumer properties that do not imply a broker.
+_ARCHIVE_SETTINGS = {"group.id", "client.id", *MANAGED_BY_SPARK}
+
 
 class TopicSource(Protocol):
     """Messages with the columns of `topic_log`. Topic names match exactly; None means all."""
@@ -29,15 +27,22 @@ class TopicSource(Protocol):
     def read_ranges(self, ranges: DataFrame) -> DataFrame:
         """Return, as a batch and once each, the messages that the offset ranges cover."""
 
-    def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
-        """Stream from the earliest retained offsets, carrying on past lost ones."""
+    def stream(
+        self,
+        topics: Sequence[str] | None = None,
+        *,
+        starts: StartOffsets | None = None,
+        limit_batches: bool = True,
+    ) -> DataFrame:
+        """Stream from the earliest retained offsets, carrying on past lost ones.
+
+        `starts` spares reading what lies before the given offsets, though some of it may still
+        come. Without `limit_batches`, the first micro-batch holds all available messages.
+        """
 
     def stream_in_batches(self, folder: str) -> DataFrame:
         """Stream all topics, taking the backlog in several micro-batches."""
 
-    def limits_batches(self) -> bool:
-        """Tell whether a micro-batch of `stream` may hold less than all available messages."""
-
 
 @dataclass(frozen=True)
 class ArchivedTopics:
@@ -52,15 +57,19 @@ class ArchivedTopics:
     def read_ranges(self, ranges: DataFrame) -> DataFrame:
         return keep_covered(self.read(), ranges)
 
-    def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
-        return _of_topics(stream_table(self.spark, self.data_dir, "topic_log"), topics)
+    def stream(
+        self,
+        topics: Sequence[str] | None = None,
+        *,
+        starts: StartOffsets | None = None,
+        limit_batches: bool = True,
+    ) -> DataFrame:
+        log = stream_table(self.spark, self.data_dir, "topic_log", limit_batches=limit_batches)
+        return _of_topics(log.where(not_far_before(starts)) if starts else log, topics)
 
     def stream_in_batches(self, folder: str) -> DataFrame:
         return stream_table_in_batches(self.spark, self.data_dir, "topic_log", folder)
 
-    def limits_batches(self) -> bool:
-        return self.spark.conf.get(MAX_FILES_SETTING, None) is not None
-
 
 def open_topics(
     spark: SparkSession, data_dir: str, consumer_settings: Mapping[str, str] | None = None
@@ -73,6 +82,8 @@ def open_topics(
     settings = json.loads(spark.conf.get(CONSUMER_SETTING, "{}")) | dict(consumer_settings or {})
     if "bootstrap.servers" in settings:
         return KafkaTopics(spark, settings)
+    if for_a_broker := sorted(settings.keys() - _ARCHIVE_SETTINGS):
+        raise ValueError(f"{', '.join(for_a_broker)} given, but no bootstrap.servers")
     if settings.get("auto.offset.reset", "earliest") != "earliest":
         raise ValueError("an archived log can only be read from its earliest offsets")
     return ArchivedTopics(spark, data_dir)

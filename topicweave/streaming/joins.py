@@ -1,110 +1,131 @@
-"""Joining two streams over all of their history, with hot keys spread over many tasks.
+"""Joining two streams over all of their history, with that history kept in Parquet tables.
 
-A stream join keeps each key's rows in one task's state, and adaptive execution cannot split it.
-So the backlog is profiled before the first run, and its hot keys are sharded. The layout is stored
-beside the checkpoint, because rows already in the state must stay where later rows look for them.
+Spark's own stream join keeps all rows of a key in one task's state, for ever. Here each micro-batch
+is an ordinary join of its new rows with the stored ones, so adaptive execution splits whichever
+keys are hot at the time, and the number of partitions may change from run to run.
 """
 
-import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicweave.operators.skew import ShardLayout, find_hot_keys
-from topicweave.storage import folders
-from topicweave.storage.versions import number_of, write_once
+from topicweave.sinks.tables import BatchTable, FoldedTable
+from topicweave.streaming.outputs import for_each_batch, showing
+from topicweave.streaming.runner import BatchHandler, Pace
+from topicweave.streaming.tandem import in_tandem, left_rows, right_rows
 
-# Where the backlog cannot show which keys will be hot, this spreads the left rows of every key.
-# The price is as many copies of each right row.
-MIN_SHARDS_SETTING = "spark.topicweave.minShardsPerKey"
+InnerJoin = Callable[[DataFrame, DataFrame], DataFrame]
 
-SHARD_COLUMNS = ("_left_shard", "_left_copies", "_right_shard", "_right_copies")
+_MAX_FILTER_KEYS = 200
+_MAX_BROADCAST_KEYS = 2_000_000
 
 
 @dataclass(frozen=True)
-class JoinInput:
-    """One input of a stream join.
+class StreamJoin:
+    """An inner join of two streams, whose rows may arrive in any order and at any distance.
 
-    `backlog` is a batch that shows which keys are hot, usually the rows that `stream` starts with.
-    `position` names a column, such as an offset, that varies among the rows of a key and is the
-    same whenever a row is read again.
+    `pair` joins some left rows with some right rows, and may filter and project the pairs. `keys`
+    names a column of each side, of one type, that are equal in every pair. With them, a micro-batch
+    takes from the history only the rows of its own keys.
     """
 
-    stream: DataFrame
-    backlog: DataFrame
-    position: str
-
-
-def with_shards(
-    left: JoinInput, right: JoinInput, keys: tuple[str, str], folder: str
-) -> tuple[DataFrame, DataFrame]:
-    """Return both streams with `shards` added. Rows of equal `keys` share exactly one shard."""
-    left_key, right_key = keys
-    hot_keys = write_once(
-        left.stream.sparkSession,
-        f"{folder}/hot_keys",
-        lambda: find_hot_keys(left.backlog.select(left_key), right.backlog.select(right_key)),
-    )
-    layout = ShardLayout(hot_keys, _min_shards_of_first_run(hot_keys.sparkSession, folder))
-    return (
-        layout.place_left(left.stream, left_key, left.position),
-        layout.place_right(right.stream, right_key, right.position),
-    )
-
-
-def spread_over_shards(
-    left: JoinInput, right: JoinInput, keys: tuple[str, str], folder: str
-) -> tuple[DataFrame, DataFrame, Column]:
-    """Return both streams with one row per shard, and the condition that pairs them by `keys`."""
-    left_rows, right_rows = with_shards(left, right, keys, folder)
-    left_key, right_key = map(F.col, keys)
-    paired = (left_key == right_key) & F.expr("_left_shard = _right_shard")
-    return _copy_per_shard(left_rows, "_left"), _copy_per_shard(right_rows, "_right"), paired
-
-
-def join_streams(
-    left: JoinInput, right: JoinInput, keys: tuple[str, str], folder: str
-) -> DataFrame:
-    """Pair all rows with equal `keys`, whenever they arrive. A null key matches nothing.
-
-    The inputs must not share column names.
-    """
-    left_rows, right_rows, paired = spread_over_shards(left, right, keys, folder)
-    return left_rows.join(right_rows, paired).drop(*SHARD_COLUMNS)
+    left: DataFrame
+    right: DataFrame
+    pair: InnerJoin
+    keys: tuple[str, str] | None = None
+
+    def shape(self) -> DataFrame:
+        """Return a frame with the columns of the pairs, to check or derive a schema from."""
+        return self.pair(self.left, self.right)
+
+    def run(self, folder: str, deliver: BatchHandler, pace: Pace | None = None) -> None:
+        """Hand each micro-batch's new pairs to `deliver`. History and progress lie in `folder`."""
+        both = in_tandem(self.left, self.right)
+        history = JoinHistory(both, self.keys, folder)
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            new = history.append(batch, batch_id)
+            deliver(history.pairs_of(new, batch_id, self.pair), batch_id)
 
+        for_each_batch(both, folder, handle, pace=pace)
 
-def join_streams_where(left: JoinInput, right: JoinInput, condition: str, folder: str) -> DataFrame:
-    """Of all combinations of a left and a right row, keep those that satisfy a SQL condition.
+    def store(self, folder: str, *, show: bool = False, pace: Pace | None = None) -> DataFrame:
+        """Append the new pairs to a table in `folder`, and return the table."""
+        pairs = BatchTable(self.left.sparkSession, f"{folder}/rows", self.shape().schema)
+        self.run(folder, showing(pairs, folder) if show else pairs.write, pace)
+        return pairs.read()
 
-    No combinations are formed: Spark joins on the condition's equalities, and refuses streams
-    without one. If the condition just equates a column of each side, hot keys are sharded too.
+
+class JoinHistory:
+    """The rows that two streams in tandem have brought so far, as far as they are `remembered`.
+
+    Older batches are compacted in the order of their keys' hashes, so that a scan for a few keys
+    skips most of them.
     """
-    if keys := _equated_columns(condition, left.stream, right.stream):
-        return join_streams(left, right, keys, folder).where(condition)
-    return left.stream.join(right.stream).where(condition)
-
-
-def _min_shards_of_first_run(spark: SparkSession, folder: str) -> int:
-    if noted := folders.matching(spark, f"{folder}/min-shards-*"):
-        return number_of(noted[0])
-    min_shards = max(int(spark.conf.get(MIN_SHARDS_SETTING, "1")), 1)
-    folders.touch(spark, f"{folder}/min-shards-{min_shards}")
-    return min_shards
-
-
-def _copy_per_shard(rows: DataFrame, prefix: str) -> DataFrame:
-    copies = f"explode(shards) AS {prefix}_shard", f"size(shards) AS {prefix}_copies"
-    return rows.selectExpr("*", *copies).drop("shards")
-
-
-def _equated_columns(condition: str, left: DataFrame, right: DataFrame) -> tuple[str, str] | None:
-    equality = re.fullmatch(r"\s*(\w+)\s*==?\s*(\w+)\s*", condition.lower())
-    named = equality.groups() if equality else ()
-    on_left = [name for name in left.columns if name.lower() in named]
-    on_right = [name for name in right.columns if name.lower() in named]
-    if len(on_left) != 1 or len(on_right) != 1:
-        return None
-    # Equal values of different types hash differently, so they could not share shards.
-    same_type = left.schema[on_left[0]].dataType == right.schema[on_right[0]].dataType
-    return (on_left[0], on_right[0]) if same_type else None
+
+    def __init__(
+        self,
+        both: DataFrame,
+        keys: tuple[str, str] | None,
+        folder: str,
+        remembered: Column | None = None,
+    ):
+        self._keys = keys
+        self._remembered = F.lit(True) if remembered is None else remembered
+        schema = self._with_key_hash(both).schema
+        self._table = FoldedTable(both.sparkSession, f"{folder}/history", schema, self._compact)
+
+    def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store a micro-batch, and return it as stored, so that Spark knows its size."""
+        return self._table.append(self._with_key_hash(batch), batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """Return what is remembered now, or of the batches before a given one."""
+        return self._table.read(before).where(self._remembered)
+
+    def batch_count(self) -> int:
+        """Return how many micro-batches are stored."""
+        return self._table.batch_count()
+
+    def pairs_of(
+        self, new: DataFrame, batch_id: int, pair: InnerJoin, in_reach: Column | None = None
+    ) -> DataFrame:
+        """Return the pairs that a stored batch adds. Only earlier rows `in_reach` are partners."""
+        lefts, rights = left_rows(new), right_rows(new)
+        if batch_id == 0:
+            return pair(lefts, rights)
+        old = self.read(batch_id) if in_reach is None else self.read(batch_id).where(in_reach)
+        old_lefts = left_rows(self._with_keys_of(old, new.where("right_row IS NOT NULL")))
+        old_rights = right_rows(self._with_keys_of(old, new.where("left_row IS NOT NULL")))
+        # Three joins let Spark weigh the new rows against the old ones.
+        return pair(lefts, rights).union(pair(lefts, old_rights)).union(pair(old_lefts, rights))
+
+    def _with_key_hash(self, both: DataFrame) -> DataFrame:
+        if not self._keys:
+            return both
+        left_key, right_key = self._keys
+        key = F.coalesce(F.col("left_row")[left_key], F.col("right_row")[right_key])
+        return both.withColumn("key_hash", F.when(key.isNotNull(), F.xxhash64(key)))
+
+    def _with_keys_of(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Narrow the history, without a shuffle, to the keys of new rows unless they are many."""
+        if not self._keys:
+            return old
+        hashes = new.select("key_hash").dropna()
+        count = hashes.count()
+        if count <= _MAX_FILTER_KEYS:
+            return old.where(F.col("key_hash").isin({row.key_hash for row in hashes.collect()}))
+        if count <= _MAX_BROADCAST_KEYS:
+            return old.join(F.broadcast(hashes.distinct()), "key_hash", "left_semi")
+        return old
+
+    def _compact(self, rows: DataFrame) -> DataFrame:
+        rows = rows.where(self._remembered)
+        if not self._keys:
+            return rows
+        # A row's place in its file lets the ranges cut through a hot key.
+        placed = rows.withColumn("place", F.col("_metadata.row_index"))
+        ranged = placed.repartitionByRange("key_hash", "place")
+        return ranged.drop("place").sortWithinPartitions("key_hash")

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicweave.functions.times import in_micros
+from topicweave.operators.joins import lookup
 from topicweave.operators.offsets import with_newest_before
+from topicweave.operators.ranges import PARTITION
 from topicweave.sinks.tables import BatchTable, MergeTable
 
-_TALLY = "batch_id BIGINT, topic STRING, n_messages BIGINT, n_late BIGINT, newest_micros BIGINT"
+_TALLY = "topic STRING, partition_id BIGINT, n_messages BIGINT, n_late BIGINT, newest_micros BIGINT"
 
 
 class LatenessGate:
     """Sorts the micro-batches of a message stream into timely and late messages, and counts them.
 
-    A message is late if it is more than `lateness` older than one that came before it, either in
-    an earlier micro-batch or at a lower offset of its own partition.
+    A message is late if it is more than `lateness` older than one that came before it in its own
+    partition. So it does not matter how partitions are interleaved or cut into micro-batches.
     """
 
     def __init__(self, messages: DataFrame, folder: str, lateness: timedelta):
@@ -27,55 +29,38 @@ class LatenessGate:
         self._late = BatchTable(spark, f"{folder}/late", messages.schema)
         self._tallies = MergeTable(spark, f"{folder}/tallies", _TALLY, _add_tallies)
 
-    def admit(self, batch: DataFrame, batch_id: int, reach: timedelta) -> DataFrame:
-        """Sort a micro-batch, and return its timely messages with `is_new` true.
-
-        With them come, with `is_new` false, the timely messages of earlier micro-batches that may
-        lie within `reach` of one of them. Older ones are not read.
-        """
-        tallies = self._tallies.read(before=batch_id)
-        newest = tallies.agg(F.max("newest_micros")).first()[0]
-        timely = _timely(self._mark_late(batch, batch_id, newest), is_new=True)
-        if newest is None:
-            return timely
-        horizon = newest - in_micros(self._lateness + reach)
-        since = tallies.where(F.col("newest_micros") >= horizon).agg(F.min("batch_id")).first()[0]
-        recent = self._marked.read(since, batch_id).where(F.unix_micros("msg_ts") >= horizon)
-        return timely.union(_timely(recent, is_new=False))
-
-    def late_messages(self) -> DataFrame:
-        """Return every message that was set aside, unchanged."""
-        return self._late.read()
-
-    def counts(self) -> DataFrame:
-        """Return each topic's `n_messages` so far, and `n_late` of them."""
-        by_topic = self._tallies.read().groupBy("topic")
-        return by_topic.agg(*(F.sum(name).alias(name) for name in ("n_messages", "n_late")))
-
-    def _mark_late(self, batch: DataFrame, batch_id: int, newest: int | None) -> DataFrame:
+    def admit(self, batch: DataFrame, batch_id: int, watermark: int) -> DataFrame:
+        """Return a micro-batch's timely messages. Any before `watermark` microseconds are late."""
         micros = F.unix_micros("msg_ts")
-        newest_seen = F.greatest(micros, F.unix_micros("newest_ts"), F.lit(newest))
-        is_late = newest_seen - micros > in_micros(self._lateness)
-        marked = with_newest_before(batch, "newest_ts").withColumn("is_late", is_late)
-        marked = self._marked.write(marked.drop("newest_ts"), batch_id)
+        earlier = self._tallies.read(before=batch_id).select(*PARTITION, "newest_micros")
+        newest_seen = F.greatest(micros, F.unix_micros("newest_ts"), "newest_micros")
+        is_late = (newest_seen - micros > in_micros(self._lateness)) | (micros < watermark)
+        placed = lookup(with_newest_before(batch, "newest_ts"), earlier, PARTITION)
+        marked = placed.select(*batch.columns, is_late.alias("is_late"))
+        marked = self._marked.write(marked, batch_id)
+
         self._late.write(marked.where("is_late").drop("is_late"), batch_id)
         tallies = marked.selectExpr(
-            f"{batch_id}L AS batch_id",
-            "topic",
+            *PARTITION,
             "1L AS n_messages",
             "bigint(is_late) AS n_late",
             "unix_micros(msg_ts) AS newest_micros",
         )
         self._tallies.merge(tallies, batch_id)
-        return marked
+        return marked.where("NOT is_late").drop("is_late")
 
+    def late_messages(self) -> DataFrame:
+        """Return every message that was set aside, unchanged."""
+        return self._late.read()
 
-def _timely(marked: DataFrame, is_new: bool) -> DataFrame:
-    return marked.where("NOT is_late").drop("is_late").withColumn("is_new", F.lit(is_new))
+    def counts(self) -> DataFrame:
+        """Return each topic's `n_messages` so far, and `n_late` of them."""
+        by_topic = self._tallies.read().groupBy("topic")
+        return by_topic.agg(*(F.sum(name).alias(name) for name in ("n_messages", "n_late")))
 
 
 def _add_tallies(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("batch_id", "topic").agg(
+    return tallies.groupBy(*PARTITION).agg(
         F.sum("n_messages").alias("n_messages"),
         F.sum("n_late").alias("n_late"),
         F.max("newest_micros").alias("newest_micros"),

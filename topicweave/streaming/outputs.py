@@ -8,31 +8,55 @@ import functools
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
-from topicweave.operators.conform import conform
 from topicweave.sinks.exports import Export
 from topicweave.sinks.tables import BatchTable, MergeTable
-from topicweave.streaming.runner import Pace, run_streams
+from topicweave.storage.folders import make_folder
+from topicweave.storage.publishing import publish_batch
+from topicweave.streaming.runner import BatchHandler, Pace, run_streams
 
-# Longer values are cut short on the screen, and only there.
+# Unless they are wanted whole, longer values are cut short on the screen, and only there.
 _SHOWN_WIDTH = 100
 
 
-def show_rows(rows: DataFrame, n: int = 20) -> None:
+def show_rows(rows: DataFrame, n: int = 20, *, whole: bool = False) -> None:
     """Print the first `n` rows. Unlike Spark's console sink, this fetches no others."""
-    rows.show(n, truncate=_SHOWN_WIDTH)
+    rows.show(n, truncate=False if whole else _SHOWN_WIDTH)
+
+
+def showing(
+    table: BatchTable, title: str, show: Callable[[DataFrame], None] = show_rows
+) -> BatchHandler:
+    """Return a handler that stores each micro-batch, and shows it as read from the table."""
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        stored = table.write(rows, batch_id)
+        print(f"Batch {batch_id} of {title}")
+        show(stored)
+
+    return handle
+
+
+def exporting(export: Export, path: str, folder: str) -> BatchHandler:
+    """Return a handler that adds each micro-batch once to the plain folder at `path`."""
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        write = functools.partial(export.write, rows)
+        publish_batch(rows.sparkSession, path, folder, batch_id, write)
+
+    return handle
 
 
 def for_each_batch(
     stream: DataFrame,
     folder: str,
-    handle: Callable[[DataFrame, int], object],
+    handle: BatchHandler,
     output_mode: str = "append",
-) -> StreamingQuery:
-    """Call `handle(rows, batch_id)` for each micro-batch, and return the finished query."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    return run_streams(stream.sparkSession, {folder: writer})[0]
+    pace: Pace | None = None,
+) -> None:
+    """Call `handle(rows, batch_id)` for each micro-batch."""
+    writer = stream.writeStream.outputMode(output_mode)
+    run_streams(stream.sparkSession, {folder: writer}, pace, {folder: handle})
 
 
 def append_to_table(
@@ -53,11 +77,28 @@ def append_to_table(
 def append_to_export(stream: DataFrame, folder: str, export: Export) -> DataFrame:
     """Append a stream to `<folder>/rows` under a declared schema, and return the whole export."""
     spark, path = stream.sparkSession, f"{folder}/rows"
-    writer = conform(stream, export.schema).writeStream.format(export.file_format)
+    writer = export.shape(stream).writeStream.format(export.file_format)
     run_streams(spark, {folder: writer.options(path=path, **export.options)})
     return export.read(spark, path)
 
 
+def export_stream(stream: DataFrame, folder: str, export: Export, path: str) -> None:
+    """Append a stream to the plain folder at `path`, which needs no Spark to be read.
+
+    Rows with a null in a required field go to the `BatchTable` in `<folder>/quarantined`.
+    """
+    spark, add = stream.sparkSession, exporting(export, path, folder)
+    quarantined = BatchTable(spark, f"{folder}/quarantined", export.split(stream)[1].schema)
+
+    def route(rows: DataFrame, batch_id: int) -> None:
+        fit, unfit = export.split(rows)
+        add(fit, batch_id)
+        quarantined.write(unfit, batch_id)
+
+    make_folder(spark, path)
+    for_each_batch(stream, folder, route)
+
+
 def merge_into_table(
     stream: DataFrame, folder: str, combine: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -82,14 +123,7 @@ def store_and_show(
         folder: BatchTable(spark, f"{folder}/rows", stream.schema)
         for folder, stream in streams.items()
     }
-
-    def writer(folder: str):
-        def handle(rows: DataFrame, batch_id: int) -> None:
-            stored = tables[folder].write(rows, batch_id)
-            print(f"Batch {batch_id} of {folder}")
-            show(stored)
-
-        return streams[folder].writeStream.foreachBatch(handle)
-
-    run_streams(spark, {folder: writer(folder) for folder in streams}, pace)
+    writers = {folder: stream.writeStream for folder, stream in streams.items()}
+    handlers = {folder: showing(table, folder, show) for folder, table in tables.items()}
+    run_streams(spark, writers, pace, handlers)
     return functools.reduce(DataFrame.union, (table.read() for table in tables.values()))

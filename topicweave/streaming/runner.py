@@ -2,18 +2,18 @@
 
 import threading
 import time
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from topicweave.session import shuffle_width
 from topicweave.storage import folders
 
-# Callers check the micro-batches of a finished run, so Spark must keep more than the last hundred.
-_PROGRESS_SETTINGS = {"spark.sql.streaming.numRecentProgressUpdates": "20000"}
+BatchHandler = Callable[[DataFrame, int], object]
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
@@ -48,22 +48,84 @@ class Pace:
     follow_seconds: float = 0
 
 
-def run_streams(
-    spark: SparkSession, writers: Mapping[str, DataStreamWriter], pace: Pace | None = None
-) -> list[StreamingQuery]:
-    """Run streams side by side until all available input is processed, and return them stopped.
+class BatchRefused(RuntimeError):
+    """A handler will not take a micro-batch. The stream stops without committing it."""
+
+
+class _Turnstile:
+    """Passes a stream's micro-batches to its handler, and can hold back the next while one ends."""
+
+    def __init__(self, folder: str, handle: BatchHandler):
+        self._folder, self._handle = folder, handle
+        self._lock = threading.Lock()
+        self._is_open, self._last_batch = True, None
+        self.refusal: BatchRefused | None = None
+
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
+        with self._lock:
+            if not self._is_open:
+                raise BatchRefused(f"batch {batch_id} is left for the stream's next start")
+            self._last_batch = batch_id
+        try:
+            self._handle(rows, batch_id)
+        except BatchRefused as refusal:
+            self.refusal = refusal
+            raise
+
+    def set_open(self, is_open: bool) -> None:
+        with self._lock:
+            self._is_open = is_open
 
-    `writers` maps each stream's folder to its writer. Progress is saved in that folder, and a
-    stream that finds progress there resumes from it. If one stream fails, all are stopped.
+    def is_idle(self, spark: SparkSession) -> bool:
+        commit = f"{self._folder}/checkpoint/commits/{self._last_batch}"
+        return self._last_batch is None or folders.exists(spark, commit)
+
+
+def run_streams(
+    spark: SparkSession,
+    writers: Mapping[str, DataStreamWriter],
+    pace: Pace | None = None,
+    handlers: Mapping[str, BatchHandler] | None = None,
+) -> None:
+    """Run streams side by side until all available input is processed.
+
+    `writers` maps each stream's folder to its writer, and `handlers` to the function that takes its
+    micro-batches, unless the writer has a sink. Progress is saved in that folder, and a stream that
+    finds progress there resumes from it. If one stream fails, all are stopped. Only a failure makes
+    a handler see a micro-batch twice.
     """
-    if pace:
-        with _running(spark, writers, processingTime=pace.interval) as queries:
-            _follow(queries, time.monotonic() + pace.follow_seconds)
-    # After a paced run, this takes what is left without waiting for another interval to pass.
-    with _running(spark, writers, availableNow=True) as queries:
-        for query in queries:
-            query.awaitTermination()
-    return queries
+    turnstiles = {folder: _Turnstile(folder, handle) for folder, handle in (handlers or {}).items()}
+    for folder, turnstile in turnstiles.items():
+        writers[folder].foreachBatch(turnstile)
+    try:
+        if pace:
+            with _running(spark, writers, processingTime=pace.interval) as queries:
+                _follow(queries, time.monotonic() + pace.follow_seconds)
+                _stop_between_batches(spark, queries, list(map(turnstiles.get, writers)))
+        # After a paced run, this takes what is left without waiting for another interval to pass.
+        with _running(spark, writers, availableNow=True) as queries:
+            for query in queries:
+                query.awaitTermination()
+    except StreamingQueryException:
+        for turnstile in turnstiles.values():
+            if turnstile.refusal:
+                raise turnstile.refusal from None
+        raise
+
+
+def _stop_between_batches(
+    spark: SparkSession, queries: Sequence[StreamingQuery], turnstiles: Sequence[_Turnstile | None]
+) -> None:
+    """Stop each handled stream once the micro-batch that it has begun is committed."""
+    for query, turnstile in zip(queries, turnstiles):
+        if turnstile:
+            turnstile.set_open(False)
+            while query.isActive and not turnstile.is_idle(spark):
+                time.sleep(_POLL_SECONDS)
+            if not turnstile.is_idle(spark):
+                query.awaitTermination()
+            query.stop()
+            turnstile.set_open(True)
 
 
 @contextmanager
@@ -95,7 +157,7 @@ def _has_had_a_turn(query: StreamingQuery) -> bool:
 
 def _stream_settings(spark: SparkSession, folder: str) -> dict[str, str]:
     """Return the settings to start a stream with. What the session sets itself is respected."""
-    preferred = dict(_PROGRESS_SETTINGS)
+    preferred = {}
     if spark.conf.get(_STATE_PROVIDER, None) in (None, _STATE_SETTINGS[_STATE_PROVIDER]):
         preferred |= _STATE_SETTINGS
     if folders.is_on_local_disk(spark, folder):

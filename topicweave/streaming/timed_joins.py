@@ -1,141 +1,160 @@
 """Stream joins that pair only rows close in time, and so can forget old rows."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicweave.functions.times import in_micros
 from topicweave.operators.joins import join_within
 from topicweave.sinks.tables import BatchTable
 from topicweave.storage import folders
-from topicweave.storage.versions import write_once
-from topicweave.streaming.joins import SHARD_COLUMNS, JoinInput, spread_over_shards
+from topicweave.streaming.joins import JoinHistory
 from topicweave.streaming.outputs import for_each_batch
+from topicweave.streaming.runner import BatchRefused
+from topicweave.streaming.tandem import in_tandem, left_rows, right_rows
 
-# Spark's watermark starts at the epoch, and would drop rows up to then. So it follows a clock that
-# holds each row's time within these limits, and that only the end of the input takes beyond them.
-_CLOCK_START = "TIMESTAMP '1970-01-01 00:00:01Z'"
-_CLOCK_STOP = "TIMESTAMP '9000-01-01 00:00:00Z'"
-_END_OF_INPUT = "TIMESTAMP '9999-01-01 00:00:00Z'"
+# Watermarks, in microseconds, before and after every time that a row can have.
+_START, _END = -(2**62), 2**62
 
 
-class LateRowsDropped(RuntimeError):
-    """The input was more out of order than the allowed lateness, so the output is incomplete."""
+class LateRows(BatchRefused):
+    """Rows arrived behind the watermark, so their partners may be forgotten."""
+
+
+class InputEnded(LateRows):
+    """Rows arrived after the input was declared to have ended."""
+
+
+class _Settlement(NamedTuple):
+    """How often the watermark has moved, after how many micro-batches, and to where."""
+
+    number: int = 0
+    batches: int = 0
+    watermark: int = _START
 
 
-@dataclass(frozen=True)
 class TimedJoin:
     """A join of rows with equal `keys` whose `times` differ by at most `bound`, either way.
 
-    A row may arrive up to `lateness` behind the newest time of earlier micro-batches, and is
-    forgotten once no partner can arrive any more. If a row comes later than that, the run raises
-    `LateRowsDropped`. The rows of `left` must differ from each other.
+    The watermark moves only when a run has caught up, so no way of cutting a backlog into
+    micro-batches makes a row late. It then trails the newest time of the slower side by `lateness`.
+    With `lanes`, a column of each side such as its partition, it trails the slowest lane. Rows that
+    nothing from the watermark on can match are no longer read, and compaction drops them.
+
+    With `timeouts`, a left row without a partner is stored alone once the watermark has passed it.
     """
 
-    left: JoinInput
-    right: JoinInput
-    keys: tuple[str, str]
-    times: tuple[str, str]
-    bound: timedelta
-    lateness: timedelta
-
-    def store_pairs(self, folder: str) -> DataFrame:
-        """Add the new pairs to a table in `folder`, and return the table."""
-        pairs = self._join(folder, "inner").drop(*SHARD_COLUMNS)
-        table = BatchTable(pairs.sparkSession, f"{folder}/rows", pairs.schema)
-        _run_without_loss(pairs, folder, table.write)
-        return table.read()
-
-    def store_pairs_and_timeouts(self, folder: str) -> DataFrame:
-        """Store the pairs, and once its wait is over each left row that found no partner."""
-        joined = self._join(folder, "left")
-        schema = joined.drop(*SHARD_COLUMNS).schema
-        table = BatchTable(joined.sparkSession, f"{folder}/rows", schema)
-
-        def store(rows: DataFrame, batch_id: int) -> None:
-            rows.persist()
-            try:
-                table.write(_settle_timeouts(rows), batch_id)
-            finally:
-                rows.unpersist()
-
-        _run_without_loss(joined, folder, store)
-        return table.read()
-
-    def end_input(self, folder: str) -> None:
-        """Declare the next micro-batch the last, so that all rows still waiting are released.
-
-        That is final: whatever reaches this folder's join after that micro-batch is late.
+    def __init__(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        folder: str,
+        *,
+        keys: tuple[str, str],
+        times: tuple[str, str],
+        bound: timedelta,
+        lateness: timedelta,
+        lanes: tuple[str, str] | None = None,
+        timeouts: bool = False,
+    ):
+        self._spark, self._folder = left.sparkSession, folder
+        self._keys, self._times, self._lanes = keys, times, lanes
+        self._bound, self._lateness = bound, lateness
+        self._both = in_tandem(left, right)
+        self._settled = self._last_settlement()
+
+        # A waiting left row lies up to one bound behind the watermark, and its partner another.
+        horizon = self.watermark - in_micros(bound) * (2 if timeouts else 1)
+        remembered = F.col("micros") >= horizon
+        self.history = JoinHistory(self._with_micros(self._both), keys, folder, remembered)
+        self._pairs = BatchTable(self._spark, f"{folder}/rows", self._join(left, right).schema)
+        alone = BatchTable(self._spark, f"{folder}/timeouts", left.schema)
+        self._alone = alone if timeouts else None
+
+    @property
+    def watermark(self) -> int:
+        """The earliest time, in microseconds, that a new row may have."""
+        return self._settled.watermark
+
+    def run(self, input_ends: bool = False) -> DataFrame:
+        """Join all available rows, move the watermark, and return the `result`."""
+        for_each_batch(self._both, self._folder, self.add)
+        self.settle(input_ends)
+        return self.result()
+
+    def has_settled(self, batch_id: int) -> bool:
+        """Tell whether a micro-batch was joined before the watermark last moved."""
+        return batch_id < self._settled.batches
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the pairs that a micro-batch of both sides in tandem adds.
+
+        A batch with late rows raises `LateRows` before anything is stored. It is never committed,
+        so every later run meets it again.
         """
-        spark = self.left.stream.sparkSession
-        write_once(spark, f"{folder}/input_end", lambda: spark.range(1, numPartitions=1))
-
-    def _join(self, folder: str, how: str) -> DataFrame:
-        left, right, paired = spread_over_shards(self.left, self.right, self.keys, folder)
-        left = self._with_clock(left, 0, "_left", folder)
-        right = self._with_clock(right, 1, "_right", folder)
-        left_time, right_time = map(F.unix_micros, self.times)
-        close = F.abs(left_time - right_time) <= in_micros(self.bound)
-        clocks = ("_left_clock", "_right_clock")
-        return join_within(left, right, paired & close, clocks, self.bound, how).drop(*clocks)
-
-    def _with_clock(self, rows: DataFrame, side: int, prefix: str, folder: str) -> DataFrame:
-        """Add the watermarked clock, and the row that runs it out at the end of the input.
-
-        That row has a shard of its own, so it meets no other. It needs a key and a time, since
-        Spark drops rows with null join columns before they reach the watermark, and a value in
-        each column that the stored state declares free of nulls.
-        """
-        key, time, clock = self.keys[side], self.times[side], f"{prefix}_clock"
-        values = {
-            column.name: F.lit(0).cast(column.dataType)
-            for column in rows.schema
-            if column.name == key or not column.nullable
-        }
-        end = F.expr(_END_OF_INPUT)
-        values |= {f"{prefix}_shard": F.lit(-1 - side), time: end, clock: end}
-        closing = _input_end(rows.sparkSession, folder).withColumns(values).select(*values)
-        held = F.least(F.greatest(time, F.expr(_CLOCK_START)), F.expr(_CLOCK_STOP))
-        # Spark also drops a row that is exactly as old as the watermark, hence one more second.
-        delay = f"{int(self.lateness.total_seconds()) + 1} seconds"
-        return (
-            rows.withColumn(clock, held)
-            .unionByName(closing, allowMissingColumns=True)
-            .withWatermark(clock, delay)
-        )
-
-
-def _input_end(spark: SparkSession, folder: str) -> DataFrame:
-    """Return a stream that is silent until the input is declared to have ended."""
-    return spark.readStream.schema("id BIGINT").parquet(f"{folder}/input_end/*")
-
-
-def _settle_timeouts(rows: DataFrame) -> DataFrame:
-    """Let a left row that waited in several shards time out once, and only if it did in all.
-
-    Its copies carry the same time, so they run out in the same micro-batch.
-    """
-    is_copy = F.expr("_right_shard IS NULL AND _left_copies > 1")
-    columns = rows.drop(*SHARD_COLUMNS).columns
-    in_all_shards = (
-        rows.where(is_copy)
-        .groupBy(*columns)
-        .agg(F.expr("count(*) = max(_left_copies) AS _in_all"))
-        .where("_in_all")
-    )
-    return rows.where(~is_copy).select(*columns).union(in_all_shards.select(*columns))
-
-
-def _run_without_loss(
-    joined: DataFrame, folder: str, store: Callable[[DataFrame, int], object]
-) -> None:
-    """Run the join, and fail if its watermark dropped a row in this run or in an earlier one."""
-    spark, marker = joined.sparkSession, f"{folder}/_ROWS_WERE_DROPPED"
-    batches = for_each_batch(joined, folder, store).recentProgress
-    if any(join.numRowsDroppedByWatermark for batch in batches for join in batch.stateOperators):
-        folders.touch(spark, marker)
-    if folders.exists(spark, marker):
-        raise LateRowsDropped(f"rows reached {folder} too late; start anew with more lateness")
+        if self.has_settled(batch_id):
+            return
+        timed = self._with_micros(batch)
+        if self.watermark > _START and not timed.where(F.col("micros") < self.watermark).isEmpty():
+            if self.watermark == _END:
+                raise InputEnded(f"the input of {self._folder} has ended; use a new folder")
+            raise LateRows(f"rows reached {self._folder} too late; start anew with more lateness")
+        new = self.history.append(timed, batch_id)
+        in_reach = self._in_reach_of(new) if batch_id else None
+        self._pairs.write(self.history.pairs_of(new, batch_id, self._join, in_reach), batch_id)
+
+    def settle(self, input_ends: bool = False) -> None:
+        """Move the watermark, after catching up. Ending the input releases all waiting rows."""
+        last = self._settled
+        watermark = _END if input_ends else self._trailing_time()
+        if watermark <= last.watermark:
+            return
+        if self._alone:
+            rows, deadline = self.history.read(), F.col("micros") + in_micros(self._bound)
+            due = left_rows(rows.where(deadline.between(last.watermark, watermark - 1)))
+            partners = right_rows(rows).select(self._keys[1], self._times[1]).distinct()
+            self._alone.write(self._join(due, partners, "left_anti"), last.number)
+        self._settled = _Settlement(last.number + 1, self.history.batch_count(), watermark)
+        name = "_".join(map(str, self._settled))
+        folders.touch(self._spark, f"{self._folder}/watermarks/{name}")
+
+    def result(self) -> DataFrame:
+        """Return all pairs so far, and the left rows that timed out, with nulls on the right."""
+        if not self._alone:
+            return self._pairs.read()
+        alone = self._alone.read(before=self._settled.number)
+        return self._pairs.read().unionByName(alone, allowMissingColumns=True)
+
+    def _join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+        left_key, right_key = map(F.col, self._keys)
+        return join_within(left, right, left_key == right_key, self._times, self._bound, how)
+
+    def _with_micros(self, both: DataFrame) -> DataFrame:
+        return both.withColumn("micros", F.unix_micros(_of_either_side(self._times)))
+
+    def _in_reach_of(self, new: DataFrame) -> Column:
+        first, last = new.agg(F.min("micros"), F.max("micros")).first()
+        if first is None:
+            return F.lit(False)
+        reach = in_micros(self._bound)
+        return F.col("micros").between(first - reach, last + reach)
+
+    def _trailing_time(self) -> int:
+        lane = [_of_either_side(self._lanes)] if self._lanes else []
+        by_lane = self.history.read().groupBy(F.isnull("left_row").alias("side"), *lane)
+        newest = by_lane.agg(F.max("micros").alias("newest"))
+        slowest, has_both = newest.agg(F.min("newest"), F.min("side") < F.max("side")).first()
+        return slowest - in_micros(self._lateness) if has_both else _START
+
+    def _last_settlement(self) -> _Settlement:
+        paths = folders.matching(self._spark, f"{self._folder}/watermarks/*")
+        noted = (_Settlement(*map(int, path.rpartition("/")[2].split("_"))) for path in paths)
+        return max(noted, default=_Settlement())
+
+
+def _of_either_side(names: Sequence[str]) -> Column:
+    left_name, right_name = names
+    return F.coalesce(F.col("left_row")[left_name], F.col("right_row")[right_name])

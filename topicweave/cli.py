@@ -5,9 +5,11 @@ import inspect
 import json
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from types import ModuleType
 
 import pandas as pd
 
+from topicweave import plans
 from topicweave.operators.callbacks import RecordOutput
 from topicweave.operators.conform import SchemaFile
 from topicweave.operators.ranges import OffsetRange
@@ -69,9 +71,9 @@ _OPTION_KINDS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and show or write its result."""
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, package: ModuleType = plans) -> None:
+    """Run the package's job that the arguments name, and show or write its result."""
+    options = vars(build_parser(package).parse_args(argv))
     job, output, settings = options.pop("job"), options.pop("write_to"), dict(options.pop("conf"))
     if consumer := dict(options.pop("consumer")):
         settings[CONSUMER_SETTING] = json.dumps(consumer)
@@ -82,8 +84,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         show_rows(result)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """Return a parser with one subcommand per job."""
+def build_parser(package: ModuleType = plans) -> argparse.ArgumentParser:
+    """Return a parser with one subcommand per job of a package."""
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data-dir", required=True, help="folder of the input tables")
     shared.add_argument("--write-to", help="new folder for the result; else its head is shown")
@@ -91,13 +93,12 @@ def build_parser() -> argparse.ArgumentParser:
     shared.add_argument("--conf", help="Spark setting", **repeated)
     shared.add_argument("--consumer", help="Kafka consumer property", **repeated)
 
-    parser = argparse.ArgumentParser(prog="topicweave", description=__doc__)
+    parser = argparse.ArgumentParser(prog=package.__name__, description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted(find_jobs(package).items()):
         text = inspect.getdoc(job)
-        command = commands.add_parser(
-            name, parents=[shared], help=text.splitlines()[0], description=text
-        )
+        summary = text.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, parents=[shared], help=summary, description=text)
         _add_job_options(command, job)
     return parser
 

@@ -4,16 +4,17 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from topicweave import plans
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Collect this package's public functions of `(spark, data_dir)` that return a DataFrame."""
+def find_jobs(package: ModuleType = plans) -> dict[str, Callable[..., DataFrame]]:
+    """Collect a package's public functions of `(spark, data_dir)` that return a DataFrame."""
     jobs = {}
-    for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
+    for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
         members = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
         jobs |= {
             name: function

@@ -4,24 +4,11 @@ import pytest
 
 from tests.llm.corpus import assert_matches_corpus_sql
 from tests.parallel import cases_in_parallel
-from topicweave.llm import queries
+from topicweave import cli, llm
+from topicweave.plans.catalog import find_jobs
 from topicweave.plans.definitions import definition_sql, has_definition
 
-JOBS = {
-    job.__name__: job
-    for job in (
-        queries.archived_pages,
-        queries.benchmark_contamination,
-        queries.document_licences,
-        queries.document_token_counts,
-        queries.exact_duplicates,
-        queries.near_duplicates,
-        queries.quality_scores,
-        queries.source_mix,
-        queries.toxicity_scores,
-        queries.url_verdicts,
-    )
-}
+JOBS = find_jobs(llm)
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +32,11 @@ def runs(request, spark, small_dir, odd_corpus_dir, empty_corpus_dir):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_answers_for_every_row(request, runs, name, tables):
     runs[request.node.nodeid].result()
+
+
+def test_the_command_line_offers_every_job():
+    parser = cli.build_parser(llm)
+    assert len(JOBS) == 10
+    for name, job in JOBS.items():
+        assert name in parser.format_help()
+        assert parser.parse_args([name, "--data-dir", "tables"]).job is job

@@ -4,6 +4,8 @@ Every stage takes all the documents that the one before it kept. All but the las
 unchanged, with whatever columns they have. Any stage accepts an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from topicweave.llm.curriculum import in_training_order
@@ -12,6 +14,7 @@ from topicweave.llm.exact_duplicates import drop_exact_duplicates
 from topicweave.llm.frames import read_corpus_table
 from topicweave.llm.near_duplicates import drop_near_duplicates
 from topicweave.llm.queries import MIN_QUALITY, learn_quality, plan_mix
+from topicweave.session import build_session
 from topicweave.storage.folders import work_folder
 from topicweave.storage.versions import write_once
 
@@ -73,3 +76,16 @@ def run(spark: SparkSession, sf_dir: str, *, work_dir: str | None = None) -> Dat
     for name, stage in STAGES:
         docs = write_once(spark, f"{folder}/{name}", lambda: stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="folder of the input tables")
+    parser.add_argument("--work-dir", required=True, help="folder for each stage's result")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir, work_dir=options.work_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -4,7 +4,8 @@ The first pass adds every text's hash to a blocked counting Bloom filter, and ke
 counter that reached two. The second pass probes those bits. A text that misses one is certainly
 unique and passes straight through. Only the others are shuffled, and compared by SHA-256.
 
-The filter holds only blocks with possible repeats. It is broadcast while its size allows.
+Only blocks with possible repeats are broadcast. Beyond a size limit they are folded together,
+which lets more unique texts into the shuffle but never changes the result.
 """
 
 import functools
@@ -13,7 +14,7 @@ import operator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicweave.llm.frames import join_side
+from topicweave.llm.frames import broadcast_limit
 from topicweave.operators.joins import lookup
 from topicweave.storage.versions import materialize
 
@@ -80,6 +81,7 @@ def drop_exact_duplicates(docs: DataFrame, text: Column | str = "text") -> DataF
 def with_maybe_repeated(rows: DataFrame) -> DataFrame:
     """Add `maybe_repeated`, which is true at least for all rows whose `text_hash` occurs twice."""
     block = F.pmod("text_hash", F.lit(rows.count() // _TEXTS_PER_BLOCK + 1))
+    slots = max(broadcast_limit(rows.sparkSession), 1)
     increments = [
         F.expr(f"shiftleft(1L, 4 * int(pmod(xxhash64(text_hash, {function}), {_COUNTERS})))")
         for function in range(_HASH_FUNCTIONS)
@@ -91,10 +93,11 @@ def with_maybe_repeated(rows: DataFrame) -> DataFrame:
     )
     twice = [_at_least_two(name) for name in counters]
     bits = F.when(F.col("may_overflow"), -1).when(F.least(*twice) > 0, _interleave(twice))
-    repeats = join_side(counted.select("block", bits.alias("bits")).dropna(), "repeat-filter")
+    folded = counted.select((F.col("block") % slots).alias("slot"), bits.alias("bits")).dropna()
+    repeats = materialize(folded.groupBy("slot").agg(F.bit_or("bits").alias("bits")), "repeats")
 
     probe = _interleave(increments)
-    return lookup(rows.withColumn("block", block), repeats, ["block"]).select(
+    return lookup(rows.withColumn("slot", block % slots), F.broadcast(repeats), ["slot"]).select(
         *rows.columns, F.equal_null(probe.bitwiseAND(F.col("bits")), probe).alias("maybe_repeated")
     )
 

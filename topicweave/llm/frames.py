@@ -13,7 +13,10 @@ from topicweave.sources.tables import table_path
 from topicweave.storage.versions import materialize
 
 BROADCAST_ROWS_SETTING = "spark.topicweave.llm.maxBroadcastRows"
-_BROADCAST_ROWS = 1_000_000
+
+# A broadcast of narrow rows then takes about a tenth of a heap, and stays within Spark's limit.
+_BROADCAST_ROWS_PER_MB = 1400
+_MAX_BROADCAST_ROWS = 50_000_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,14 +34,22 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return how many narrow rows may be broadcast: as configured, or by the smallest heap."""
+    if configured := spark.conf.get(BROADCAST_ROWS_SETTING, None):
+        return int(configured)
+    own_heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory() >> 20
+    megabytes = min(own_heap, spark._jsc.sc().executorMemory())
+    return min(megabytes * _BROADCAST_ROWS_PER_MB, _MAX_BROADCAST_ROWS)
+
+
 def join_side(rows: DataFrame, label: str) -> DataFrame:
     """Store a table of narrow rows, and mark it for broadcast if its counted size allows.
 
     A larger table is joined by a shuffle, in which adaptive execution splits hot keys.
     """
     stored = materialize(rows, label)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
-    return F.broadcast(stored) if stored.count() <= limit else stored
+    return F.broadcast(stored) if stored.count() <= broadcast_limit(rows.sparkSession) else stored
 
 
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -31,6 +31,8 @@ _PAIR_DISTANCES = (1, 2, 3)
 _SHORT_TEXT_WORDS = 100
 # Gradient sums below this share of the L1 penalty are not carried from one averaging to the next.
 _NEGLIGIBLE = 0.1
+# A shard holds its examples in memory, so long texts make more shards.
+_SHARD_BYTES = 16 << 20
 
 
 class SparseWeights(NamedTuple):
@@ -117,7 +119,8 @@ def fit_toxicity_model(
     columns are ignored, and either table may be empty.
     """
     examples = materialize(labelled_texts(docs, labels, label, max_examples), "toxicity-examples")
-    shards = max(math.ceil(examples.count() / shard_examples), 1)
+    count, size = examples.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    shards = math.ceil(max(count / shard_examples, size / _SHARD_BYTES, 1))
     # The L1 penalty holds off chance sums, which grow with the root of the number of examples.
     ftrl = replace(ftrl, l1=ftrl.l1 / math.sqrt(shards), l2=ftrl.l2 / shards)
 

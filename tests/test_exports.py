@@ -13,7 +13,7 @@ from tests.restarts import forget_last_commit
 from tests.tables import odd_tables, write_tables
 from topicweave.operators.conform import DeclaredSchema, SchemaMismatch, conform
 from topicweave.plans.exports import persons as exports
-from topicweave.plans.exports.warehouse import mapped_warehouse_export
+from topicweave.plans.exports.warehouse import warehouse_export
 from topicweave.plans.records import person_records
 from topicweave.sinks.exports import AVRO, Export
 from topicweave.sinks.tables import BatchTable
@@ -153,12 +153,12 @@ def test_an_export_keeps_the_callers_path_and_mapping(spark, odd_dir, tmp_path,
 def test_mapped_exports_can_be_read_without_spark_and_set_nulls_aside(spark, data_dir, tmp_path):
     paths = {name: str(tmp_path / name) for name in ("work_dir", "avro_path", "parquet_path")}
     with pytest.raises(SchemaMismatch, match="field 'id'"):
-        mapped_warehouse_export(spark, data_dir, sources={"id": "no_such_column"}, **paths)
+        warehouse_export(spark, data_dir, sources={"id": "no_such_column"}, **paths)
     assert not any(Path(path).exists() for path in paths.values())
 
     write_tables(data_dir, {"owners": [("", -1, 2, "7")] * 2 + [("bob", 30, None, "8")]})
     for _ in range(2):
-        found = mapped_warehouse_export(spark, data_dir, **paths)
+        found = warehouse_export(spark, data_dir, **paths)
     assert rows_of(found) == {(kind, "7", -1, "", 2): 2 for kind in ("avro", "parquet")}
     assert rows_of(pq.read_table(paths["parquet_path"])) == {("7", -1, "", 2): 2}
     quarantined = BatchTable(spark, f"{paths['work_dir']}/stream/quarantined", "owner_name STRING")

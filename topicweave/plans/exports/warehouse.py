@@ -1,5 +1,6 @@
 """Exporting a table to warehouse paths of the caller's choice, under a mapping of its columns."""
 
+import functools
 from collections.abc import Mapping
 from types import MappingProxyType
 
@@ -19,13 +20,13 @@ OWNER_SOURCES = MappingProxyType(
 )
 
 
-def mapped_warehouse_export(
+def warehouse_export(
     spark: SparkSession,
     data_dir: str,
     *,
-    work_dir: str | None = None,
-    avro_path: str | None = None,
-    parquet_path: str | None = None,
+    work_dir: str,
+    avro_path: str,
+    parquet_path: str,
     table: str = "owners",
     sources: Mapping[str, str] = OWNER_SOURCES,
     schema_file: SchemaFile = EXPORT_SCHEMA,
@@ -36,13 +37,36 @@ def mapped_warehouse_export(
     stream's progress and the rows with a null in a required field are kept apart, in `work_dir`.
     The result is what a reader finds who knows only the two paths and formats.
     """
-    folder, schema = work_folder(spark, work_dir, "warehouse"), DeclaredSchema.load(schema_file)
-    avro_path, parquet_path = avro_path or f"{folder}/avro", parquet_path or f"{folder}/parquet"
+    schema = DeclaredSchema.load(schema_file)
     stream, rows = stream_table(spark, data_dir, table), read_table(spark, data_dir, table)
-    export_stream(stream, f"{folder}/stream", Export(AVRO, schema, sources), avro_path)
-    export_table(rows, f"{folder}/batch", Export(PARQUET, schema, sources), parquet_path)
+    export_stream(stream, f"{work_dir}/stream", Export(AVRO, schema, sources), avro_path)
+    export_table(rows, f"{work_dir}/batch", Export(PARQUET, schema, sources), parquet_path)
 
     def found_at(path: str, file_format: str, label: str) -> DataFrame:
         return spark.read.load(path, file_format).select(F.lit(label).alias("export_format"), "*")
 
     return found_at(avro_path, AVRO, "avro").union(found_at(parquet_path, PARQUET, "parquet"))
+
+
+def mapped_warehouse_export(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    work_dir: str | None = None,
+    avro_path: str | None = None,
+    parquet_path: str | None = None,
+    sources: Mapping[str, str] = OWNER_SOURCES,
+    schema_file: SchemaFile = EXPORT_SCHEMA,
+) -> DataFrame:
+    """Rehearse a scheduled export of the owners: run it twice, and return what readers find."""
+    folder = work_folder(spark, work_dir, "warehouse")
+    run = functools.partial(
+        warehouse_export,
+        work_dir=folder,
+        avro_path=avro_path or f"{folder}/avro",
+        parquet_path=parquet_path or f"{folder}/parquet",
+        sources=sources,
+        schema_file=schema_file,
+    )
+    run(spark, data_dir)
+    return run(spark, data_dir)

@@ -8,10 +8,11 @@ from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.llm.corpus import prose, with_clashing_columns
-from topicweave.llm.warc import byte_ranges, read_warc, write_warc
+from topicweave.llm.warc import byte_ranges, read_warc, read_warc_index, write_warc
 from topicweave.sources.tables import records_table
 
 
@@ -77,7 +78,8 @@ def test_near_records_share_a_read_and_distant_ones_do_not(spark):
 
 def test_only_selected_records_are_decoded_and_damage_is_noticed(spark, tmp_path):
     rows = pages(spark, [(n, f"http://a.test/{n}", f"page {n}") for n in range(3)]).coalesce(1)
-    index = write_warc(rows, str(tmp_path))
+    write_warc(rows, str(tmp_path))
+    index = read_warc_index(spark, str(tmp_path))
     middle = index.where("page_id = 1").first()
     with (tmp_path / "records" / middle.file).open("r+b") as file:
         file.seek(middle.offset + 40)
@@ -87,3 +89,14 @@ def test_only_selected_records_are_decoded_and_damage_is_noticed(spark, tmp_path
     assert rows_of(others.select("payload")) == {(b"page 0",): 1, (b"page 2",): 1}
     with pytest.raises(PySparkException, match="damaged WARC record"):
         read_warc(index, str(tmp_path)).collect()
+
+
+def test_files_of_a_failed_attempt_stay_out_of_the_archive(spark, tmp_path):
+    rows = spark.range(0, 30_000, 1, 1).selectExpr("id AS page_id", "'' AS url", "'page' AS html")
+    failing = rows.withColumn("url", F.expr("IF(page_id < 25000, url, raise_error('cut short'))"))
+    with pytest.raises(PySparkException, match="cut short"):
+        write_warc(failing, str(tmp_path))
+    for _ in range(2):
+        assert write_warc(rows.limit(3), str(tmp_path)).count() == 3
+    [file] = tmp_path.glob("records/*")
+    assert len(list(records_in(file))) == 1 + 3

@@ -25,6 +25,7 @@ from topicweave.operators.callbacks import Columns, map_partitions
 from topicweave.operators.joins import lookup
 from topicweave.session import shuffle_width
 from topicweave.storage import folders
+from topicweave.storage.versions import current_version, write_once
 
 INDEX_SCHEMA = (
     "page_id BIGINT, url STRING, record_type STRING, payload_digest STRING, payload_bytes BIGINT,"
@@ -52,8 +53,9 @@ def write_warc(
 
     Of equal payloads of at least `min_revisit_bytes`, the one with the largest `page_id` is a
     response and the others revisit it. A file is closed once it holds `file_bytes`. Records are
-    dated `captured`, or now. `folder` must not hold an archive yet. Every task attempt writes files
-    of its own, and the index names only those of attempts that succeeded.
+    dated `captured`, or now. Every task attempt writes files of its own, and only those that the
+    index names are moved to `<folder>/records`. A folder is written once: a later call finishes
+    what an earlier one left undone, and otherwise just returns the index.
 
     Null HTML is the empty payload. A null id ranks lowest, and repeated rows give repeated records.
     In a record, a URL's white space and non-ASCII characters are percent-encoded, and an empty URL
@@ -61,7 +63,7 @@ def write_warc(
     """
     spark = pages.sparkSession
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    files = folders.qualified(spark, f"{folder}/records")
+    files = folders.qualified(spark, f"{folder}/_attempts")
 
     def write_partition(partition_no: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         parts = (batch[part] for batch in batches for part in text_slices(batch["payload"]))
@@ -71,14 +73,23 @@ def write_warc(
             entries = _write_file(itertools.chain([first], rows), files, name, date, file_bytes)
             yield from _in_batches(entries, _INDEX_BATCH_ROWS)
 
-    records = _with_record_type(pages, min_revisit_bytes)
-    map_partitions(records, write_partition, INDEX_SCHEMA).write.parquet(f"{folder}/index")
-    return read_warc_index(spark, folder)
+    def write_files() -> DataFrame:
+        records = _with_record_type(pages, min_revisit_bytes)
+        return map_partitions(records, write_partition, INDEX_SCHEMA)
+
+    index = write_once(spark, f"{folder}/index", write_files)
+    folders.make_folder(spark, f"{folder}/records")
+    for (name,) in index.select("file").distinct().collect():
+        if not folders.exists(spark, f"{folder}/records/{name}"):
+            folders.move(spark, f"{files}/{name}", f"{folder}/records/{name}")
+    return index
 
 
 def read_warc_index(spark: SparkSession, folder: str) -> DataFrame:
     """Return an archive's index, with one row per record."""
-    return spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
+    if not (path := current_version(spark, f"{folder}/index")):
+        raise FileNotFoundError(f"{folder} holds no complete web archive")
+    return spark.read.schema(INDEX_SCHEMA).parquet(path)
 
 
 def read_warc(selected: DataFrame, folder: str, **coalescing) -> DataFrame:

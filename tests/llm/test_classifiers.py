@@ -104,7 +104,7 @@ def test_shards_learn_a_gapped_phrase_with_few_weights(spark):
     scores = dict(docs.select("doc_id", model.score()).collect())
     assert np.mean([(scores[n] >= 0.7) == toxic for n, _, toxic in labels[600:]]) >= 0.97
     seen = np.unique(text_features(pa.array([text for _, text in texts[:500]]))[0].values)
-    assert len(model.weights.value.features) < len(seen) / 100
+    assert len(model.weights.features) < len(seen) / 100
 
 
 def test_ftrl_updates_each_coordinate_as_published():

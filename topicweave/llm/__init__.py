@@ -7,5 +7,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# The package's code travels with its tasks, so executors need not have it installed.
+# The package's code travels with its tasks, so executors need not have it installed. That does not
+# hold for broadcasts, which must therefore contain none of its classes.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -49,9 +49,9 @@ class LatentExamples(NamedTuple):
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A fitted nearest-neighbour classifier."""
+    """A fitted nearest-neighbour classifier, which broadcasts the fields of `LatentExamples`."""
 
-    examples: Broadcast[LatentExamples]
+    examples: Broadcast[tuple]
 
     def score(self, *, neighbours: int = 9, sharpness: float = 4.0) -> Column:
         """Return a column that scores the whole of `text` from 0 to 1.
@@ -63,7 +63,7 @@ class QualityModel:
         shared = self.examples
 
         def score_slice(texts: pa.Array) -> np.ndarray:
-            examples = shared.value
+            examples = LatentExamples(*shared.value)
             if not len(examples.labels):
                 return np.full(len(texts), 0.5)
             vectors = _unit(_tf_idf(texts, examples.idf) @ examples.basis)
@@ -101,7 +101,7 @@ def fit_quality_model(
     strengths, directions = np.linalg.eigh((matrix.T @ matrix).astype(np.float64))
     basis = directions[:, strengths > 1e-6 * strengths[-1]][:, -dimensions:].copy()
     fitted = LatentExamples(idf, basis, _unit(matrix @ basis), examples["label"].to_numpy())
-    return QualityModel(docs.sparkSession.sparkContext.broadcast(fitted))
+    return QualityModel(docs.sparkSession.sparkContext.broadcast(tuple(fitted)))
 
 
 def vote(

@@ -80,17 +80,18 @@ class Ftrl:
 class ToxicityModel:
     """A fitted classifier. The hashed feature space bounds the size of its weights."""
 
-    weights: Broadcast[SparseWeights]
+    weights: SparseWeights
+    shared: Broadcast[tuple]
 
     def score(self) -> Column:
         """Return a column with the probability that the whole of `text` is toxic.
 
         A null or empty text is scored by the bias alone. A model without examples gives 0.5.
         """
-        shared = self.weights
+        shared = self.shared
 
         def score_slice(texts: pa.Array) -> np.ndarray:
-            weights = shared.value
+            weights = SparseWeights(*shared.value)
             features, values = text_features(texts)
             active = np.flatnonzero(np.isin(features.values, weights.features, kind="table"))
             places = np.searchsorted(weights.features, features.values[active])
@@ -126,13 +127,12 @@ def fit_toxicity_model(
 
     features, z, n = np.zeros(0, np.int64), np.zeros(0), np.zeros(0)
     for _ in range(averagings):
-        start = SparseWeights(features, z), SparseWeights(features, n)
-        state = _train_and_average(examples, shards, start, ftrl, passes)
+        state = _train_and_average(examples, shards, (features, z, n), ftrl, passes)
         features, z, n = (column.to_numpy() for column in state.columns)
 
     weights = ftrl.weights(z, n)
     fitted = SparseWeights(features[weights != 0], weights[weights != 0])
-    return ToxicityModel(docs.sparkSession.sparkContext.broadcast(fitted))
+    return ToxicityModel(fitted, docs.sparkSession.sparkContext.broadcast(tuple(fitted)))
 
 
 def text_features(texts: pa.Array) -> tuple[Runs, np.ndarray]:
@@ -168,11 +168,11 @@ def text_features(texts: pa.Array) -> tuple[Runs, np.ndarray]:
 def _train_and_average(
     examples: DataFrame,
     shards: int,
-    start: tuple[SparseWeights, SparseWeights],
+    start: tuple[np.ndarray, np.ndarray, np.ndarray],
     ftrl: Ftrl,
     passes: int,
 ) -> pa.Table:
-    """Train every shard from the state `start`, and return their mean `z` and `n` by feature."""
+    """Train every shard from a state of features, `z` and `n`, and return their mean state."""
     shared = examples.sparkSession.sparkContext.broadcast(start)
 
     def train(shard: pa.Table) -> pa.Table:
@@ -182,7 +182,8 @@ def _train_and_average(
             features, values = text_features(texts[part])
             cuts = features.bounds[1:-1]
             rows += zip(np.split(features.values.astype(np.int32), cuts), np.split(values, cuts))
-        z, n = (sums.dense() for sums in shared.value)
+        known, *sums = shared.value
+        z, n = (SparseWeights(known, values).dense() for values in sums)
         for row, label in list(zip(rows, shard["label"].to_pylist())) * passes:
             ftrl.learn(z, n, *row, label)
         carried = np.flatnonzero(np.abs(z) > _NEGLIGIBLE * ftrl.l1)

@@ -130,7 +130,8 @@ def _frequent_pre_tokens(texts: DataFrame, split: Splitter, limit: int, probe: i
 
     probed = texts.sample(fraction=probe / max(texts.count(), probe, 1), seed=0)
     totals = map_texts(probed, count, "pre_token STRING, n DOUBLE").groupBy("pre_token").sum("n")
-    return totals.orderBy(F.desc("sum(n)"), "pre_token").limit(limit)
+    # With a Python function right after it, Spark's limit may take any rows instead of the first.
+    return materialize(totals.orderBy(F.desc("sum(n)"), "pre_token").limit(limit), "frequent")
 
 
 def _join_frequent(

@@ -10,6 +10,7 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents, edited, odd_texts, prose, words_of
+from topicweave.llm import near_duplicates
 from topicweave.llm.minmax_hashing import BAND_ROWS, permutations_for, shingle_sets, signatures
 from topicweave.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
@@ -47,6 +48,16 @@ def test_groups_equal_brute_force_when_neighbourhoods_take_many_tiles(spark, eit
     assert_same_rows(rows_of(found), brute_force(texts, 5, 80))
 
 
+def test_copies_that_match_only_their_original_need_no_exhaustive_search(spark, monkeypatch):
+    rng = random.Random(0)
+    original = prose(rng, 150)
+    texts = [*(edited(rng, original, 3) for _ in range(400)), original]
+    no_links = spark.sql("SELECT 0L AS node, 0L AS root WHERE false")
+    monkeypatch.setattr(near_duplicates._Tiles, "remaining_links", lambda *arguments: no_links)
+    found = near_duplicate_groups(documents(spark, enumerate(texts)), chunk_rows=20)
+    assert rows_of(found.select("component_id")) == {(0,): len(texts)}
+
+
 def test_pairs_right_at_the_threshold_are_linked_and_those_below_are_not(spark):
     texts = []
     for pair in range(300):

@@ -4,8 +4,8 @@ Candidate pairs are never listed. Documents meet in tiles of bounded size, where
 gives all their intersections and only links that span the tile's groups come out.
 
 1. Documents with equal sets are reduced to one.
-2. Each document that shares a bucket joins one neighbourhood, and meets random others of it in two
-   tiles. That connects a group of any size at a cost in proportion to it.
+2. Each document joins the neighbourhood of the most central one that it shares a bucket with, and
+   meets that hub in one tile. That connects a group of any size at a cost in proportion to it.
 3. Buckets that still hold several groups are searched exhaustively. Members of a neighbourhood's
    largest group need not meet each other, and those that provably cannot reach the threshold with
    any other group are left out.
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicweave.llm.frames import id_and_text, join_side, map_texts, without_documents
@@ -24,6 +24,7 @@ from topicweave.llm.words import Runs
 from topicweave.operators.callbacks import Columns
 from topicweave.operators.components import connected_components
 from topicweave.operators.joins import keep_listed, lookup
+from topicweave.session import shuffle_width
 from topicweave.storage.versions import materialize
 
 _CHUNK_SHINGLES = 1 << 19
@@ -78,22 +79,30 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
 
 def _with_first_equal(sketches: DataFrame) -> DataFrame:
-    firsts = _least_where_several(sketches, "set_hash", "doc_id", "first_id")
+    firsts = _where_several(sketches, "set_hash", "doc_id", F.min("doc_id").alias("first_id"))
     found = lookup(sketches, join_side(firsts, "equal-sets"), ["set_hash"])
     return found.withColumn("first_id", F.coalesce("first_id", "doc_id"))
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """List the members of buckets that hold several documents, with the least of them as `hub`."""
+    """List the members of buckets that hold several documents.
+
+    A document's `centrality` is the total size of its buckets. An original outdoes its copies.
+    """
     entries = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    hubs = _least_where_several(entries, "bucket", "doc_id", "hub")
-    return entries.join(join_side(hubs, "bucket-hubs"), "bucket")
+    shared = _where_several(entries, "bucket", "doc_id", F.count("*").alias("centrality"))
+    members = entries.join(join_side(shared, "bucket-sizes"), "bucket")
+    return members.withColumn("centrality", F.sum("centrality").over(Window.partitionBy("doc_id")))
+
 
+def _where_several(rows: DataFrame, key: str, value: str, *aggregates: Column) -> DataFrame:
+    """Aggregate the keys that have different values."""
+    several = (F.min(value) < F.max(value)).alias("several")
+    return rows.groupBy(key).agg(several, *aggregates).where("several").drop("several")
 
-def _least_where_several(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Return the keys that have different values, with the least one."""
-    extremes = rows.groupBy(key).agg(F.min(value).alias(name), F.max(value).alias("greatest"))
-    return extremes.where(F.col(name) < F.col("greatest")).drop("greatest")
+
+def _most_central(name: str) -> Column:
+    return F.max(F.struct("centrality", name))[name].alias("hub")
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -111,18 +120,20 @@ class _Tiles:
     chunk_rows: int
 
     def likely_links(self, entries: DataFrame) -> DataFrame:
-        """Link documents around their least hub, which two independent hashes cut into tiles."""
-        members = entries.groupBy("doc_id").agg(
-            F.min("hub").alias("hub"), F.max("n_shingles").alias("n_shingles")
+        """Link documents around their hub, which is added to every chunk of its neighbourhood."""
+        hubs = entries.groupBy("bucket").agg(
+            _most_central("doc_id"), F.max("centrality").alias("centrality")
         )
-        sizes = members.groupBy("hub").agg(self._chunk_count().alias("chunks"))
-        crowded = join_side(sizes.where("chunks > 1"), "crowded-hubs")
-        tiles = F.array_distinct(F.array(_chunk("chunks", salt=1), _chunk("chunks", salt=2)))
-        return self._link(
-            lookup(members, crowded, ["hub"])
-            .fillna(1, "chunks")
-            .withColumns({"component_id": F.col("doc_id"), "tile": F.explode(tiles)})
+        members = (
+            lookup(entries.drop("centrality"), hubs, ["bucket"])
+            .groupBy("doc_id")
+            .agg(_most_central("hub"), F.max("n_shingles").alias("n_shingles"))
         )
+        members = materialize(members.where("doc_id <> hub"), "hub-members")
+        sizes = join_side(members.groupBy("hub").agg(self._chunk_count().alias("chunks")), "hubs")
+        placed = members.join(sizes, "hub").select("hub", "doc_id", _chunk("chunks").alias("tile"))
+        placed = placed.union(sizes.selectExpr("hub", "hub", "explode(sequence(0, chunks - 1))"))
+        return self._link(placed.withColumn("component_id", F.col("doc_id")))
 
     def remaining_links(self, entries: DataFrame) -> DataFrame:
         """Link the components of all similar documents that share a bucket.
@@ -130,8 +141,8 @@ class _Tiles:
         A neighbourhood's largest component is cut into major chunks, and the rest into minor ones.
         There is a tile for every two chunks of which at least one is minor.
         """
-        mixed = join_side(_least_where_several(entries, "bucket", "component_id", "hub"), "mixed")
-        members = entries.drop("hub").join(mixed, "bucket").drop("bucket").distinct()
+        mixed = _where_several(entries, "bucket", "component_id", _most_central("component_id"))
+        members = entries.join(join_side(mixed, "mixed"), "bucket").drop("bucket").distinct()
         members = self._with_chunk_counts(members)
         crowded = members.where("minor_chunks > 1")
         if not crowded.isEmpty():
@@ -145,7 +156,7 @@ class _Tiles:
             members.withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
             .where("own <> other")
-            .withColumn("tile", F.expr("shiftleft(least(own, other), 32) + greatest(own, other)"))
+            .withColumn("tile", F.greatest("own", "other") * minors + F.least("own", "other"))
         )
 
     def _chunk_count(self, rows: Column | None = None) -> Column:
@@ -175,8 +186,8 @@ class _Tiles:
     def _without_loners(self, members: DataFrame) -> DataFrame:
         """Drop the members that cannot be linked to another component, as with shared boilerplate.
 
-        Only shingles that occur in several components can lie in an intersection. The union holds
-        all of a document's shingles, and those of its partner that occur in no other component.
+        Only shingles that occur in several components can lie in an intersection. Each member is
+        held against the partner of every size that has the most of those.
         """
         shingle_words = self.shingle_words
 
@@ -189,16 +200,17 @@ class _Tiles:
         texts = self.texts.join(members.select("doc_id", "component_id").distinct(), "doc_id")
         schema = "doc_id BIGINT, component_id BIGINT, n_shingles BIGINT, shingle BIGINT"
         shingles = map_texts(texts, list_shingles, schema)
-        spread = _least_where_several(shingles, "shingle", "component_id", "least").drop("least")
+        spread = _where_several(shingles, "shingle", "component_id")
         shared = keep_listed(shingles, join_side(spread, "spread-shingles"))
         document = ["doc_id", "n_shingles"]
         counts = shared.groupBy(*document).agg(F.count("*").alias("n_shared"))
         counted = materialize(members.join(counts, document), "shared-counts")
 
-        n_private = F.greatest(F.col("n_shingles") - F.col("n_shared"), F.lit(0))
-        fewest = counted.groupBy("hub").agg(F.min(n_private).alias("fewest_private"))
-        return counted.join(join_side(fewest, "fewest-private"), "hub").where(
-            f"100 * n_shared >= {self.percent} * (n_shingles + fewest_private)"
+        best = counted.groupBy("hub", "n_shingles").agg(F.max("n_shared").alias("n_shared"))
+        partners = F.collect_list(F.struct("n_shingles", "n_shared")).alias("partners")
+        return lookup(counted, best.groupBy("hub").agg(partners), ["hub"]).where(
+            f"""exists(partners, other -> {100 + self.percent} * least(n_shared, other.n_shared)
+                >= {self.percent} * (n_shingles + other.n_shingles))"""
         )
 
     def _link(self, members: DataFrame) -> DataFrame:
@@ -212,16 +224,20 @@ class _Tiles:
             roots = nodes[_first_connected(_similar(sets, percent))]
             return pa.table({"node": nodes, "root": roots}).filter(nodes != roots)
 
+        # A crowd's tiles go to the tasks in turn, as hashing would heap several on one.
+        tasks = shuffle_width(members.sparkSession)
+        task = F.expr(f"int((pmod(xxhash64(hub), {tasks}) + tile) % {tasks}) AS task")
         return (
-            members.select("hub", "tile", "doc_id", "component_id")
+            members.select(task, "hub", "tile", "doc_id", "component_id")
             .join(self.texts, "doc_id")
-            .groupBy("hub", "tile")
+            .repartitionById(tasks, "task")
+            .groupBy("task", "hub", "tile")
             .applyInArrow(link_tile, "node BIGINT, root BIGINT")
         )
 
 
-def _chunk(count: str, salt: int = 0) -> Column:
-    return F.pmod(F.xxhash64("doc_id", F.lit(salt)), count)
+def _chunk(count: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), count)
 
 
 def _similar(sets: Runs, percent: int) -> np.ndarray:

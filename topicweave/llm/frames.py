@@ -18,6 +18,8 @@ BROADCAST_ROWS_SETTING = "spark.topicweave.llm.maxBroadcastRows"
 _BROADCAST_ROWS_PER_MB = 1400
 _MAX_BROADCAST_ROWS = 50_000_000
 
+_ARROW_BYTES_SETTING, _ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4MB"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `documents`, `labels`, `benchmark` or `pages`, with whatever columns it has."""
@@ -58,6 +60,15 @@ def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Make the session send texts to Python in small batches, unless it sets their size itself.
+
+    Several copies of each batch lie outside the heap, and by default one may take 64 MB.
+    """
+    if spark.conf.get(_ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(_ARROW_BYTES_SETTING, _ARROW_BYTES)
+
+
 def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Apply `work` to batches of rows that hold about a megabyte in their `text` column."""
 
@@ -66,6 +77,7 @@ def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema
             for part in text_slices(batch["text"]):
                 yield work(batch[part])
 
+    limit_arrow_batches(rows.sparkSession)
     return map_partitions(rows, handler, schema)
 
 
@@ -93,6 +105,7 @@ def total_counts(docs: DataFrame, count: Callable[[pa.Array], np.ndarray], size:
                 total += count(batch["text"][part])
         yield {"slot": np.flatnonzero(total), "n": total[total != 0]}
 
+    limit_arrow_batches(docs.sparkSession)
     partial = map_partitions(docs.select(whole_text()), handler, "slot BIGINT, n BIGINT")
     found = partial.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     totals = np.zeros(size, np.int64)

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicweave.llm.frames import score_texts
+from topicweave.llm.frames import limit_arrow_batches, score_texts
 from topicweave.llm.labels import labelled_texts
 from topicweave.llm.words import Runs, bucket_of, chain, hash_words, plain_words, text_slices
 from topicweave.storage.versions import materialize
@@ -119,6 +119,7 @@ def fit_toxicity_model(
     so the weights do not depend on the cluster. See `labelled_texts` for copies and nulls. Other
     columns are ignored, and either table may be empty.
     """
+    limit_arrow_batches(docs.sparkSession)
     examples = materialize(labelled_texts(docs, labels, label, max_examples), "toxicity-examples")
     count, size = examples.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
     shards = math.ceil(max(count / shard_examples, size / _SHARD_BYTES, 1))

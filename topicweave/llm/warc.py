@@ -18,7 +18,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicweave.llm.frames import join_side
+from topicweave.llm.frames import join_side, limit_arrow_batches
 from topicweave.llm.warc_records import decode_page, encode_info, encode_page
 from topicweave.llm.words import text_slices
 from topicweave.operators.callbacks import Columns, map_partitions
@@ -74,6 +74,7 @@ def write_warc(
             yield from _in_batches(entries, _INDEX_BATCH_ROWS)
 
     def write_files() -> DataFrame:
+        limit_arrow_batches(spark)
         records = _with_record_type(pages, min_revisit_bytes)
         return map_partitions(records, write_partition, INDEX_SCHEMA)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.llm.corpus import prose, with_clashing_columns
+from topicweave.llm import warc
 from topicweave.llm.warc import byte_ranges, read_warc, read_warc_index, write_warc
 from topicweave.sources.tables import records_table
 
@@ -100,3 +101,29 @@ def test_files_of_a_failed_attempt_stay_out_of_the_archive(spark, tmp_path):
         assert write_warc(rows.limit(3), str(tmp_path)).count() == 3
     [file] = tmp_path.glob("records/*")
     assert len(list(records_in(file))) == 1 + 3
+
+
+@pytest.fixture
+def indexed_pages(spark, tmp_path, monkeypatch):
+    """Pages whose four files were written and indexed by a call that ended before moving them."""
+    rows = spark.range(0, 40, 1, 4).selectExpr("id AS page_id", "'' AS url", "'page' AS html")
+    with monkeypatch.context() as patch:
+        patch.setattr(warc, "_move_indexed_files", lambda *arguments: None)
+        write_warc(rows, str(tmp_path))
+    return rows
+
+
+def test_a_later_call_moves_the_files_that_were_left(indexed_pages, tmp_path):
+    first = min(tmp_path.glob("_attempts/*"))
+    first.rename(tmp_path / "records" / first.name)
+    index = write_warc(indexed_pages, str(tmp_path))
+    assert len(list(tmp_path.glob("records/*"))) == 4
+    found = read_warc(index, str(tmp_path))
+    assert rows_of(found.select("page_id")) == rows_of(indexed_pages.select("page_id"))
+
+
+def test_an_indexed_file_that_is_missing_is_an_error(indexed_pages, tmp_path):
+    first = min(tmp_path.glob("_attempts/*"))
+    first.rename(tmp_path / "misplaced")
+    with pytest.raises(PySparkException, match=first.name):
+        write_warc(indexed_pages, str(tmp_path))

@@ -80,9 +80,7 @@ def write_warc(
 
     index = write_once(spark, f"{folder}/index", write_files)
     folders.make_folder(spark, f"{folder}/records")
-    for (name,) in index.select("file").distinct().collect():
-        if not folders.exists(spark, f"{folder}/records/{name}"):
-            folders.move(spark, f"{files}/{name}", f"{folder}/records/{name}")
+    _move_indexed_files(index, files, folders.qualified(spark, f"{folder}/records"))
     return index
 
 
@@ -180,6 +178,25 @@ def _write_file(
                 return
 
 
+def _move_indexed_files(index: DataFrame, source: str, target: str) -> None:
+    """Move the files that the index names. Tasks share that, as an object store copies each one."""
+
+    def move_partition(partition_no: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        (store, old), (_, new) = _locate(source), _locate(target)
+        for batch in batches:
+            for name in batch["file"].to_pylist():
+                try:
+                    store.move(f"{old}/{name}", f"{new}/{name}")
+                except OSError:
+                    # An earlier call, or another attempt at this task, may have moved it.
+                    if not store.get_file_info(f"{new}/{name}").is_file:
+                        raise
+            yield {"file": batch["file"]}
+
+    names = index.select("file").distinct().repartition(shuffle_width(index.sparkSession), "file")
+    map_partitions(names, move_partition, "file STRING").write.format("noop").mode("append").save()
+
+
 def _in_batches(rows: Iterator[dict[str, Any]], size: int) -> Iterator[Columns]:
     while batch := list(itertools.islice(rows, size)):
         yield {name: [row[name] for row in batch] for name in batch[0]}

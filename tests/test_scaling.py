@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, rows_of
 from tests.tables import NOON, message, odd_tables, write_tables
-from topicweave.operators.consumers import least_saved_offsets, saved_offsets
+from topicweave.operators.consumers import first_receipts, least_saved_offsets, saved_offsets
 from topicweave.operators.ranges import not_far_before
 from topicweave.operators.skew import ShardLayout, find_hot_keys
 from topicweave.plans.catalog import find_jobs
@@ -135,6 +135,22 @@ def test_no_topic_partition_is_sorted_whole(spark, small_dir, capsys, name):
     assert "msg_value" not in plan
 
 
+@pytest.mark.parametrize(("n_messages", "n_groups"), [(40_000, 1), (10_000, 4)])
+def test_first_receipts_take_more_tasks_rather_than_larger_ones(
+    spark, configure, data_dir, n_messages, n_groups
+):
+    configure({"spark.topicweave.maxRowsPerTask": "4000", "spark.sql.shuffle.partitions": "2"})
+    log = [message("test", offset, "ann") for offset in range(n_messages)]
+    spans = [(0, n_messages // 2), (-(2**63), 2**63 - 1)]
+    batches = [(str(group), NOON, "test", 0, *span) for group in range(n_groups) for span in spans]
+    write_tables(data_dir, {"topic_log": log + log[:100], "consumer_batches": batches})
+    tables = (read_table(spark, data_dir, name) for name in ("topic_log", "consumer_batches"))
+
+    rows_per_task = rows_of(first_receipts(*tables).select(F.spark_partition_id()))
+    assert rows_per_task.total() == n_messages * n_groups
+    assert max(rows_per_task.values()) <= 4000
+
+
 def test_listed_ranges_reach_the_scan(spark, configure, small_dir, capsys):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     plan = final_plan(JOBS["declared_range_read"](spark, small_dir), capsys)

@@ -15,10 +15,12 @@ from topicweave.operators.ranges import (
     non_empty,
 )
 from topicweave.operators.running import block_of, with_preceding
+from topicweave.session import tasks_for
 from topicweave.storage.versions import materialize
 
 GROUP_PARTITION = ("consumer_group", *PARTITION)
 
+_STRETCH = (*PARTITION, "stretch")
 _STRETCH_BITS = 6
 
 
@@ -99,10 +101,13 @@ def first_receipts(log: DataFrame, batches: DataFrame) -> DataFrame:
     """Give each group every message that it received, with `msg_ts` and the first `batch_ts`.
 
     Messages meet ranges within stretches of 64 offsets. The stretches that hold messages are
-    numbered, and a range is copied to just those, so its width alone costs nothing.
+    numbered, and a range is copied to just those, so its width alone costs nothing. The more
+    messages and deliveries there are, the more tasks share the stretches.
     """
-    stretch = F.shiftright("msg_offset", _STRETCH_BITS)
-    held = materialize(log.select(*PARTITION, stretch.alias("msg_offset")).distinct(), "stretches")
+    stretch = F.shiftright("msg_offset", _STRETCH_BITS).alias("stretch")
+    messages = log.select(*MESSAGE_ID, "msg_ts", stretch)
+    stretches = materialize(messages.groupBy(*_STRETCH).agg(F.count("*").alias("n")), "stretches")
+    held = stretches.selectExpr(*PARTITION, "stretch AS msg_offset")
     ranges = (
         non_empty(batches)
         .groupBy("consumer_group", *OffsetRange._fields)
@@ -115,10 +120,21 @@ def first_receipts(log: DataFrame, batches: DataFrame) -> DataFrame:
 
     ranges = _with_count(_with_count(ranges, numbers, "first", "low"), numbers, "beyond", "high")
     copies = ranges.where("low < high").selectExpr("*", "explode(sequence(low, high - 1)) number")
-    numbered = _with_count(held.toDF(*PARTITION, "stretch"), numbers, "stretch", "number")
+    numbered = _with_count(stretches, numbers, "stretch", "number")
+    copies = materialize(
+        copies.join(numbered, [*PARTITION, "number"]).select(
+            "consumer_group", *OffsetRange._fields, "batch_ts", "stretch", "n"
+        ),
+        "stretch-ranges",
+    )
+
+    # Spark would size the tasks by compressed bytes, and these rows are far larger in memory.
+    most_deliveries = copies.selectExpr("least(n, try_subtract(until_offset, from_offset))")
+    n_rows = stretches.select("n").union(most_deliveries).agg(F.sum("n")).first()[0]
+    tasks = tasks_for(log.sparkSession, n_rows or 0)
     return (
-        log.select(*MESSAGE_ID, "msg_ts", stretch.alias("stretch"))
-        .join(copies.join(numbered, [*PARTITION, "number"]), [*PARTITION, "stretch"])
+        messages.repartition(tasks, *_STRETCH)
+        .join(copies.repartition(tasks, *_STRETCH).hint("merge"), list(_STRETCH))
         .where("msg_offset >= from_offset AND msg_offset < until_offset")
         .groupBy("consumer_group", *MESSAGE_ID, "stretch", "msg_ts")
         .agg(F.min("batch_ts").alias("batch_ts"))

@@ -1,10 +1,15 @@
 """Spark sessions for the command line, and facts about the session that a job runs in."""
 
+import math
 import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+MAX_ROWS_SETTING = "spark.topicweave.maxRowsPerTask"
+
+_ROWS_PER_TASK = 500_000
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -42,3 +47,15 @@ def shuffle_width(spark: SparkSession) -> int:
     if runs_locally(spark):
         return min(partitions, cores)
     return partitions if spark.conf.get(setting, None) else max(partitions, 2 * cores)
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Return how many tasks must share `n_rows`, so that each can hold its share in memory."""
+    return max(shuffle_width(spark), math.ceil(n_rows / _rows_per_task(spark)))
+
+
+def _rows_per_task(spark: SparkSession) -> int:
+    rows = int(spark.conf.get(MAX_ROWS_SETTING, None) or _ROWS_PER_TASK)
+    if rows < 1:
+        raise ValueError(f"{MAX_ROWS_SETTING} must be at least 1, not {rows}")
+    return rows

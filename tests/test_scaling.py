@@ -19,6 +19,7 @@ from topicweave.plans.pairing.streams import record_pairs
 from topicweave.session import shuffle_width
 from topicweave.sources.tables import read_table
 from topicweave.sources.topics import ArchivedTopics
+from topicweave.streaming.runner import BatchRefused
 
 JOBS = find_jobs()
 BATCH_JOBS = [name for name, job in JOBS.items() if job.__code__.co_kwonlyargcount == 0]
@@ -224,6 +225,52 @@ def test_a_name_that_turns_hot_later_is_spread_over_tasks(
     assert most_rows_of_one_task(pairs) <= 2 * 8000 / tasks
 
 
+@pytest.mark.parametrize(
+    ("name", "options", "is_hot"),
+    [
+        ("scheduled_stream_join", {"run_no": 1}, False),
+        ("scheduled_stream_join", {"run_no": 1}, True),
+        ("time_bounded_stream_join", {}, False),
+    ],
+)
+def test_a_resumed_join_takes_more_tasks_rather_than_larger_ones(
+    spark, configure, data_dir, work_dir, name, options, is_hot
+):
+    configure({"spark.topicweave.maxRowsPerTask": "500", "spark.sql.shuffle.partitions": "2"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.files.maxPartitionBytes": "1MB"})
+    settings = spark.conf.getAll
+    for persons, salaries in [(0, 4000), (4000, 0)]:
+        for start in range(0, 4000, 500):
+            part = range(start, start + 500)
+            log = [message("test", persons + n, str(persons + n)) for n in part]
+            payees = {salaries + n: 0 if is_hot else salaries + n for n in part}
+            log += [message("example", offset, str(payee)) for offset, payee in payees.items()]
+            write_tables(data_dir, {"topic_log": log})
+        pairs = JOBS[name](spark, data_dir, work_dir=work_dir, **options)
+
+    expected = Counter((offset, 0 if is_hot else offset) for offset in range(8000))
+    assert rows_of(pairs.select("salary_offset", "person_offset")) == expected
+    assert most_rows_of_one_task(pairs) <= 1500
+    assert spark.conf.getAll == settings
+
+
+def test_a_large_join_keeps_finer_limits_and_restores_the_others_when_it_fails(
+    spark, configure, data_dir, work_dir
+):
+    def refuse(pairs, batch_id):
+        raise BatchRefused(f"{spark.conf.get(size)} and {spark.conf.get(skew)}")
+
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    skew = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+    configure({"spark.topicweave.maxRowsPerTask": "100", size: "1k", skew: "1GB"})
+    settings = spark.conf.getAll
+    write_tables(data_dir, {"topic_log": [message("test", n, "ann") for n in range(200)]})
+    with pytest.raises(BatchRefused, match="^1024 and 1600$"):
+        record_pairs(ArchivedTopics(spark, data_dir)).run(work_dir, refuse)
+    assert spark.conf.getAll == settings
+
+
 def test_a_small_batch_reads_its_names_and_shuffles_no_history(spark, configure, tmp_path, capsys):
     def explain(pairs, batch_id):
         plans.append(final_plan(pairs, capsys))

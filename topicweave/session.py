@@ -2,13 +2,26 @@
 
 import math
 import re
-from collections.abc import Mapping
+import threading
+import weakref
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 MAX_ROWS_SETTING = "spark.topicweave.maxRowsPerTask"
 
 _ROWS_PER_TASK = 500_000
+# What a narrow row takes in a compressed shuffle. In memory it takes about eight times that.
+_SHUFFLED_ROW_BYTES = 16
+
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SKEW_FACTOR = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+_SHARES_OF_A_TASK = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": 0.2,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1,
+}
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +37,8 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_join_turns = weakref.WeakKeyDictionary()
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's preferred settings, overridden by `settings`."""
@@ -54,6 +69,53 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return max(shuffle_width(spark), math.ceil(n_rows / _rows_per_task(spark)))
 
 
+@contextmanager
+def bounded_join_tasks(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """Let joins of up to `n_rows` run in tasks whose size does not grow with that number.
+
+    Adaptive execution goes by compressed bytes: left alone, it gives a task millions of narrow
+    rows, and splits a hot key only at tens of millions. Finer limits of the session still hold.
+    These settings belong to the whole session, so its large joins take turns at changing them.
+    """
+    rows_per_task = _rows_per_task(spark)
+    if n_rows <= rows_per_task:
+        yield
+        return
+    with _join_turns.setdefault(spark, threading.RLock()):
+        get, task_bytes = spark.conf.get, rows_per_task * _SHUFFLED_ROW_BYTES
+        partitions = int(get(_INITIAL_PARTITIONS, None) or get("spark.sql.shuffle.partitions"))
+        settings = {
+            name: str(min(_in_bytes(get(name)), int(share * task_bytes)))
+            for name, share in _SHARES_OF_A_TASK.items()
+        }
+        settings[_INITIAL_PARTITIONS] = str(max(partitions, tasks_for(spark, n_rows)))
+        settings[_SKEW_FACTOR] = str(min(float(get(_SKEW_FACTOR)), 2))
+        with changed_settings(spark, settings):
+            yield
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a moment. A stream keeps a copy of those that it starts with."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _in_bytes(size: str) -> int:
+    """Read one of Spark's sizes, such as `64MB`, `8m` or `100`."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def _rows_per_task(spark: SparkSession) -> int:
     rows = int(spark.conf.get(MAX_ROWS_SETTING, None) or _ROWS_PER_TASK)
     if rows < 1:

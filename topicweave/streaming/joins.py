@@ -6,11 +6,13 @@ keys are hot at the time, and the number of partitions may change from run to ru
 """
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicweave.session import bounded_join_tasks
 from topicweave.sinks.tables import BatchTable, FoldedTable
 from topicweave.streaming.outputs import for_each_batch, showing
 from topicweave.streaming.runner import BatchHandler, Pace
@@ -47,7 +49,8 @@ class StreamJoin:
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             new = history.append(batch, batch_id)
-            deliver(history.pairs_of(new, batch_id, self.pair), batch_id)
+            with history.joining(batch_id):
+                deliver(history.pairs_of(new, batch_id, self.pair), batch_id)
 
         for_each_batch(both, folder, handle, pace=pace)
 
@@ -89,6 +92,11 @@ class JoinHistory:
         """Return how many micro-batches are stored."""
         return self._table.batch_count()
 
+    def joining(self, batch_id: int) -> AbstractContextManager[None]:
+        """Return the context in which a stored batch's pairs take tasks of bounded size."""
+        rows = self.read(batch_id + 1)
+        return bounded_join_tasks(rows.sparkSession, rows.count())
+
     def pairs_of(
         self, new: DataFrame, batch_id: int, pair: InnerJoin, in_reach: Column | None = None
     ) -> DataFrame:

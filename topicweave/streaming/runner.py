@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from topicweave.session import shuffle_width
+from topicweave.session import changed_settings, shuffle_width
 from topicweave.storage import folders
 
 BatchHandler = Callable[[DataFrame, int], object]
@@ -136,7 +136,7 @@ def _running(
     try:
         for folder, writer in writers.items():
             writer = writer.trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoint")
-            with _starting, _settings(spark, _stream_settings(spark, folder)):
+            with _starting, changed_settings(spark, _stream_settings(spark, folder)):
                 queries.append(writer.start())
         yield queries
     finally:
@@ -164,19 +164,3 @@ def _stream_settings(spark: SparkSession, folder: str) -> dict[str, str]:
         preferred |= _LOCAL_DISK_SETTINGS
     unset = {name: value for name, value in preferred.items() if spark.conf.get(name, None) is None}
     return unset | {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a moment. A stream keeps a copy of those that it starts with."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -104,7 +104,8 @@ class TimedJoin:
             raise LateRows(f"rows reached {self._folder} too late; start anew with more lateness")
         new = self.history.append(timed, batch_id)
         in_reach = self._in_reach_of(new) if batch_id else None
-        self._pairs.write(self.history.pairs_of(new, batch_id, self._join, in_reach), batch_id)
+        with self.history.joining(batch_id):
+            self._pairs.write(self.history.pairs_of(new, batch_id, self._join, in_reach), batch_id)
 
     def settle(self, input_ends: bool = False) -> None:
         """Move the watermark, after catching up. Ending the input releases all waiting rows."""
